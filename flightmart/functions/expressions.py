@@ -56,6 +56,11 @@ def epoch_seconds(c: str | Column) -> Column:
     return F.unix_timestamp(_col(c))
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Epoch microseconds of a UTC wall-clock timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+
+
 def exact_seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in seconds, keeping microsecond fractions."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
@@ -79,7 +84,7 @@ def round2(c: str | Column) -> Column:
     exact value with half-even rounding, which yields the same digits; the
     text is then read back as a double.
     """
-    return F.format_number(_col(c), "0.00").cast("double")
+    return F.call_function("format_number", _col(c), F.lit("0.00")).cast("double")
 
 
 def connection(from_city: str | Column, to_city: str | Column) -> Column:

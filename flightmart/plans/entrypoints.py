@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.operators import daily, dimensions, facts
+from flightmart.operators import daily, dimensions, facts, fleet, journeys, routes, sales, traffic
 from flightmart.sources.tables import Tables
 
 
@@ -117,3 +117,154 @@ def airport_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 def aircraft_dimension(spark: SparkSession, base: str) -> DataFrame:
     return dimensions.aircraft_dimension(tables(spark, base).aircrafts_data)
+
+
+# ------------------------------------------------------------------ routes
+
+def route_delays(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_delays(t.flights, t.airports_data)
+
+
+def route_delay_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_delay_summary(t.flights, t.airports_data)
+
+
+def top_routes_by_departure_delay(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.top_routes_by_departure_delay(t.flights, t.airports_data)
+
+
+def top_routes_by_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.top_routes_by_arrival_delay(t.flights, t.airports_data)
+
+
+def route_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_occupancy(t.flights, t.boarding_passes, t.seats, t.airports_data)
+
+
+def top_routes_by_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.top_routes_by_occupancy(t.flights, t.boarding_passes, t.seats, t.airports_data)
+
+
+def route_network(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_network(t.flights, t.airports_data)
+
+
+def route_revenue_by_fare(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_revenue_by_fare(t.ticket_flights, t.flights, t.airports_data)
+
+
+def booking_lead_time_by_route(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.booking_lead_time_by_route(t.bookings, t.tickets, t.ticket_flights, t.flights, t.airports_data)
+
+
+def no_show_rate_by_route(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.no_show_rate_by_route(t.ticket_flights, t.boarding_passes, t.flights, t.airports_data)
+
+
+# ------------------------------------------------------------------- fleet
+
+def seats_per_model(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return fleet.seats_per_model(t.aircrafts_data, t.seats)
+
+
+def range_per_model(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.range_per_model(tables(spark, base).aircrafts_data)
+
+
+def flights_per_aircraft(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.flights_per_aircraft(tables(spark, base).flights)
+
+
+def flights_per_model(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return fleet.flights_per_model(t.flights, t.aircrafts_data)
+
+
+def overbooked_flights(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return fleet.overbooked_flights(t.flights, t.ticket_flights, t.seats)
+
+
+# ----------------------------------------------------------------- traffic
+
+def top_airports_by_departures(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.top_airports_by_departures(t.flights, t.airports_data)
+
+
+def flights_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.flights_per_day(tables(spark, base).flights)
+
+
+def passengers_per_day(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.passengers_per_day(t.flights, t.ticket_flights)
+
+
+def top_airports_by_boardings(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.top_airports_by_boardings(t.flights, t.boarding_passes, t.airports_data)
+
+
+def boardings_by_location(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.boardings_by_location(t.flights, t.boarding_passes, t.airports_data)
+
+
+def flights_by_location(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.flights_by_location(t.flights, t.airports_data)
+
+
+# ------------------------------------------------------------------- sales
+
+def tickets_per_day(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return sales.tickets_per_day(t.tickets, t.bookings)
+
+
+def booking_amount_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sales.booking_amount_summary(tables(spark, base).bookings)
+
+
+def tickets_per_booking_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return sales.tickets_per_booking_summary(t.bookings, t.tickets)
+
+
+def flights_per_passenger_year(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return sales.flights_per_passenger_year(t.tickets, t.ticket_flights, t.flights)
+
+
+def avg_flights_per_passenger(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return sales.avg_flights_per_passenger(t.tickets, t.ticket_flights, t.flights)
+
+
+def frequent_passengers_top(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return sales.frequent_passengers_top(t.tickets, t.ticket_flights)
+
+
+# ---------------------------------------------------------------- journeys
+
+def ticket_itineraries(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return journeys.ticket_itineraries(t.tickets, t.ticket_flights, t.flights)
+
+
+def transfer_passengers_by_airport(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return journeys.transfer_passengers_by_airport(t.ticket_flights, t.flights)
