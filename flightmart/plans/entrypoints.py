@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.operators import daily, dimensions, facts, fleet, journeys, routes, sales, traffic
-from flightmart.sources.tables import Tables
+from flightmart.operators import daily, dimensions, facts, fleet, journeys, quality, routes, sales, traffic
+from flightmart.plans.airport_job import run_airport_daily_job
+from flightmart.plans.warehouse_copy import copy_tables, file_reader
+from flightmart.session import new_output_dir
+from flightmart.sources import ingest
+from flightmart.sources.tables import Tables, TableSource
 
 
 def tables(spark: SparkSession, base: str) -> Tables:
@@ -268,3 +272,41 @@ def ticket_itineraries(spark: SparkSession, base: str) -> DataFrame:
 def transfer_passengers_by_airport(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return journeys.transfer_passengers_by_airport(t.ticket_flights, t.flights)
+
+
+# ------------------------------------------------------ jobs and ingestion
+
+def airport_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the daily airport job into a fresh warehouse folder; return the written table."""
+    target = new_output_dir(spark, "daily_airport_report")
+    return run_airport_daily_job(spark, TableSource.folder(base), target)
+
+
+def warehouse_copy_job(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the eight source tables into a fresh warehouse folder; return the row counts."""
+    return copy_tables(spark, file_reader(base), new_output_dir(spark, "warehouse_copy"))
+
+
+def raw_flights_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    out = new_output_dir(spark, "flights_ingest")
+    return ingest.ingest_flights(spark, t.flights, t.airports_data, t.aircrafts_data,
+                                 f"{out}/clean", f"{out}/quarantine")
+
+
+def raw_legs_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    out = new_output_dir(spark, "legs_ingest")
+    return ingest.ingest_legs(spark, t.ticket_flights, t.tickets, t.flights, f"{out}/clean", f"{out}/quarantine")
+
+
+def raw_tickets_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    out = new_output_dir(spark, "tickets_ingest")
+    return ingest.ingest_tickets(spark, t.tickets, t.bookings, f"{out}/clean", f"{out}/quarantine")
+
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return quality.data_quality_report(t.airports_data, t.aircrafts_data, t.flights, t.bookings, t.tickets,
+                                       t.ticket_flights, t.boarding_passes)
