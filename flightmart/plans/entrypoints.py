@@ -11,12 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.operators import daily, dimensions, facts, fleet, journeys, quality, routes, sales, traffic
+from flightmart.operators import (
+    approx,
+    daily,
+    dimensions,
+    facts,
+    fleet,
+    journeys,
+    network,
+    quality,
+    routes,
+    sales,
+    traffic,
+)
 from flightmart.plans.airport_job import run_airport_daily_job
 from flightmart.plans.warehouse_copy import copy_tables, file_reader
 from flightmart.session import new_output_dir
 from flightmart.sources import ingest
 from flightmart.sources.tables import Tables, TableSource
+from flightmart.streaming import jobs as streams
 
 
 def tables(spark: SparkSession, base: str) -> Tables:
@@ -310,3 +323,68 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return quality.data_quality_report(t.airports_data, t.aircrafts_data, t.flights, t.bookings, t.tickets,
                                        t.ticket_flights, t.boarding_passes)
+
+
+# ----------------------------------------------------------------- network
+
+def route_hops(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return network.route_hops(t.flights, t.airports_data)
+
+
+def airport_rank(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return network.airport_rank(t.flights, t.airports_data)
+
+
+def connected_airport_groups(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return network.connected_airport_groups(t.flights, t.airports_data)
+
+
+# ------------------------------------------------------------------ approx
+
+def approx_daily_distinct_passengers(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return approx.approx_daily_distinct_passengers(t.ticket_flights, t.tickets, t.flights)
+
+
+def approx_route_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_route_delay_quantiles(tables(spark, base).flights)
+
+
+def approx_frequent_routes(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return approx.approx_frequent_routes(t.ticket_flights, t.flights)
+
+
+# --------------------------------------------------------------- streaming
+# Each runs its stream over the table files in ``base`` until every file is
+# consumed, into a fresh folder, and returns the maintained result table.
+
+def stream_daily_departures(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_daily_departures")
+    streams.stream_daily_departures(spark, base, f"{out}/result", f"{out}/checkpoint", "flights.parquet")
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_booking_windows(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_booking_windows")
+    streams.stream_booking_windows(spark, base, f"{out}/result", f"{out}/checkpoint", "bookings.parquet")
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_boarding_counts(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_boarding_counts")
+    streams.stream_boarding_counts(spark, base, f"{out}/result", f"{out}/checkpoint", "boarding_passes.parquet")
+    return spark.read.parquet(f"{out}/result")
+
+
+def stream_airport_report_upsert(spark: SparkSession, base: str) -> DataFrame:
+    from flightmart.plans.airport_job import read_report
+
+    out = new_output_dir(spark, "stream_airport_report")
+    patterns = {"flights": "flights.parquet", "ticket_flights": "ticket_flights.parquet",
+                "bookings": "bookings.parquet"}
+    streams.stream_airport_report_upsert(spark, base, f"{out}/report", f"{out}/checkpoint", patterns)
+    return read_report(spark, f"{out}/report")
