@@ -17,7 +17,9 @@ from flightmart.operators import (
     dimensions,
     facts,
     fleet,
+    forecast,
     journeys,
+    models,
     network,
     quality,
     routes,
@@ -388,3 +390,20 @@ def stream_airport_report_upsert(spark: SparkSession, base: str) -> DataFrame:
                 "bookings": "bookings.parquet"}
     streams.stream_airport_report_upsert(spark, base, f"{out}/report", f"{out}/checkpoint", patterns)
     return read_report(spark, f"{out}/report")
+
+
+# ------------------------------------------------------ models and forecast
+
+def departure_delay_model(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return models.departure_delay_model(t.flights, t.airports_data)
+
+
+def cancellation_model(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return models.cancellation_model(t.flights, t.airports_data, t.aircrafts_data)
+
+
+def daily_passenger_forecast(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return forecast.daily_passenger_forecast(t.flights, t.ticket_flights, t.airports_data)
