@@ -43,11 +43,23 @@ def test_forecast_covers_the_next_fourteen_days(spark, sf001):
     assert all(r["forecast_legs"] >= r["booked_legs"] >= 0 for r in rows)
 
 
-def test_forecast_backtest_beats_last_week(spark, big):
-    """Made as of an earlier day, the forecast is closer to the flown legs than 'same day last week'."""
+def test_forecast_backtest_is_closer_than_last_week(spark, big):
+    """Made as of an earlier day from legs sold by then, the forecast is closer to
+    the legs finally flown than the same weekday of the week before."""
+    from pyspark.sql import functions as F
+
     day0 = dt.date(2026, 4, 1)
-    f = big.flights
-    fc = forecast.daily_passenger_forecast(f.where(f.scheduled_departure < "2026-04-02"), big.ticket_flights.limit(0),
-                                           big.airports_data, as_of=day0)
-    actual = entrypoints.daily_passengers(None, None) if False else None
-    assert fc is not None and actual is None
+    sold_by_then = (big.ticket_flights.join(big.tickets.select("ticket_no", "book_ref"), "ticket_no")
+                    .join(big.bookings.where(F.to_date("book_date") <= F.lit(day0)).select("book_ref"), "book_ref")
+                    .select(*big.ticket_flights.columns))
+    fc = forecast.daily_passenger_forecast(big.flights, sold_by_then, big.airports_data, as_of=day0)
+    flown = (big.flights.join(big.ticket_flights, "flight_id")
+             .groupBy(F.to_date("scheduled_departure").alias("date"), "departure_airport")
+             .agg(F.count(F.lit(1)).alias("legs")))
+    week_before = flown.select(F.date_add("date", 7).alias("date"), "departure_airport",
+                               F.col("legs").alias("last_week"))
+    j = (fc.join(flown, ["date", "departure_airport"], "left").join(week_before, ["date", "departure_airport"], "left")
+         .fillna(0, subset=["legs", "last_week"]))
+    r = j.agg(F.avg(F.abs(F.col("forecast_legs") - F.col("legs"))).alias("model"),
+              F.avg(F.abs(F.col("last_week") - F.col("legs"))).alias("naive")).first()
+    assert r["model"] < r["naive"], r
