@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+_checked: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of ``df``; above the bound
     the frame is returned unchanged and Spark plans a shuffled join (and may
-    still switch strategy at run time with adaptive execution).
+    still switch strategy at run time with adaptive execution). The outcome
+    is remembered per session and logical plan, so a dimension used by
+    several joins of one query is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

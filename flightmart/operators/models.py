@@ -81,7 +81,7 @@ def departure_delay_model(flights: DataFrame, airports: DataFrame, split: dt.dat
     data = _delay_labelled(flights, airports)
     train = data.where(F.to_date("scheduled_departure") < F.lit(split))
     test = data.where(F.to_date("scheduled_departure") >= F.lit(split))
-    gbt = GBTRegressor(lossType="absolute", maxIter=60, maxDepth=5, maxBins=256, stepSize=0.2, seed=SEED)
+    gbt = GBTRegressor(lossType="absolute", maxIter=30, maxDepth=5, maxBins=256, stepSize=0.3, seed=SEED)
     model = _pipeline(gbt).fit(train)
     return model.transform(test).select("flight_id", F.col("prediction").alias("predicted_delay_minutes"))
 
@@ -117,7 +117,7 @@ def cancellation_model(flights: DataFrame, airports: DataFrame, aircraft: DataFr
     day = F.to_date("scheduled_departure")
     train = data.where(day < F.lit(split))
     test = data.where((day >= F.lit(split)) & (day <= F.lit(end)))
-    gbt = GBTClassifier(maxIter=60, maxDepth=4, maxBins=256, stepSize=0.1, seed=SEED)
+    gbt = GBTClassifier(maxIter=30, maxDepth=4, maxBins=256, stepSize=0.2, seed=SEED)
     model = _pipeline(gbt, ("aircraft_range",) if aircraft is not None else ()).fit(train)
     return model.transform(test).select(
         "flight_id", vector_to_array("probability")[1].alias("p_cancel"))

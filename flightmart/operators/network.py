@@ -10,15 +10,15 @@ the lineage and lets a lost executor recompute only the last rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import bounded_broadcast
 from flightmart.session import shared_dir
 
 DAMPING = 0.85            # probability of following a route in the random walk
-RANK_TOLERANCE = 1e-13    # stop when no rank moves by more than this in a block of rounds
-RANK_BLOCK = 10           # rounds between checkpoints (and convergence checks)
+RANK_TOLERANCE = 1e-12    # stop when no rank moves by more than this share of itself in a block
+RANK_BLOCK = 5            # rounds between checkpoints (and convergence checks)
 MAX_RANK_ROUNDS = 500
 
 
@@ -66,37 +66,36 @@ def route_hops(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def airport_rank(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Random-walk rank of every airport, weighted by flight counts (ranks sum to 1).
 
-    Power iteration of ``r = (1 - d)/N + d * (r P + dangling mass / N)``.
-    The teleport and dangling terms are one constant per round, recovered as
-    ``(1 - d * flow) / N`` from the total flow, which keeps the ranks
-    summing to 1 without a separate pass.
+    The rank solves ``r = s + d * r P`` where ``s`` (teleport plus the mass
+    of airports without departures, spread evenly) is the same for every
+    airport. So ``r`` is proportional to the solution of ``u = 1 + d * u P``,
+    which needs no global sum per round: each round is one broadcast join
+    with the transition shares and one aggregation by airport. The ranks
+    are ``u`` scaled to sum to 1 at the end.
     """
     nodes = _checkpoint(airports.select("airport_code").distinct())
-    n = nodes.count()
     edges = route_edges(flights, airports)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     share = bounded_broadcast(_checkpoint(
         edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))))
-    everyone = Window.partitionBy()
-    ranks = nodes.select("airport_code", F.lit(1.0 / n).alias("rank"))
+    base = nodes.select("airport_code", F.lit(0.0).alias("flow"))
+    u = nodes.select("airport_code", F.lit(1.0).alias("u"))
     rounds = 0
     while rounds < MAX_RANK_ROUNDS:
-        previous = ranks
+        previous = u
         for _ in range(RANK_BLOCK):
-            flow = ranks.join(share, ranks.airport_code == share.src).groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("p")).alias("flow"))
-            ranks = (nodes.join(flow, nodes.airport_code == flow.dst, "left")
-                     .select("airport_code", F.coalesce("flow", F.lit(0.0)).alias("flow"))
-                     .select("airport_code", (F.lit(DAMPING) * F.col("flow")
-                                              + (F.lit(1.0) - F.lit(DAMPING) * F.sum("flow").over(everyone))
-                                              / F.lit(float(n))).alias("rank")))
+            flow = u.join(share, u.airport_code == share.src).select(
+                F.col("dst").alias("airport_code"), (F.col("u") * F.col("p")).alias("flow"))
+            u = base.unionByName(flow).groupBy("airport_code").agg(
+                (F.lit(1.0) + F.lit(DAMPING) * F.sum("flow")).alias("u"))
         rounds += RANK_BLOCK
-        ranks = _checkpoint(ranks)
-        moved = ranks.join(previous.withColumnRenamed("rank", "before"), "airport_code").agg(
-            F.max(F.abs(F.col("rank") - F.col("before")))).first()[0]
-        if moved is not None and moved < RANK_TOLERANCE * RANK_BLOCK:
+        u = _checkpoint(u)
+        moved = u.join(previous.withColumnRenamed("u", "before"), "airport_code").agg(
+            F.max(F.abs(F.col("u") - F.col("before")) / F.col("u"))).first()[0]
+        if moved is not None and moved < RANK_TOLERANCE:
             break
-    return ranks
+    total = u.agg(F.sum("u")).first()[0]
+    return u.select("airport_code", (F.col("u") / F.lit(total)).alias("rank"))
 
 
 def connected_airport_groups(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -48,6 +48,14 @@ def build_report(spark: SparkSession, source: TableSource) -> DataFrame:
                                 t.ticket_flights, t.seats)
 
 
+def by_date(report: DataFrame) -> DataFrame:
+    """Cluster the report's rows by date so each date partition is written as one file.
+
+    The report has one row per day and airport, so a day's rows are few.
+    """
+    return report.repartition("date")
+
+
 def read_report(spark: SparkSession, target: str) -> DataFrame:
     """The written report table, columns in report order."""
     return spark.read.schema(REPORT_SCHEMA).parquet(target).select(*REPORT_SCHEMA.fieldNames())
@@ -60,7 +68,7 @@ def run_airport_daily_job(spark: SparkSession, source: TableSource, target: str,
     With the default mode an existing target makes the job fail and stay
     unchanged; ``mode="overwrite"`` replaces it. Returns the written table.
     """
-    write_table(build_report(spark, source), target, mode=mode, partition_by=("date",))
+    write_table(by_date(build_report(spark, source)), target, mode=mode, partition_by=("date",))
     return read_report(spark, target)
 
 
@@ -73,7 +81,7 @@ def rerun_airport_daily_job(spark: SparkSession, source: TableSource, target: st
     dates of ``target`` are left as they were. Returns the whole target.
     """
     report = build_report(spark, source).where(F.col("date").between(F.lit(start), F.lit(end)))
-    replace_partitions(report, target, partition_by=("date",))
+    replace_partitions(by_date(report), target, partition_by=("date",))
     return read_report(spark, target)
 
 

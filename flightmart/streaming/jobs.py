@@ -136,7 +136,7 @@ def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str,
     Those dates are recomputed from the full current tables and their
     partitions replaced, so every other day stays untouched.
     """
-    from flightmart.plans.airport_job import build_report
+    from flightmart.plans.airport_job import build_report, by_date
     from flightmart.sources.tables import TableSource
 
     pat = patterns or {}
@@ -170,7 +170,7 @@ def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str,
         if not days:
             return
         report = build_report(spark, src).where(F.col("date").isin(days))
-        replace_partitions(report, target, partition_by=("date",))
+        replace_partitions(by_date(report), target, partition_by=("date",))
 
     w = touched.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
