@@ -15,7 +15,7 @@ and every later step works on that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.expressions import (
@@ -48,15 +48,29 @@ def _by_name(partials: DataFrame, airports: DataFrame, how: str = "left") -> Dat
         "airport_code", "departure_airport")
 
 
-def _padding(partials: DataFrame, airports: DataFrame, **values: Column) -> DataFrame:
-    """One row (NULL date, name, values...) per airport without partial rows."""
+def _padding(used: DataFrame, airports: DataFrame, **values: Column) -> DataFrame:
+    """One row (NULL date, name, values...) per airport whose code is not in ``used``."""
     names = _names(airports)
-    used = partials.select("departure_airport").distinct()
-    idle = names.join(used, names.airport_code == used.departure_airport, "left_anti")
+    codes = used.select("departure_airport").distinct()
+    idle = names.join(codes, names.airport_code == codes.departure_airport, "left_anti")
     return idle.select(F.lit(None).cast("date").alias("date"), "airport",
                        *[v.alias(k) for k, v in values.items()])
 
 
+def _from_airports(partials: DataFrame, airports: DataFrame, **pad: Column) -> DataFrame:
+    """Per-code partials of known airports, plus a padding row per airport without any.
+
+    Driven from the airport list: a left join of the (small) airport table
+    to the per (day, code) partials, which are already reduced to at most
+    days x airports rows. Unknown codes drop out; an airport without
+    partials keeps one row with a NULL day and the ``pad`` values.
+    """
+    names = airport_names(airports)
+    j = names.join(partials, names.airport_code == partials.departure_airport, "left")
+    matched = F.col("departure_airport").isNotNull()
+    return j.select("date", "airport", *[F.when(matched, F.col(k)).otherwise(v).alias(k) for k, v in pad.items()])
+
+
 # ---------------------------------------------------------------- per flight
 
 def _flight_metrics(flights: DataFrame, legs: DataFrame, seats: DataFrame,
@@ -176,9 +190,8 @@ def daily_occupancy_by_fare(flights: DataFrame, legs: DataFrame, seats: DataFram
     partials = daily_partials(flights, legs, seats, None)
     partials = partials.where(F.col(f"{prefix}_flights") > 0)
     sums = [f"{prefix}_{c.lower()}_{u}" for c in CLASSES for u in ("legs", "seats")]
-    known = _by_name(partials, airports, "inner").select("date", "airport", *sums)
-    pad = _padding(partials, airports, **{s: F.lit(None).cast("bigint") for s in sums})
-    return known.unionByName(pad).groupBy("date", "airport").agg(
+    rows = _from_airports(partials, airports, **{s: F.lit(None).cast("bigint") for s in sums})
+    return rows.groupBy("date", "airport").agg(
         *[F.sum(s).alias(s) for s in sums]).select("date", "airport", *_fare_percents(prefix))
 
 
@@ -208,18 +221,43 @@ def daily_bookings(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, fli
         per_flight = sold.groupBy("flight_id", "date").agg(F.count(F.lit(1)).alias("n"))
         partials = per_flight.join(dep, "flight_id").groupBy("date", "departure_airport").agg(
             F.sum("n").alias("n"))
-        known = _by_name(partials, airports, "inner").select("date", "airport", "n")
-        pad = _padding(partials, airports, n=F.lit(1).cast("bigint"))
+        rows = _from_airports(partials, airports, n=F.lit(1).cast("bigint"))
     elif unit == "booking":
-        per_flight = sold.select("flight_id", "date", "book_ref").distinct()
-        rows = _by_name(per_flight.join(dep, "flight_id"), airports, "inner")
-        known = rows.groupBy("date", "airport").agg(F.count_distinct("book_ref").alias("n"))
-        partials = per_flight.join(dep, "flight_id").select("departure_airport")
-        pad = _padding(partials, airports, n=F.lit(0).cast("bigint"))
+        return _distinct_bookings(sold, dep, airports)
     else:
         raise ValueError(f"unit must be 'leg' or 'booking', not {unit!r}")
-    return known.unionByName(pad).groupBy("date", "airport").agg(
-        F.sum("n").cast("bigint").alias("num_of_bookings"))
+    return rows.groupBy("date", "airport").agg(F.sum("n").cast("bigint").alias("num_of_bookings"))
+
+
+def _distinct_bookings(sold: DataFrame, dep: DataFrame, airports: DataFrame) -> DataFrame:
+    """Distinct bookings per (booking day, airport name) in one pass over the sales.
+
+    Level 1 reduces sales to one row per (day, name, booking) with the set
+    of departure codes involved; level 2 counts bookings per (day, name).
+    Every airport also enters level 2 as a row with a NULL day, carrying
+    its own code as "listed". A window per name (a few hundred day rows)
+    then compares listed and used codes: the (NULL day, name) row is kept
+    when an airport of that name sold nothing, or when bookings without a
+    date exist.
+    """
+    names = _names(airports)
+    per = (sold.select("flight_id", "date", "book_ref").distinct().join(dep, "flight_id")
+           .join(names, F.col("departure_airport") == names.airport_code))
+    level1 = per.groupBy("date", "airport", "book_ref").agg(
+        F.collect_set("departure_airport").alias("used"), F.array().cast("array<string>").alias("listed"))
+    listed = airport_names(airports).select(
+        F.lit(None).cast("date").alias("date"), "airport", F.lit(None).cast("string").alias("book_ref"),
+        F.array().cast("array<string>").alias("used"), F.array("airport_code").alias("listed"))
+    level2 = level1.unionByName(listed).groupBy("date", "airport").agg(
+        F.count("book_ref").alias("n"),
+        F.array_distinct(F.flatten(F.collect_set("used"))).alias("used"),
+        F.array_distinct(F.flatten(F.collect_set("listed"))).alias("listed"))
+    per_name = Window.partitionBy("airport")
+    idle = F.size(F.array_except(F.flatten(F.collect_list("listed").over(per_name)),
+                                 F.flatten(F.collect_list("used").over(per_name)))) > 0
+    keep = F.col("date").isNotNull() | (F.col("n") > 0) | F.col("idle")
+    return level2.withColumn("idle", idle).where(keep).select(
+        "date", "airport", F.col("n").cast("bigint").alias("num_of_bookings"))
 
 
 def daily_bookings_distinct(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame,
@@ -258,7 +296,7 @@ def daily_airport_report(aircraft: DataFrame, airports: DataFrame, bookings: Dat
     )
 
 
-# ------------------------------------------------- notebook-style daily tables
+# ------------------------------------------- daily tables with the day as text
 
 def daily_passengers_all_airports(airports: DataFrame, flights: DataFrame, legs: DataFrame) -> DataFrame:
     """Legs per day and departure airport, driven from the airport list.
@@ -269,9 +307,8 @@ def daily_passengers_all_airports(airports: DataFrame, flights: DataFrame, legs:
     f = flight_level(flights, legs=legs)
     partials = f.groupBy(utc_date("scheduled_departure").alias("date"), "departure_airport").agg(
         F.sum(positive_or_null("legs")).alias("legs"))
-    known = _by_name(partials, airports, "inner").select("date", "airport", "legs")
-    pad = _padding(partials, airports, legs=F.lit(None).cast("bigint"))
-    return known.unionByName(pad).groupBy("date", "airport").agg(
+    rows = _from_airports(partials, airports, legs=F.lit(None).cast("bigint"))
+    return rows.groupBy("date", "airport").agg(
         F.sum("legs").cast("bigint").alias("num_of_passengers")
     ).select(utc_date_text("date").alias("date"), "airport", "num_of_passengers")
 

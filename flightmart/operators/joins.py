@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be shipped to every task.
-# Reference tables (airports, aircraft models, seat maps) are far below it;
+# Dimension tables (airports, aircraft models, seat maps) are far below it;
 # anything larger falls back to a shuffled join chosen by Spark.
 MAX_BROADCAST_ROWS = 200_000
 

@@ -1,7 +1,7 @@
 """Raw ingestion: validate each row, write clean rows and quarantine the rest.
 
 Every row gets the first check it fails, in a fixed order, or ``valid``.
-Lookups against small reference tables are broadcast after a size check;
+Lookups against small dimension tables are broadcast after a size check;
 lookups against large tables (tickets, flights, bookings) are equi-joins
 with key tables that are unique by promise, so no row is multiplied.
 The classified rows are persisted once and written to two tables; the

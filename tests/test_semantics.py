@@ -76,7 +76,7 @@ def test_edge_daily_metrics(e):
          [(d(1), "Alpha", 4), (d(1), "Bravo", 1), (d(1), N, 1), (d(2), "Alpha", 1), (d(2), "Bravo", N)])
 
 
-def test_edge_notebook_daily_tables(e):
+def test_edge_daily_tables_with_text_days(e):
     same(daily.daily_passengers_all_airports(e.airports_data, e.flights, e.ticket_flights),
          [("01-03-2024", "Alpha", 4), ("01-03-2024", "Bravo", 1), ("02-03-2024", "Alpha", 1),
           ("02-03-2024", "Bravo", N), (N, "Charlie", N)])
