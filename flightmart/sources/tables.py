@@ -25,12 +25,25 @@ class TableSource:
     fmt: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     names: Mapping[str, str] = field(default_factory=dict)
+    folder_path: str | None = None
+    globs: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def folder(cls, base: str, fmt: str = "parquet", **kw) -> "TableSource":
         """Tables stored as ``<base>/<name>.<fmt>``."""
         return cls(location=f"{base.rstrip('/')}/{{name}}.{fmt}", fmt=fmt, **kw)
 
+    @classmethod
+    def landing(cls, folder: str, globs: Mapping[str, str], fmt: str = "parquet") -> "TableSource":
+        """Tables whose files land in one shared ``folder``.
+
+        A table named in ``globs`` is every file of ``folder`` matching its
+        pattern (for example ``flights-*.parquet``); the others are stored as
+        ``<folder>/<name>.<fmt>``.
+        """
+        base = folder.rstrip("/")
+        return cls(location=f"{base}/{{name}}.{fmt}", fmt=fmt, folder_path=base, globs=dict(globs))
+
     def physical(self, name: str) -> str:
         return self.names.get(name, name)
 
@@ -45,7 +58,10 @@ class TableSource:
             reader = spark.read.format(self.fmt).options(**dict(self.options))
             if self.fmt in ("csv", "json"):
                 reader = reader.schema(SCHEMAS[name])
-            raw = reader.load(self.path(name))
+            if name in self.globs:
+                raw = reader.option("pathGlobFilter", self.globs[name]).load(self.folder_path)
+            else:
+                raw = reader.load(self.path(name))
         return conform(raw, name)
 
 

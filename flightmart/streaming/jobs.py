@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,6 +130,9 @@ def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the daily airport report in ``target`` current as flights, legs and bookings arrive.
 
+    All seven tables live in ``folder``; ``patterns`` names the files of
+    each growing table (the others are ``<folder>/<name>.parquet``).
+
     Each batch of new rows is turned into the report dates it affects: a
     new flight its departure day; a new leg its flight's day and its
     booking's day; a new booking its booking day and its legs' flight days.
@@ -140,39 +143,50 @@ def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str,
     from flightmart.sources.tables import TableSource
 
     pat = patterns or {}
-    src = TableSource.folder(folder)
-
-    def static(name: str) -> DataFrame:
-        return src.read(spark, name)
-
-    flights = read_stream(spark, folder, "flights", pat.get("flights"), max_files_per_trigger)
-    legs = read_stream(spark, folder, "ticket_flights", pat.get("ticket_flights"), max_files_per_trigger)
-    bookings = read_stream(spark, folder, "bookings", pat.get("bookings"), max_files_per_trigger)
-
-    f_days = static("flights").select("flight_id", utc_date("scheduled_departure").alias("date"))
-    t_books = static("tickets").select("ticket_no", "book_ref")
-    b_days = static("bookings").select("book_ref", utc_date("book_date").alias("date"))
-    leg_books = static("ticket_flights").select("ticket_no", "flight_id").join(t_books, "ticket_no")
-
-    touched = (
-        flights.select(utc_date("scheduled_departure").alias("date"))
-        .unionByName(legs.join(f_days, "flight_id").select("date"))
-        .unionByName(legs.join(t_books, "ticket_no").join(b_days, "book_ref").select("date"))
-        .unionByName(bookings.select(utc_date("book_date").alias("date")))
-        .unionByName(bookings.select("book_ref").join(leg_books, "book_ref").join(f_days, "flight_id")
-                     .select("date"))
-    ).where(F.col("date").isNotNull())
+    src = TableSource.landing(folder, pat)
+    keys = "date date, flight_id bigint, ticket_no string, book_ref string"
+
+    def typed(df: DataFrame, **cols: Column) -> DataFrame:
+        return df.select(*[cols.get(n, F.lit(None)).cast(t).alias(n)
+                           for n, t in (c.split() for c in keys.split(", "))])
+
+    arrivals = (
+        typed(read_stream(spark, folder, "flights", pat.get("flights"), max_files_per_trigger),
+              date=utc_date("scheduled_departure"))
+        .unionByName(typed(read_stream(spark, folder, "ticket_flights", pat.get("ticket_flights"),
+                                       max_files_per_trigger), flight_id=F.col("flight_id"), ticket_no=F.col("ticket_no")))
+        .unionByName(typed(read_stream(spark, folder, "bookings", pat.get("bookings"), max_files_per_trigger),
+                           date=utc_date("book_date"), book_ref=F.col("book_ref")))
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Lookups are read afresh for every batch, so rows that arrived in
+        # earlier batches (or in this one) are all visible.
+        flights, tickets = src.read(spark, "flights"), src.read(spark, "tickets")
+        legs, bookings = src.read(spark, "ticket_flights"), src.read(spark, "bookings")
+        f_days = flights.select("flight_id", utc_date("scheduled_departure").alias("date"))
+        b_days = bookings.select("book_ref", utc_date("book_date").alias("date"))
+        new_legs = batch.where(F.col("ticket_no").isNotNull()).select("ticket_no", "flight_id")
+        new_books = batch.where(F.col("book_ref").isNotNull()).select("book_ref")
+        touched = (
+            batch.where(F.col("book_ref").isNull() & F.col("ticket_no").isNull()).select("date")
+            .unionByName(new_legs.join(f_days, "flight_id").select("date"))
+            .unionByName(new_legs.join(tickets.select("ticket_no", "book_ref"), "ticket_no")
+                         .join(b_days, "book_ref").select("date"))
+            .unionByName(batch.where(F.col("book_ref").isNotNull()).select("date"))
+            .unionByName(new_books.join(tickets.select("ticket_no", "book_ref"), "book_ref")
+                         .join(legs.select("ticket_no", "flight_id"), "ticket_no").join(f_days, "flight_id")
+                         .select("date"))
+        ).where(F.col("date").isNotNull())
         # The affected days are at most the calendar days the tables span; as
         # a literal list the filter reaches every branch of the report's plan.
-        days = [r["date"] for r in batch.select("date").distinct().collect()]
+        days = [r["date"] for r in touched.distinct().collect()]
         if not days:
             return
         report = build_report(spark, src).where(F.col("date").isin(days))
         replace_partitions(by_date(report), target, partition_by=("date",))
 
-    w = touched.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    w = arrivals.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:
         _run(q)

@@ -64,3 +64,34 @@ def test_booking_windows_count_late_rows(spark, odd, tmp_path):
     _move_files(staged[::-1], landing)
     jobs.stream_booking_windows(spark, str(landing), target, ckpt, max_files_per_trigger=1)
     rows_equal(spark.read.parquet(target).collect(), duck(odd).execute(statement("stream_booking_windows")).fetchall())
+
+
+def test_report_upsert_follows_new_flights_legs_and_bookings(spark, odd, tmp_path):
+    from flightmart.plans.airport_job import read_report
+    from flightmart.sources.schemas import JOB_TABLES
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in JOB_TABLES:
+        if name not in ("flights", "ticket_flights", "bookings"):
+            spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(landing / f"{name}.parquet"))
+    staged = {n: _land_in_chunks(spark, f"{odd}/{n}.parquet", tmp_path / f"staged_{n}", n, 2)
+              for n in ("flights", "ticket_flights", "bookings")}
+    patterns = {n: f"{n}-*.parquet" for n in staged}
+    target, ckpt = str(tmp_path / "report"), str(tmp_path / "ckpt")
+
+    def publish(part):
+        for n, paths in staged.items():
+            from pathlib import Path
+            for f in sorted(Path(paths[part]).glob("*.parquet")):
+                (landing / f"{n}-{part}-{f.name}").write_bytes(f.read_bytes())
+
+    def run():
+        # the static side re-reads the folder, so point it at the same files
+        jobs.stream_airport_report_upsert(spark, str(landing), target, ckpt, patterns)
+
+    publish(0)
+    run()
+    publish(1)
+    run()
+    rows_equal(read_report(spark, target).collect(), duck(odd).execute(statement("daily_airport_report")).fetchall())
