@@ -368,3 +368,17 @@ def aircraft_daily_utilization(flights: DataFrame) -> DataFrame:
         (F.sum(F.timestamp_diff("MICROSECOND", F.col("scheduled_departure"), F.col("scheduled_arrival")))
          / F.lit(3_600_000_000.0)).alias("block_hours"),
     )
+
+
+def airport_hourly_departures(flights: DataFrame) -> DataFrame:
+    """Departures and mean whole-second departure delay per departure code and scheduled UTC hour.
+
+    All flights count towards ``num_flights``; the delay is averaged over
+    flights that have left. Shows when each airport's peaks fall and how
+    delays build up over the day.
+    """
+    delay_s = epoch_seconds("actual_departure") - epoch_seconds("scheduled_departure")
+    return flights.groupBy("departure_airport", F.hour("scheduled_departure").alias("hour")).agg(
+        F.count(F.lit(1)).alias("num_flights"),
+        (F.try_divide(F.sum(delay_s), F.count(delay_s)) / F.lit(60.0)).alias("avg_delay_minutes"),
+    )

@@ -160,3 +160,21 @@ def no_show_rate_by_route(legs: DataFrame, passes: DataFrame, flights: DataFrame
         F.sum("sold").cast("bigint").alias("sold_legs"), F.sum("boarded").cast("bigint").alias("boarded_legs")
     ).select("connection", "sold_legs", "boarded_legs",
              (F.lit(1.0) - F.col("boarded_legs") / F.col("sold_legs")).alias("no_show_rate"))
+
+
+def route_monthly_load(flights: DataFrame, legs: DataFrame, seats: DataFrame, airports: DataFrame) -> DataFrame:
+    """Legs sold, seats offered and their ratio per connection and month of departure.
+
+    Every flight offers the seats of its aircraft's seat map (none without
+    one) and carries its leg rows; months are UTC calendar months of the
+    scheduled departure, as the first day of the month.
+    """
+    per = flights.select("flight_id", "departure_airport", "arrival_airport", "aircraft_code",
+                         F.trunc(F.col("scheduled_departure").cast("date"), "month").alias("month"))
+    per = per.join(legs.groupBy("flight_id").agg(F.count(F.lit(1)).alias("legs")), "flight_id", "left")
+    per = per.join(bounded_broadcast(seat_capacity(seats).select("aircraft_code", "seats")), "aircraft_code", "left")
+    return with_connection(per, airports).groupBy("connection", "month").agg(
+        F.count(F.lit(1)).alias("num_flights"),
+        F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs_sold"),
+        F.coalesce(F.sum("seats"), F.lit(0)).cast("bigint").alias("seats_offered"),
+    ).withColumn("occupancy_percent", percent("legs_sold", "seats_offered"))

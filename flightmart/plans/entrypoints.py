@@ -109,6 +109,10 @@ def daily_mean_flight_occupancy(spark: SparkSession, base: str) -> DataFrame:
                                              t.airports_data)
 
 
+def airport_hourly_departures(spark: SparkSession, base: str) -> DataFrame:
+    return daily.airport_hourly_departures(tables(spark, base).flights)
+
+
 def aircraft_daily_utilization(spark: SparkSession, base: str) -> DataFrame:
     return daily.aircraft_daily_utilization(tables(spark, base).flights)
 
@@ -185,6 +189,11 @@ def booking_lead_time_by_route(spark: SparkSession, base: str) -> DataFrame:
     return routes.booking_lead_time_by_route(t.bookings, t.tickets, t.ticket_flights, t.flights, t.airports_data)
 
 
+def route_monthly_load(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_monthly_load(t.flights, t.ticket_flights, t.seats, t.airports_data)
+
+
 def no_show_rate_by_route(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return routes.no_show_rate_by_route(t.ticket_flights, t.boarding_passes, t.flights, t.airports_data)
