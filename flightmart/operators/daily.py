@@ -48,15 +48,6 @@ def _by_name(partials: DataFrame, airports: DataFrame, how: str = "left") -> Dat
         "airport_code", "departure_airport")
 
 
-def _padding(used: DataFrame, airports: DataFrame, **values: Column) -> DataFrame:
-    """One row (NULL date, name, values...) per airport whose code is not in ``used``."""
-    names = _names(airports)
-    codes = used.select("departure_airport").distinct()
-    idle = names.join(codes, names.airport_code == codes.departure_airport, "left_anti")
-    return idle.select(F.lit(None).cast("date").alias("date"), "airport",
-                       *[v.alias(k) for k, v in values.items()])
-
-
 def _from_airports(partials: DataFrame, airports: DataFrame, **pad: Column) -> DataFrame:
     """Per-code partials of known airports, plus a padding row per airport without any.
 

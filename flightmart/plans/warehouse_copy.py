@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.sources.schemas import SOURCE_TABLES
@@ -43,15 +43,19 @@ def copy_tables(spark: SparkSession, read: Callable[[SparkSession, str], DataFra
                 names: Sequence[str] = SOURCE_TABLES, mode: str = "errorifexists") -> DataFrame:
     """Copy each table to ``<target_root>/<name>`` and return ``table_name, rows_copied``.
 
-    Raises when a written copy's row count differs from its source's.
+    Raises when a written copy's row count differs from the number of rows
+    read from the source.
     """
     counts = []
     for name in names:
-        src = read(spark, name)
+        # Rows are counted as they stream into the writer, so the source is
+        # read once; the copy is then counted from the written files.
+        seen = Observation(f"copy_{name}")
+        src = read(spark, name).observe(seen, F.count(F.lit(1)).alias("rows"))
         target = f"{target_root.rstrip('/')}/{name}"
         write_table(src, target, mode=mode)
+        expected = seen.get["rows"]
         copied = read_table(spark, target).count()
-        expected = read(spark, name).count()
         if copied != expected:
             raise RuntimeError(f"{name}: wrote {copied} rows, source has {expected}")
         counts.append((name, copied))
