@@ -88,3 +88,39 @@ def test_warehouse_copy_keeps_every_row(spark, odd, tmp_path):
         assert got[name] == src.count()
         assert copy.schema == src.schema
         assert src.exceptAll(copy).isEmpty() and copy.exceptAll(src).isEmpty()
+
+
+def test_ingest_splits_every_row_once(spark, odd, tmp_path):
+    from flightmart.sources import ingest
+    from flightmart.sources.tables import Tables
+
+    t = Tables.folder(spark, odd)
+    counts = ingest.ingest_legs(spark, t.ticket_flights, t.tickets, t.flights, str(tmp_path / "clean"),
+                                str(tmp_path / "quarantine"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean.columns == t.ticket_flights.columns and "reason" in bad.columns
+    both = clean.unionByName(bad.drop("reason"))
+    assert both.exceptAll(t.ticket_flights).isEmpty() and t.ticket_flights.exceptAll(both).isEmpty()
+    assert bad.where("reason = 'valid'").isEmpty()
+    assert clean.where("fare_conditions not in ('Economy', 'Business', 'Comfort') or amount is null").isEmpty()
+    assert sum(r["num_rows"] for r in counts.collect()) == t.ticket_flights.count()
+
+
+def test_ingest_flags_names_and_contacts(spark):
+    from flightmart.sources.ingest import classify_tickets
+
+    # made-up passengers and contact details for the test
+    tickets = spark.createDataFrame([
+        ("1", "B1", "P1", "ANNA", '{"phone": "+70000000000"}'),
+        ("2", "B1", "P2", "   ", '{"email": "x@example.org"}'),
+        ("3", "B1", "P3", "BORIS", '{"note": "call later"}'),
+        ("4", "B1", "P4", "OLGA", "not json"),
+        ("5", "B2", "P5", "IVAN", '{"phone": "+7"}'),
+        ("6", "B9", "P6", "ERIK", '{"phone": "+7"}'),
+    ], "ticket_no string, book_ref string, passenger_id string, passenger_name string, contact_data string")
+    bookings = spark.createDataFrame([("B1", dt.datetime(2026, 1, 1), 1.0), ("B2", None, 2.0)],
+                                     "book_ref string, book_date timestamp_ntz, total_amount double")
+    got = {r.ticket_no: r.reason for r in classify_tickets(tickets, bookings).collect()}
+    assert got == {"1": "valid", "2": "missing_name", "3": "bad_contact", "4": "bad_contact",
+                   "5": "booking_without_date", "6": "unknown_booking"}
