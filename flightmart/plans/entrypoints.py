@@ -376,19 +376,20 @@ def approx_frequent_routes(spark: SparkSession, base: str) -> DataFrame:
 def stream_daily_departures(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "stream_daily_departures")
     streams.stream_daily_departures(spark, base, f"{out}/result", f"{out}/checkpoint", "flights.parquet")
-    return spark.read.parquet(f"{out}/result")
+    return streams.read_current(spark, f"{out}/result", ["date", "departure_airport"])
 
 
 def stream_booking_windows(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "stream_booking_windows")
     streams.stream_booking_windows(spark, base, f"{out}/result", f"{out}/checkpoint", "bookings.parquet")
-    return spark.read.parquet(f"{out}/result")
+    return streams.read_current(spark, f"{out}/result", ["window_start"]).select(
+        "window_start", "window_end", "num_bookings", "total_amount")
 
 
 def stream_boarding_counts(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "stream_boarding_counts")
     streams.stream_boarding_counts(spark, base, f"{out}/result", f"{out}/checkpoint", "boarding_passes.parquet")
-    return spark.read.parquet(f"{out}/result")
+    return streams.read_current(spark, f"{out}/result", ["flight_id"])
 
 
 def stream_airport_report_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -3,9 +3,14 @@ and keeping the daily airport report current.
 
 Each job reads new files of a source table as a stream with the declared
 schema and keeps its state in a checkpoint folder, so a restart from the
-checkpoint neither loses nor double-counts rows. Results are maintained in
-a Parquet table by ``foreachBatch``; a batch that is re-run after a failure
-rewrites the same rows, so the table is always exactly the current result.
+checkpoint neither loses nor double-counts rows.
+
+Aggregates run in update mode: a batch emits only the keys whose value
+changed, and ``foreachBatch`` writes them to their own folder
+``<target>/batch_id=<n>``. A batch re-run after a failure overwrites its
+own folder, so the change log is idempotent, and per-batch work follows the
+changes rather than the size of the result. :func:`read_current` gives the
+current result: the latest value of each key.
 
 No state is ever dropped for lateness: late rows must still be counted.
 State stays bounded by the result's key space (days x airports, hours of
@@ -40,12 +45,20 @@ def read_stream(spark: SparkSession, folder: str, name: str, file_pattern: str |
     return r.parquet(folder)
 
 
-def _overwrite(target: str) -> Callable[[DataFrame, int], None]:
+def _log_changes(target: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
+def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current result kept by a streaming job: each key's value from its latest batch."""
+    log = spark.read.parquet(target)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -67,14 +80,13 @@ def stream_daily_departures(spark: SparkSession, folder: str, target: str, check
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain departures and mean delay per day and airport code in ``target``.
 
-    The aggregate is written in complete mode: each batch rewrites the
-    (small) result table, so late flights update their day in place.
+    Late flights update their day's row in a later batch.
     """
     flights = read_stream(spark, folder, "flights", file_pattern, max_files_per_trigger)
     agg = daily_departures_updates(flights).select(
         "date", "departure_airport", "num_flights",
         (F.try_divide(F.col("_delay_s"), F.col("_delayed")) / F.lit(60.0)).alias("avg_delay_minutes"))
-    w = agg.writeStream.outputMode("complete").foreachBatch(_overwrite(target)).option(
+    w = agg.writeStream.outputMode("update").foreachBatch(_log_changes(target)).option(
         "checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:
@@ -88,9 +100,8 @@ def stream_booking_windows(spark: SparkSession, folder: str, target: str, checkp
     """Maintain hourly event-time windows of bookings (count and value) in ``target``.
 
     Windows are tumbling UTC hours of ``book_date``. Rows arriving weeks
-    after later bookings still land in their own hour: windows are kept
-    updatable (complete mode), and their number is bounded by the hours the
-    bookings span.
+    after later bookings still land in their own hour: no window is ever
+    closed, and their number is bounded by the hours the bookings span.
     """
     b = read_stream(spark, folder, "bookings", file_pattern, max_files_per_trigger).where(
         F.col("book_date").isNotNull())
@@ -98,7 +109,7 @@ def stream_booking_windows(spark: SparkSession, folder: str, target: str, checkp
         F.count(F.lit(1)).alias("num_bookings"), F.sum("total_amount").alias("total_amount"))
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "num_bookings", "total_amount")
-    w = out.writeStream.outputMode("complete").foreachBatch(_overwrite(target)).option(
+    w = out.writeStream.outputMode("update").foreachBatch(_log_changes(target)).option(
         "checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:
@@ -117,7 +128,7 @@ def stream_boarding_counts(spark: SparkSession, folder: str, target: str, checkp
     p = read_stream(spark, folder, "boarding_passes", file_pattern, max_files_per_trigger)
     agg = p.select("flight_id", "ticket_no").dropDuplicates(["flight_id", "ticket_no"]).groupBy(
         "flight_id").agg(F.count(F.lit(1)).alias("num_boarded"))
-    w = agg.writeStream.outputMode("complete").foreachBatch(_overwrite(target)).option(
+    w = agg.writeStream.outputMode("update").foreachBatch(_log_changes(target)).option(
         "checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:

@@ -39,7 +39,8 @@ def test_daily_departures_survive_a_restart(spark, odd, tmp_path):
     jobs.stream_daily_departures(spark, str(landing), target, ckpt, max_files_per_trigger=1)
     _move_files(staged[2:], landing)
     jobs.stream_daily_departures(spark, str(landing), target, ckpt, max_files_per_trigger=1)
-    rows_equal(spark.read.parquet(target).collect(), duck(odd).execute(statement("stream_daily_departures")).fetchall())
+    got = jobs.read_current(spark, target, ["date", "departure_airport"])
+    rows_equal(got.collect(), duck(odd).execute(statement("stream_daily_departures")).fetchall())
 
 
 def test_boarding_counts_drop_repeats_across_batches(spark, odd, tmp_path):
@@ -52,7 +53,8 @@ def test_boarding_counts_drop_repeats_across_batches(spark, odd, tmp_path):
         (landing / f"again-{f.name}").write_bytes(f.read_bytes())
     target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     jobs.stream_boarding_counts(spark, str(landing), target, ckpt, max_files_per_trigger=1)
-    rows_equal(spark.read.parquet(target).collect(), duck(odd).execute(statement("stream_boarding_counts")).fetchall())
+    got = jobs.read_current(spark, target, ["flight_id"])
+    rows_equal(got.collect(), duck(odd).execute(statement("stream_boarding_counts")).fetchall())
 
 
 def test_booking_windows_count_late_rows(spark, odd, tmp_path):
@@ -63,7 +65,9 @@ def test_booking_windows_count_late_rows(spark, odd, tmp_path):
     # the newest chunk lands first, so the older bookings all arrive late
     _move_files(staged[::-1], landing)
     jobs.stream_booking_windows(spark, str(landing), target, ckpt, max_files_per_trigger=1)
-    rows_equal(spark.read.parquet(target).collect(), duck(odd).execute(statement("stream_booking_windows")).fetchall())
+    got = jobs.read_current(spark, target, ["window_start"]).select(
+        "window_start", "window_end", "num_bookings", "total_amount")
+    rows_equal(got.collect(), duck(odd).execute(statement("stream_booking_windows")).fetchall())
 
 
 def test_report_upsert_follows_new_flights_legs_and_bookings(spark, odd, tmp_path):
