@@ -7,13 +7,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "flightmart", master: str | None = None) -> SparkSession:
-    """A session configured for the batch jobs: adaptive execution, UTC, no UI."""
+def build_session(app_name: str = "flightmart", master: str | None = None,
+                  shuffle_partitions: int = 2000, advisory_partition_bytes: str = "256m") -> SparkSession:
+    """A session configured for the batch jobs: adaptive execution, UTC, no UI.
+
+    Shuffles start with ``shuffle_partitions`` partitions, enough for tens of
+    terabytes at a few hundred megabytes each; adaptive execution merges
+    them down to ``advisory_partition_bytes`` per task on smaller inputs and
+    splits skewed join partitions.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
     return (
         b.config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
