@@ -124,3 +124,24 @@ def test_ingest_flags_names_and_contacts(spark):
     got = {r.ticket_no: r.reason for r in classify_tickets(tickets, bookings).collect()}
     assert got == {"1": "valid", "2": "missing_name", "3": "bad_contact", "4": "bad_contact",
                    "5": "booking_without_date", "6": "unknown_booking"}
+
+
+def test_physical_names_and_formats_are_configurable(spark, odd, tmp_path):
+    from flightmart.plans.airport_job import build_report
+
+    for name in SOURCE_TABLES:
+        physical = "ticket_flights_v1" if name == "ticket_flights" else name
+        spark.read.parquet(f"{odd}/{name}.parquet").write.format("orc").save(str(tmp_path / f"{physical}.orc"))
+    source = TableSource.folder(str(tmp_path), fmt="orc", names={"ticket_flights": "ticket_flights_v1"})
+    rows_equal(build_report(spark, source).collect(), duck(odd).execute(statement("daily_airport_report")).fetchall())
+
+
+def test_coordinates_given_as_a_pair_are_read_as_text(spark):
+    from flightmart.operators.dimensions import airport_dimension
+
+    df = spark.createDataFrame([("AAA", '{"en": "A"}', '{"en": "N"}', (10.5, -50.25), "UTC"),
+                                ("BBB", '{"en": "B"}', '{"en": "S"}', None, "UTC")],
+                               "airport_code string, airport_name string, city string, "
+                               "coordinates struct<_1: double, _2: double>, timezone string")
+    got = {r.airport_code: (r.coordinates, r.long, r.lat) for r in airport_dimension(conform(df, "airports_data")).collect()}
+    assert got == {"AAA": ("(10.5,-50.25)", 10.5, -50.25), "BBB": (None, None, None)}
