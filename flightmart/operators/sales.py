@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.expressions import utc_date
+from flightmart.operators.dimensions import CLASSES
 from flightmart.operators.summary import describe, top_k
 
 
@@ -65,3 +66,27 @@ def frequent_passengers_top(tickets: DataFrame, legs: DataFrame, k: int = 15) ->
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("num_legs"),
         F.count(F.lit(1)).alias("num_tickets"))
     return top_k(per_passenger, [F.col("num_legs").desc(), F.col("passenger_id").asc()], k)
+
+
+def passenger_fare_mix(tickets: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per passenger: legs flown in each fare class, other legs, and total spend.
+
+    Legs are counted per ticket first (a partial aggregation by ticket), then
+    joined to tickets and summed per passenger, so a frequent flyer's many
+    tickets reduce within each task. Repeated leg rows count each time; the
+    spend sums the non-NULL amounts (NULL when none).
+    """
+    per_ticket = legs.groupBy("ticket_no").agg(
+        F.count(F.lit(1)).alias("legs"),
+        *[F.count(F.when(F.col("fare_conditions") == c, 1)).alias(f"{c.lower()}_legs") for c in CLASSES],
+        F.sum("amount").alias("spend"),
+    )
+    rows = tickets.select("ticket_no", "passenger_id").join(per_ticket, "ticket_no")
+    per = rows.groupBy("passenger_id").agg(
+        F.sum("legs").cast("bigint").alias("num_legs"),
+        *[F.sum(f"{c.lower()}_legs").cast("bigint").alias(f"{c.lower()}_legs") for c in CLASSES],
+        F.sum("spend").alias("total_spend"),
+    )
+    return per.select("passenger_id", "num_legs", "economy_legs", "business_legs", "comfort_legs",
+                      (F.col("num_legs") - F.col("economy_legs") - F.col("business_legs") - F.col("comfort_legs"))
+                      .alias("other_legs"), "total_spend")

@@ -281,6 +281,11 @@ def avg_flights_per_passenger(spark: SparkSession, base: str) -> DataFrame:
     return sales.avg_flights_per_passenger(t.tickets, t.ticket_flights, t.flights)
 
 
+def passenger_fare_mix(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return sales.passenger_fare_mix(t.tickets, t.ticket_flights)
+
+
 def frequent_passengers_top(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return sales.frequent_passengers_top(t.tickets, t.ticket_flights)
