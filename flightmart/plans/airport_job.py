@@ -52,8 +52,12 @@ def by_date(report: DataFrame) -> DataFrame:
     """Cluster the report's rows by date so each date partition is written as one file.
 
     The report has one row per day and airport, so a day's rows are few.
+    The number of write tasks is given explicitly (the session's shuffle
+    partitions): adaptive execution would otherwise merge the small report
+    into one task that writes every date's file in turn.
     """
-    return report.repartition("date")
+    n = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return report.repartition(n, "date")
 
 
 def read_report(spark: SparkSession, target: str) -> DataFrame:
