@@ -22,12 +22,14 @@ def ticket_itineraries(tickets: DataFrame, legs: DataFrame, flights: DataFrame)
     legs are found with ordered struct minima and maxima, a partial
     aggregation, so no ticket's legs are ever collected into a list.
     """
-    t = _ticket_legs(legs, flights).join(tickets.select("ticket_no"), "ticket_no", "left_semi")
-    per = t.groupBy("ticket_no").agg(
+    per = _ticket_legs(legs, flights).groupBy("ticket_no").agg(
         F.count(F.lit(1)).alias("num_legs"),
         F.min(F.struct("scheduled_departure", "flight_id", "departure_airport")).alias("first"),
         F.max(F.struct("scheduled_departure", "flight_id", "arrival_airport", "scheduled_arrival")).alias("last"),
     )
+    # Keep tickets that exist; the per-ticket rows are already partitioned by
+    # ticket_no, so only the tickets' keys are shuffled for this check.
+    per = per.join(tickets.select("ticket_no"), "ticket_no", "left_semi")
     return per.select(
         "ticket_no", "num_legs",
         F.col("first.departure_airport").alias("origin"),
