@@ -189,11 +189,14 @@ def daily_occupancy_by_fare(flights: DataFrame, legs: DataFrame, seats: DataFram
 # ------------------------------------------------------------------ bookings
 
 def _sold_legs(bookings: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
-    """Leg rows matched to their ticket and booking: ``flight_id, date, book_ref``."""
+    """Leg rows matched to their ticket and booking: ``flight_id, date, book_ref``.
+
+    Tickets meet bookings first, so the legs - the largest table - are
+    shuffled only once, by ticket, to meet the (ticket, booking day) rows.
+    """
     b = bookings.select("book_ref", utc_date("book_date").alias("date"))
-    return (legs.select("ticket_no", "flight_id")
-            .join(tickets.select("ticket_no", "book_ref"), "ticket_no")
-            .join(b, "book_ref"))
+    ticket_days = tickets.select("ticket_no", "book_ref").join(b, "book_ref")
+    return legs.select("ticket_no", "flight_id").join(ticket_days, "ticket_no")
 
 
 def daily_bookings(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame,
@@ -312,8 +315,9 @@ def daily_bookings_all_bookings(bookings: DataFrame, tickets: DataFrame, legs: D
     flights each still count one row, under a NULL airport.
     """
     b = bookings.select("book_ref", utc_date("book_date").alias("date"))
-    t = tickets.select("ticket_no", "book_ref").join(legs.select("ticket_no", "flight_id"), "ticket_no", "left")
-    rows = b.join(t.drop("ticket_no"), "book_ref", "left")
+    # Bookings meet tickets first, so the legs are shuffled only once.
+    booked = b.join(tickets.select("ticket_no", "book_ref"), "book_ref", "left")
+    rows = booked.join(legs.select("ticket_no", "flight_id"), "ticket_no", "left")
     per_flight = rows.groupBy("date", "flight_id").agg(F.count(F.lit(1)).alias("n"))
     dep = flights.select("flight_id", "departure_airport")
     partials = per_flight.join(dep, "flight_id", "left").groupBy("date", "departure_airport").agg(

@@ -120,9 +120,8 @@ def booking_lead_time_by_route(bookings: DataFrame, tickets: DataFrame, legs: Da
     """
     b = bookings.where(F.col("book_date").isNotNull()).select(
         "book_ref", epoch_micros("book_date").alias("book_us"))
-    sold = (legs.select("ticket_no", "flight_id")
-            .join(tickets.select("ticket_no", "book_ref"), "ticket_no")
-            .join(b, "book_ref"))
+    ticket_times = tickets.select("ticket_no", "book_ref").join(b, "book_ref")
+    sold = legs.select("ticket_no", "flight_id").join(ticket_times, "ticket_no")
     per_flight = sold.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("book_us").cast("decimal(38,0)")).alias("sum_us"),
