@@ -27,3 +27,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _checked[key] else df
+
+
+def flag_missing(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: True where ``df[key]`` is NULL or absent from ``keys[key]``.
+
+    Only the distinct keys of ``df`` meet ``keys`` (an anti-join of two key
+    sets, reduced map-side), so rows of ``df`` are never shuffled by ``key``
+    - a key held by a third of the rows costs nothing extra. The dangling
+    keys are then attached by a broadcast join when their number passes the
+    size check, or by a shuffled join otherwise.
+    """
+    present = df.select(key).distinct()
+    dangling = present.join(keys.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
+    return (df.join(bounded_broadcast(dangling), key, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.col(key).isNull())))

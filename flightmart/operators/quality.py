@@ -27,6 +27,14 @@ def _checks(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
     return counted.selectExpr(f"'{table}' as table_name", stack)
 
 
+def _sums(df: DataFrame, table: str, sums: dict[str, Column]) -> DataFrame:
+    """Like :func:`_checks`, over pre-counted rows: each check sums its column."""
+    summed = df.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()])
+    stack = "stack({n}, {pairs}) as (`check`, num_rows)".format(
+        n=len(sums), pairs=", ".join(f"'{k}', `{k}`" for k in sums))
+    return summed.selectExpr(f"'{table}' as table_name", stack)
+
+
 def _repeated(df: DataFrame, table: str) -> DataFrame:
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return copies.agg((F.sum("n") - F.count(F.lit(1))).alias("num_rows")).select(
@@ -66,14 +74,21 @@ def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataF
         "null_book_date": F.col("book_date").isNull(),
     }))
 
-    lg = (legs.join(_keys(flights, "flight_id", "_f"), "flight_id", "left")
-          .join(_keys(tickets, "ticket_no", "_t"), "ticket_no", "left"))
-    parts.append(_checks(lg, "ticket_flights", {
-        "unknown_flight": F.col("_f").isNull(),
-        "unknown_ticket": F.col("_t").isNull(),
-        "null_fare": F.col("fare_conditions").isNull(),
-        "null_amount": F.col("amount").isNull(),
+    # Legs are counted per flight and per ticket first (map-side), and only
+    # those counts meet the key sets: no leg row is shuffled by flight.
+    by_flight = legs.groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("fare_conditions").isNull(), 1)).alias("null_fare"),
+        F.count(F.when(F.col("amount").isNull(), 1)).alias("null_amount"),
+    ).join(_keys(flights, "flight_id", "_f"), "flight_id", "left")
+    by_ticket = legs.groupBy("ticket_no").agg(F.count(F.lit(1)).alias("n")).join(
+        _keys(tickets, "ticket_no", "_t"), "ticket_no", "left")
+    parts.append(_sums(by_flight, "ticket_flights", {
+        "unknown_flight": F.when(F.col("_f").isNull(), F.col("n")),
+        "null_fare": F.col("null_fare"),
+        "null_amount": F.col("null_amount"),
     }))
+    parts.append(_sums(by_ticket, "ticket_flights", {"unknown_ticket": F.when(F.col("_t").isNull(), F.col("n"))}))
     parts.append(_repeated(legs, "ticket_flights"))
 
     pairs = legs.select("ticket_no", "flight_id").distinct().withColumn("_leg", F.lit(True))

@@ -1,9 +1,10 @@
 """Raw ingestion: validate each row, write clean rows and quarantine the rest.
 
 Every row gets the first check it fails, in a fixed order, or ``valid``.
-Lookups against small dimension tables are broadcast after a size check;
-lookups against large tables (tickets, flights, bookings) are equi-joins
-with key tables that are unique by promise, so no row is multiplied.
+Lookups against small dimension tables are broadcast after a size check.
+Existence checks of legs against tickets and flights compare distinct key
+sets first and attach only the dangling keys, so legs are never shuffled by
+flight (where one flight may hold a large share of them).
 The classified rows are persisted once and written to two tables; the
 returned counts per reason are read back from what was written.
 """
@@ -16,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import bounded_broadcast
+from flightmart.operators.joins import bounded_broadcast, flag_missing
 from flightmart.sources.warehouse import write_table
 
 STATUSES = ("Scheduled", "On Time", "Delayed", "Departed", "Arrived", "Cancelled")  # valid flight statuses
@@ -56,11 +57,10 @@ def classify_flights(flights: DataFrame, airports: DataFrame, aircraft: DataFram
 
 def classify_legs(legs: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Ticket legs with a ``reason`` column."""
-    j = (legs.join(_exists(tickets, "ticket_no", "_t_ok"), "ticket_no", "left")
-         .join(_exists(flights, "flight_id", "_f_ok"), "flight_id", "left"))
+    j = flag_missing(flag_missing(legs, tickets, "ticket_no", "_no_ticket"), flights, "flight_id", "_no_flight")
     reason = _first_failure([
-        ("unknown_ticket", F.col("_t_ok").isNull()),
-        ("unknown_flight", F.col("_f_ok").isNull()),
+        ("unknown_ticket", F.col("_no_ticket")),
+        ("unknown_flight", F.col("_no_flight")),
         ("bad_fare", ~F.coalesce(F.col("fare_conditions").isin(*FARES), F.lit(False))),
         ("missing_amount", F.col("amount").isNull()),
     ])
@@ -76,7 +76,7 @@ def has_contact(c: Column) -> Column:
 def classify_tickets(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """Tickets with a ``reason`` column."""
     b = bookings.select("book_ref", F.col("book_date").alias("_book_date"), F.lit(True).alias("_b_ok"))
-    j = tickets.join(b, "book_ref", "left")
+    j = tickets.join(b, "book_ref", "left")  # bookings are unique by book_ref, so no row is repeated
     reason = _first_failure([
         ("unknown_booking", F.col("_b_ok").isNull()),
         ("booking_without_date", F.col("_book_date").isNull()),
