@@ -107,14 +107,17 @@ def split_and_write(spark: SparkSession, classified: DataFrame, clean_target: st
 
 def ingest_flights(spark: SparkSession, flights: DataFrame, airports: DataFrame, aircraft: DataFrame,
                    clean_target: str, quarantine_target: str) -> DataFrame:
+    """Validate flights (airports, aircraft, status, time order), write clean and quarantined rows, count reasons."""
     return split_and_write(spark, classify_flights(flights, airports, aircraft), clean_target, quarantine_target)
 
 
 def ingest_legs(spark: SparkSession, legs: DataFrame, tickets: DataFrame, flights: DataFrame,
                 clean_target: str, quarantine_target: str) -> DataFrame:
+    """Validate ticket legs (ticket, flight, fare class, amount), write clean and quarantined rows, count reasons."""
     return split_and_write(spark, classify_legs(legs, tickets, flights), clean_target, quarantine_target)
 
 
 def ingest_tickets(spark: SparkSession, tickets: DataFrame, bookings: DataFrame,
                    clean_target: str, quarantine_target: str) -> DataFrame:
+    """Validate tickets (booking, booking date, name, contact), write clean and quarantined rows, count reasons."""
     return split_and_write(spark, classify_tickets(tickets, bookings), clean_target, quarantine_target)
