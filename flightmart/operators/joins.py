@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-_checked: dict[tuple[str, int, int], bool] = {}
+# How long a size check is trusted for the same logical plan: long enough to
+# serve every join of one query, short enough that a table which grew since
+# is checked again.
+CHECK_TTL_SECONDS = 300.0
+
+_checked: dict[tuple[str, int, int], tuple[float, bool]] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -20,13 +27,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     The check reads at most ``max_rows + 1`` rows of ``df``; above the bound
     the frame is returned unchanged and Spark plans a shuffled join (and may
     still switch strategy at run time with adaptive execution). The outcome
-    is remembered per session and logical plan, so a dimension used by
-    several joins of one query is counted once.
+    is remembered per application and logical plan for a few minutes, so a
+    dimension used by several joins of one query is counted once.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
+    now = time.monotonic()
+    hit = _checked.get(key)
+    if hit is None or now - hit[0] > CHECK_TTL_SECONDS:
+        hit = (now, df.limit(max_rows + 1).count() <= max_rows)
+        _checked[key] = hit
+    return F.broadcast(df) if hit[1] else df
 
 
 def flag_missing(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
