@@ -11,3 +11,15 @@ from flightmart.functions.expressions import (
     utc_date,
     utc_date_text,
 )
+
+__all__ = [
+    "connection",
+    "english_label",
+    "epoch_seconds",
+    "exact_seconds_between",
+    "parse_point",
+    "percent",
+    "round2",
+    "utc_date",
+    "utc_date_text",
+]

@@ -62,6 +62,10 @@ def flight_level(
     return out
 
 
+def _zero_if_null(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
 def flight_facts(
     flights: DataFrame,
     legs: DataFrame,
@@ -78,9 +82,7 @@ def flight_facts(
     f = flight_level(flights, legs=legs, seats=seats, passes=passes)
     names = bounded_broadcast(airport_names(airports))
     f = f.join(names, f.departure_airport == names.airport_code, "left")
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
+    z = _zero_if_null
     return f.select(
         "flight_id",
         utc_date("scheduled_departure").alias("date"),
