@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.expressions import epoch_seconds, utc_date
@@ -51,14 +52,50 @@ def _log_changes(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The current result kept by a streaming job: each key's value from its latest batch."""
-    log = spark.read.parquet(target)
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def _snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot of a change log and the last batch it covers (-1 if none)."""
+    try:
+        snaps = spark.read.parquet(f"{target.rstrip('/')}/_snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current result kept by a streaming job: each key's value from its latest batch.
+
+    Starts from the newest snapshot written by :func:`compact_changes`, if
+    any, and reads only the batches after it (pruned by partition).
+    """
+    snap, upto = _snapshot(spark, target)
+    log = spark.read.parquet(target)
+    if snap is None:
+        return _latest(log, keys)
+    later = log.where(F.col("batch_id") > upto)
+    merged = snap.withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)).unionByName(later)
+    return _latest(merged, keys)
+
+
+def compact_changes(spark: SparkSession, target: str, keys: list[str]) -> int:
+    """Write the current result as a snapshot so later reads skip the batches before it.
+
+    The snapshot goes to ``<target>/_snapshots/upto=<last batch>``; readers
+    take the newest one. Returns the last batch the snapshot covers.
+    """
+    log = spark.read.parquet(target)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    current = read_current(spark, target, keys)
+    current.write.mode("overwrite").parquet(f"{target.rstrip('/')}/_snapshots/upto={upto}")
+    return int(upto)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

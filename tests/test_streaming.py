@@ -99,3 +99,18 @@ def test_report_upsert_follows_new_flights_legs_and_bookings(spark, odd, tmp_pat
     publish(1)
     run()
     rows_equal(read_report(spark, target).collect(), duck(odd).execute(statement("daily_airport_report")).fetchall())
+
+
+def test_compacted_change_log_reads_the_same(spark, odd, tmp_path):
+    staged = _land_in_chunks(spark, f"{odd}/flights.parquet", tmp_path / "staged", "flights", 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    keys = ["date", "departure_airport"]
+    _move_files(staged[:2], landing)
+    jobs.stream_daily_departures(spark, str(landing), target, ckpt, max_files_per_trigger=1)
+    assert jobs.compact_changes(spark, target, keys) >= 1
+    _move_files(staged[2:], landing)
+    jobs.stream_daily_departures(spark, str(landing), target, ckpt, max_files_per_trigger=1)
+    rows_equal(jobs.read_current(spark, target, keys).collect(),
+               duck(odd).execute(statement("stream_daily_departures")).fetchall())
