@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import salted_join
+
 DAY_SECONDS = 24 * 3600  # longest gap between two legs that still counts as a transfer
 
 
@@ -12,7 +14,9 @@ def _ticket_legs(legs: DataFrame, flights: DataFrame) -> DataFrame:
     """Distinct (ticket, flight) pairs whose flight exists, with its schedule."""
     f = flights.select("flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport",
                        "arrival_airport")
-    return legs.select("ticket_no", "flight_id").distinct().join(f, "flight_id")
+    # A flight may carry a large share of all legs: its legs are spread over
+    # several tasks for this join (see salted_join).
+    return salted_join(legs.select("ticket_no", "flight_id").distinct(), f, "flight_id", spread_by="ticket_no")
 
 
 def ticket_itineraries(tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.expressions import utc_date
 from flightmart.operators.dimensions import CLASSES
+from flightmart.operators.joins import salted_join
 from flightmart.operators.summary import describe, top_k
 
 
@@ -44,7 +45,9 @@ def flights_per_passenger_year(tickets: DataFrame, legs: DataFrame, flights: Dat
     NULL year.
     """
     years = flights.select("flight_id", F.year("scheduled_departure").alias("year"))
-    per_ticket = (legs.select("ticket_no", "flight_id").join(years, "flight_id", "left")
+    # A flight may carry a large share of all legs: its legs are spread over
+    # several tasks for this join (see salted_join).
+    per_ticket = (salted_join(legs.select("ticket_no", "flight_id"), years, "flight_id", "left", spread_by="ticket_no")
                   .groupBy("ticket_no", "year").agg(F.count(F.lit(1)).alias("n")))
     rows = tickets.select("ticket_no", "passenger_id").join(per_ticket, "ticket_no", "left")
     return rows.groupBy("passenger_id", "year").agg(

@@ -73,3 +73,21 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     rounded = [F.round(c, 9).alias(c) if t_ == "double" else F.col(c) for c, t_ in a.dtypes]
     assert a.select(*rounded).exceptAll(b.select(*rounded)).isEmpty()
     assert b.select(*rounded).exceptAll(a.select(*rounded)).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_a_plain_join_on_skewed_keys(spark, how):
+    from flightmart.operators.joins import salted_join
+
+    # a third of the rows on key 1, some keys missing from the dimension, NULL keys
+    big = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 97 == 1, F.lit(None))
+        .otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.col("id").cast("string").alias("t"))
+    dim = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    plain = big.join(dim, "k", how)
+    salted = salted_join(big, dim, "k", how, spread_by="t")
+    assert salted.columns == plain.columns
+    assert plain.exceptAll(salted).isEmpty() and salted.exceptAll(plain).isEmpty()
+    text = plan_text(salted)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
