@@ -27,7 +27,7 @@ from flightmart.functions.expressions import (
 )
 from flightmart.operators.dimensions import CLASSES, airport_names
 from flightmart.operators.facts import flight_level
-from flightmart.operators.joins import bounded_broadcast
+from flightmart.operators.joins import bounded_broadcast, salted_join
 
 REPORT_COLUMNS = (
     "date", "airport", "avg_occupancy_percent", "avg_occ_economy_percent",
@@ -235,7 +235,10 @@ def _distinct_bookings(sold: DataFrame, dep: DataFrame, airports: DataFrame) ->
     date exist.
     """
     names = _names(airports)
-    per = (sold.select("flight_id", "date", "book_ref").distinct().join(dep, "flight_id")
+    # The busiest flight's bookings are spread over several tasks for the
+    # join with flights (see salted_join).
+    per = (salted_join(sold.select("flight_id", "date", "book_ref").distinct(), dep, "flight_id",
+                       spread_by="book_ref")
            .join(names, F.col("departure_airport") == names.airport_code))
     level1 = per.groupBy("date", "airport", "book_ref").agg(
         F.collect_set("departure_airport").alias("used"), F.array().cast("array<string>").alias("listed"))
