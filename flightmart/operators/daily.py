@@ -217,13 +217,13 @@ def daily_bookings(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, fli
             F.sum("n").alias("n"))
         rows = _from_airports(partials, airports, n=F.lit(1).cast("bigint"))
     elif unit == "booking":
-        return _distinct_bookings(sold, dep, airports)
+        return _distinct_bookings(sold, dep, airports, legs)
     else:
         raise ValueError(f"unit must be 'leg' or 'booking', not {unit!r}")
     return rows.groupBy("date", "airport").agg(F.sum("n").cast("bigint").alias("num_of_bookings"))
 
 
-def _distinct_bookings(sold: DataFrame, dep: DataFrame, airports: DataFrame) -> DataFrame:
+def _distinct_bookings(sold: DataFrame, dep: DataFrame, airports: DataFrame, legs: DataFrame) -> DataFrame:
     """Distinct bookings per (booking day, airport name) in one pass over the sales.
 
     Level 1 reduces sales to one row per (day, name, booking) with the set
@@ -238,7 +238,7 @@ def _distinct_bookings(sold: DataFrame, dep: DataFrame, airports: DataFrame) ->
     # The busiest flight's bookings are spread over several tasks for the
     # join with flights (see salted_join).
     per = (salted_join(sold.select("flight_id", "date", "book_ref").distinct(), dep, "flight_id",
-                       spread_by="book_ref")
+                       spread_by="book_ref", weights=legs.select("flight_id"))
            .join(names, F.col("departure_airport") == names.airport_code))
     level1 = per.groupBy("date", "airport", "book_ref").agg(
         F.collect_set("departure_airport").alias("used"), F.array().cast("array<string>").alias("listed"))

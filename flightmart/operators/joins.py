@@ -58,26 +58,36 @@ HOT_SHARE = 0.001  # a key holding more than this share of the rows is hot (so a
 SALTS = 32         # ways a hot key's rows are split across tasks
 
 
+def hot_keys(rows: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
+    """Values of ``key`` held by more than ``hot_share`` of ``rows`` (at most ``1 / hot_share``).
+
+    Two small jobs over the key column alone: a map-side count per key and
+    their total; only the hot keys, a bounded list, reach the driver.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return [r[0] for r in counts.where(F.col("_n") > F.lit(hot_share * total)).select(key).collect()]
+
+
 def salted_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", spread_by: str | None = None,
-                hot_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+                weights: DataFrame | None = None, hot_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
     """Join ``big`` to ``dim`` (unique on ``key``) without a hot key landing on one task.
 
-    Keys holding more than ``hot_share`` of ``big``'s rows are found with a
-    map-side count; there are at most ``1 / hot_share`` of them, so that set
-    is safe to broadcast. Rows of ``big`` with a hot key get a salt from a
-    hash of ``spread_by`` (deterministic, so a retried task sends each row
-    to the same place), and only the hot keys' ``dim`` rows are repeated
-    once per salt. Every other row joins as usual. ``how`` is ``inner`` or
-    ``left`` (``big`` preserved).
+    Hot keys are those holding more than ``hot_share`` of the rows of
+    ``weights`` (default ``big``; pass a cheap table with the same skew,
+    such as the raw legs' flight ids, when ``big`` is costly to compute).
+    Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``
+    (deterministic, so a retried task sends each row to the same place),
+    and only the hot keys' ``dim`` rows are repeated once per salt. Every
+    other row joins as usual. ``how`` is ``inner`` or ``left`` (``big``
+    preserved).
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    hot = counts.where(F.col("_n") > F.lit(hot_share * total)).select(key, F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
+    hot = hot_keys(weights if weights is not None else big.select(key), key, hot_share)
+    if not hot:
+        return big.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
     spread = F.xxhash64(F.col(spread_by)) if spread_by else F.xxhash64(*[F.col(c) for c in big.columns])
-    b = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)).cast("int")).drop("_hot")
-    d = dim.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
+    b = big.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    d = dim.withColumn("_salt", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     return b.join(d, [key, "_salt"], how).drop("_salt")

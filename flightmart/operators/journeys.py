@@ -16,7 +16,8 @@ def _ticket_legs(legs: DataFrame, flights: DataFrame) -> DataFrame:
                        "arrival_airport")
     # A flight may carry a large share of all legs: its legs are spread over
     # several tasks for this join (see salted_join).
-    return salted_join(legs.select("ticket_no", "flight_id").distinct(), f, "flight_id", spread_by="ticket_no")
+    return salted_join(legs.select("ticket_no", "flight_id").distinct(), f, "flight_id", spread_by="ticket_no",
+                       weights=legs.select("flight_id"))
 
 
 def ticket_itineraries(tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
