@@ -231,6 +231,10 @@ def top_airports_by_departures(spark: SparkSession, base: str) -> DataFrame:
     return traffic.top_airports_by_departures(t.flights, t.airports_data)
 
 
+def airport_destinations(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.airport_destinations(tables(spark, base).flights)
+
+
 def flights_per_day(spark: SparkSession, base: str) -> DataFrame:
     return traffic.flights_per_day(tables(spark, base).flights)
 
