@@ -59,7 +59,8 @@ def route_hops(flights: DataFrame, airports: DataFrame) -> DataFrame:
                           .withColumn("hops", F.lit(hops)))
         if new.isEmpty():
             return seen.select("from_airport", "to_airport", F.col("hops").cast("int"))
-        seen = _checkpoint(seen.unionByName(new))
+        # A union of checkpointed rounds: its lineage is one short step per round.
+        seen = seen.unionByName(new)
         frontier = new
 
 
