@@ -5,7 +5,8 @@ WITH names AS (
     FROM airports_data
 )
 SELECT CAST(f.scheduled_departure AS DATE) AS date, n.airport,
-       avg((floor(epoch_us(f.actual_departure) / 1000000) - floor(epoch_us(f.scheduled_departure) / 1000000)) / 60.0)
+       sum(floor(epoch_us(f.actual_departure) / 1000000) - floor(epoch_us(f.scheduled_departure) / 1000000))
+           / count(f.actual_departure) / 60.0
            AS avg_delay_in_minutes
 FROM flights f LEFT JOIN names n ON f.departure_airport = n.airport_code
 WHERE f.actual_departure IS NOT NULL AND f.scheduled_departure IS NOT NULL
