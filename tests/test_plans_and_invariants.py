@@ -91,3 +91,18 @@ def test_salted_join_equals_a_plain_join_on_skewed_keys(spark, how):
     assert plain.exceptAll(salted).isEmpty() and salted.exceptAll(plain).isEmpty()
     text = plan_text(salted)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_flag_missing_marks_dangling_and_null_keys(spark):
+    from flightmart.operators.joins import flag_missing
+
+    # a third of the rows on key 1, a dangling key 99 and NULL keys
+    rows = spark.range(300).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 10 == 1, F.lit(99))
+        .when(F.col("id") % 29 == 2, F.lit(None)).otherwise(F.col("id") % 7).cast("long").alias("k"),
+        F.col("id"))
+    keys = spark.range(10).select(F.col("id").alias("k"))
+    got = flag_missing(rows, keys, "k", "missing")
+    assert got.count() == 300
+    wrong = got.where(F.col("missing") != (F.col("k").isNull() | (F.col("k") == 99)))
+    assert wrong.isEmpty()
