@@ -9,6 +9,7 @@ already in files are read in parallel file splits.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,13 @@ def file_reader(base: str, fmt: str = "parquet") -> Callable[[SparkSession, str]
 
 
 def copy_tables(spark: SparkSession, read: Callable[[SparkSession, str], DataFrame], target_root: str,
-                names: Sequence[str] = SOURCE_TABLES, mode: str = "errorifexists") -> DataFrame:
+                names: Sequence[str] = SOURCE_TABLES, mode: str = "errorifexists", parallel: int = 8) -> DataFrame:
     """Copy each table to ``<target_root>/<name>`` and return ``table_name, rows_copied``.
 
     Raises when a written copy's row count differs from the number of rows
     read from the source.
     """
-    counts = []
-    for name in names:
+    def copy(name: str) -> tuple[str, int]:
         # Rows are counted as they stream into the writer, so the source is
         # read once; the copy is then counted from the written files.
         seen = Observation(f"copy_{name}")
@@ -58,6 +58,11 @@ def copy_tables(spark: SparkSession, read: Callable[[SparkSession, str], DataFra
         copied = read_table(spark, target).count()
         if copied != expected:
             raise RuntimeError(f"{name}: wrote {copied} rows, source has {expected}")
-        counts.append((name, copied))
+        return name, copied
+
+    # The tables are copied as concurrent Spark jobs, so small tables do not
+    # wait behind the largest one.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        counts = list(pool.map(copy, names))
     return spark.createDataFrame(counts, "table_name string, rows_copied bigint").select(
         "table_name", F.col("rows_copied").cast("bigint"))
