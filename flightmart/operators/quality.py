@@ -20,15 +20,15 @@ def _keys(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(key).distinct().withColumn(flag, F.lit(True))
 
 
-def _checks(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
+def _count_checks(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
     counted = df.agg(*[F.count(F.when(c, 1)).alias(name) for name, c in checks.items()])
     stack = "stack({n}, {pairs}) as (`check`, num_rows)".format(
         n=len(checks), pairs=", ".join(f"'{k}', `{k}`" for k in checks))
     return counted.selectExpr(f"'{table}' as table_name", stack)
 
 
-def _sums(df: DataFrame, table: str, sums: dict[str, Column]) -> DataFrame:
-    """Like :func:`_checks`, over pre-counted rows: each check sums its column."""
+def _sum_checks(df: DataFrame, table: str, sums: dict[str, Column]) -> DataFrame:
+    """Like :func:`_count_checks`, over pre-counted rows: each check sums its column."""
     summed = df.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()])
     stack = "stack({n}, {pairs}) as (`check`, num_rows)".format(
         n=len(sums), pairs=", ".join(f"'{k}', `{k}`" for k in sums))
@@ -53,7 +53,7 @@ def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataF
          .join(dep, F.col("departure_airport") == dep._d, "left")
          .join(arr, F.col("arrival_airport") == arr._a, "left")
          .join(models, F.col("aircraft_code") == models._m, "left"))
-    parts = [_checks(f, "flights", {
+    parts = [_count_checks(f, "flights", {
         "unknown_departure_airport": F.col("_dep").isNull(),
         "unknown_arrival_airport": F.col("_arr").isNull(),
         "unknown_aircraft": F.col("aircraft_code").isNotNull() & F.col("_ac").isNull(),
@@ -63,13 +63,13 @@ def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataF
     t = (tickets.select("ticket_no", "book_ref")
          .join(_keys(bookings, "book_ref", "_b"), "book_ref", "left")
          .join(_keys(legs, "ticket_no", "_l"), "ticket_no", "left"))
-    parts.append(_checks(t, "tickets", {
+    parts.append(_count_checks(t, "tickets", {
         "unknown_booking": F.col("_b").isNull(),
         "no_legs": F.col("_l").isNull(),
     }))
 
     b = bookings.select("book_ref", "book_date").join(_keys(tickets, "book_ref", "_t"), "book_ref", "left")
-    parts.append(_checks(b, "bookings", {
+    parts.append(_count_checks(b, "bookings", {
         "no_tickets": F.col("_t").isNull(),
         "null_book_date": F.col("book_date").isNull(),
     }))
@@ -83,20 +83,20 @@ def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataF
     ).join(_keys(flights, "flight_id", "_f"), "flight_id", "left")
     by_ticket = legs.groupBy("ticket_no").agg(F.count(F.lit(1)).alias("n")).join(
         _keys(tickets, "ticket_no", "_t"), "ticket_no", "left")
-    parts.append(_sums(by_flight, "ticket_flights", {
+    parts.append(_sum_checks(by_flight, "ticket_flights", {
         "unknown_flight": F.when(F.col("_f").isNull(), F.col("n")),
         "null_fare": F.col("null_fare"),
         "null_amount": F.col("null_amount"),
     }))
-    parts.append(_sums(by_ticket, "ticket_flights", {"unknown_ticket": F.when(F.col("_t").isNull(), F.col("n"))}))
+    parts.append(_sum_checks(by_ticket, "ticket_flights", {"unknown_ticket": F.when(F.col("_t").isNull(), F.col("n"))}))
     parts.append(_repeated(legs, "ticket_flights"))
 
     pairs = legs.select("ticket_no", "flight_id").distinct().withColumn("_leg", F.lit(True))
     bp = passes.select("ticket_no", "flight_id").join(pairs, ["ticket_no", "flight_id"], "left")
-    parts.append(_checks(bp, "boarding_passes", {"unknown_leg": F.col("_leg").isNull()}))
+    parts.append(_count_checks(bp, "boarding_passes", {"unknown_leg": F.col("_leg").isNull()}))
     parts.append(_repeated(passes, "boarding_passes"))
 
-    parts.append(_checks(airports, "airports_data", {
+    parts.append(_count_checks(airports, "airports_data", {
         "no_english_name": english_label("airport_name").isNull(),
         "bad_coordinates": ~F.coalesce(F.col("coordinates").rlike(POINT_PATTERN), F.lit(False)),
     }))
