@@ -17,7 +17,11 @@ from flightmart.llm.language_id import held_out, identify_languages, learn_langu
 from flightmart.llm.line_rules import clean_lines
 from flightmart.llm.near_duplicates import near_duplicates
 from flightmart.llm.packing import pack_documents
+from flightmart.llm.quality_model import learn_quality, score_quality
 from flightmart.llm.tables import read_table
+from flightmart.llm.vector_search import quantise, top_k
+from flightmart.llm.web_archive import read_archive, write_archive
+from flightmart.session import new_output_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,3 +50,25 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 4,096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), read_tokenizer(tokenizer_file("word_bpe_49k.json")), end_id=1).drop("ids")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = quantise(read_table(spark, folder, "embeddings"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    apart = held_out(F.col("doc_id"), 5, 0)
+    model = learn_quality(docs.where(~apart), read_table(spark, folder, "labels").where(~apart))
+    return score_quality(docs, model).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archive back and list its records."""
+    archive = new_output_dir(spark, "web-archive")
+    write_archive(read_table(spark, folder, "pages"), archive)
+    return read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
