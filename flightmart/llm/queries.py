@@ -17,8 +17,10 @@ from flightmart.llm.language_id import held_out, identify_languages, learn_langu
 from flightmart.llm.line_rules import clean_lines
 from flightmart.llm.near_duplicates import near_duplicates
 from flightmart.llm.packing import pack_documents
+from flightmart.llm.piece_transducer import encode_pieces
 from flightmart.llm.quality_model import learn_quality, score_quality
 from flightmart.llm.tables import read_table
+from flightmart.llm.token_files import add_starts, store_documents
 from flightmart.llm.vector_search import quantise, top_k
 from flightmart.llm.web_archive import read_archive, write_archive
 from flightmart.session import new_output_dir
@@ -72,3 +74,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_output_dir(spark, "web-archive")
     write_archive(read_table(spark, folder, "pages"), archive)
     return read_archive(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to compact files, read them back and summarise each document."""
+    found = store_documents(read_table(spark, folder, "documents"), new_output_dir(spark, "token-files"),
+                            read_tokenizer(tokenizer_file("byte_bpe_50k.json")), end_id=2)
+    return add_starts(found.select("doc_id", "shard", "n_tokens", F.crc32("ids").alias("ids_crc32"))).select(
+        "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, as a count and checksum, and whether decoding gives the text back."""
+    docs = read_table(spark, folder, "documents")
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        found = encode_pieces(docs, f.read())
+    return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.length("decoded").cast("long").alias("decoded_chars"),
+                        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
