@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components
@@ -25,6 +25,8 @@ HALF_KEYS = 10
 HASHES_PER_HALF_KEY = 3
 #: Percent of the union that the intersection of linked texts holds at least.
 MIN_PERCENT = 80
+#: Bits of the parity that tells very different sets apart; a power of two.
+PARITY_BITS = 1024
 
 _RANDOM = np.random.default_rng(20240229)
 _N_HASHES = 2 * HALF_KEYS * HASHES_PER_HALF_KEY
@@ -106,14 +108,20 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """The full set of every text as ``id`` and ``shingles``."""
+    """The full set of every text as ``id`` and ``shingles``, and its ``parity``.
+
+    Shingles fall into :data:`PARITY_BITS` bins by their hash; a bit tells
+    whether a bin holds an odd number of them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py()).view(np.int64) for t in batch["text"]]
+            found = [shingle_set(t.as_py()) for t in batch["text"]]
+            odd = [np.packbits(np.bincount(x.view(np.int64) & PARITY_BITS - 1, minlength=PARITY_BITS) & 1).view(np.int64) for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+                [batch["doc_id"].cast(pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
+                 pa.array(odd, pa.list_(pa.int64()))], ["id", "shingles", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>, parity array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -124,10 +132,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= MIN_PERCENT * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
-def _similar_size(a: str, b: str):
+def _similar_size(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
 
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The rows of tables that hold texts of more than one component."""
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    return placed.join(mixed, "key")
+
+
+def _may_link() -> Column:
+    """Whether two sets of an unsettled table can be linked: their parities differ in few enough bits.
+
+    Every shingle in just one of two sets changes one bit, so the sets differ
+    in at least as many shingles as their parities do in bits.
+    """
+    bits = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + MIN_PERCENT) * bits <= (100 - MIN_PERCENT) * (F.col("n_shingles") + F.col("other_n_shingles"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id``, ``text``) that are linked by similarity.
 
@@ -140,7 +164,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     text is then compared with the table's smallest id only, which joins large
     groups of near copies by few comparisons. Texts that share a table but
     still lie in different components are compared with each other
-    afterwards, so no link between two components is missed.
+    afterwards, so no link between two components is missed. Short
+    parities of the sets prove for most of these pairs that they are too
+    different; only the others are formed.
     """
     sketches = keep(sketch(docs), "sketches")
     some = sketches.where("digest is not null")
@@ -159,12 +185,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = (tables.join(groups, tables.doc_id == groups.id, "left")
               .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    left = placed.join(mixed, "key")
-    right = left.toDF("key", "other", "other_shingles", "other_component")
-    across = (left.join(right, "key").where("component < other_component")
-              .where(_similar_size("n_shingles", "other_shingles"))
-              .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+    left = keep(_mixed(placed).join(sets.select(F.col("id").alias("doc_id"), "parity"), "doc_id"), "unsettled")
+    right = left.toDF(*(f"other_{c}" for c in left.columns))
+    across = (left.join(right, (left.key == right.other_key) & (left.component < right.other_component) & _may_link())
+              .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
     more = keep(_confirmed(across, sets), "links")
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
