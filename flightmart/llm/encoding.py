@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 #: Encoded words that a worker keeps; it starts afresh beyond this many.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+
+#: How byte-level tokenizers split text unless their file has a pattern.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words of ASCII and Latin-1 characters, which need no normalisation but lower case.
+_PLAIN = regex.compile(r"[\n\x20-\x7e\u00a1-\u00ff]+")
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: Byte-level vocabularies write each byte as a printable character: itself, or the next one from U+0100.
+_BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 _ENCODERS: dict[tuple[str, bool], "WordEncoder"] = {}
 
@@ -29,14 +39,29 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.spaces_join = spaces_join
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        spec = json.loads(tokenizer_json)
+        steps = [spec["pre_tokenizer"], *spec["pre_tokenizer"].get("pretokenizers", [])]
+        self.split = regex.compile(next((p["pattern"]["Regex"] for p in steps if p["type"] == "Split"), BYTE_LEVEL_PATTERN)).findall
+        self.lower = "Lowercase" in json.dumps(spec["normalizer"])
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, straight from the tokenizer."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
+    def _encode_word(self, word: str) -> bytes:
+        """A word's ids, from the vocabulary's merges over its parts; unusual characters go through the whole tokenizer."""
+        if not _PLAIN.fullmatch(word):
+            return self.encode(word)
+        out = []
+        for part in self.split(word.lower() if self.lower else word):
+            found = self.parts.get(part)
+            if found is None:
+                named = part.encode().decode("latin-1").translate(_BYTE_NAMES)
+                found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(named)])
+                self.parts[part] = found
+            out.append(found)
+        return b"".join(out)
 
     def ids(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -57,8 +82,9 @@ class WordEncoder:
             return self.encode(text)
         if len(words) + len(new) > CACHED_WORDS:
             words.clear()
+            self.parts.clear()
             new = list(set(rest))
-        words.update(zip(new, self._encode_words([lead + w for w in new])))
+        words.update((w, self._encode_word(lead + w)) for w in new)
         return head + b"".join(map(words.__getitem__, rest))
 
 
