@@ -36,8 +36,10 @@ def daily_passenger_forecast(flights: DataFrame, legs: DataFrame, airports: Data
     """Forecast legs per (day, departure airport) for the ``horizon`` days after ``as_of``.
 
     Columns ``date, departure_airport, airport, scheduled_flights,
-    booked_legs, forecast_legs``. Cancelled flights neither carry load in
-    the history nor count as scheduled capacity.
+    booked_legs, forecast_legs``, with a row for every day of the horizon and
+    every airport that flights leave from; days without a flight have zeros.
+    Cancelled flights neither carry load in the history nor count as
+    scheduled capacity.
     """
     day0 = as_of or extract_day(flights)
     f = flight_level(flights.where(F.coalesce(F.col("status") != F.lit("Cancelled"), F.lit(True))), legs=legs)
@@ -53,6 +55,10 @@ def daily_passenger_forecast(flights: DataFrame, legs: DataFrame, airports: Data
     ahead = f.where((F.col("date") > F.lit(day0)) & (F.col("date") <= F.date_add(F.lit(day0), horizon)))
     plan = ahead.groupBy("date", "weekday", "departure_airport").agg(
         F.count(F.lit(1)).alias("scheduled_flights"), F.sum("legs").cast("bigint").alias("booked_legs"))
+    days = F.explode(F.sequence(F.date_add(F.lit(day0), 1), F.date_add(F.lit(day0), horizon))).alias("date")
+    every_day = flights.select("departure_airport").distinct().select("departure_airport", days)
+    plan = (every_day.withColumn("weekday", F.dayofweek("date"))
+            .join(plan, ["date", "weekday", "departure_airport"], "left").fillna(0, ["scheduled_flights", "booked_legs"]))
     load = F.coalesce(F.col("load_day"), F.col("load_airport"), F.lit(float(network)))
     names = bounded_broadcast(airport_names(airports))
     return (plan.join(by_day, ["departure_airport", "weekday"], "left")

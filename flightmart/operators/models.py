@@ -60,11 +60,17 @@ def schedule_features(flights: DataFrame, airports: DataFrame, aircraft: DataFra
     return f.drop("_d", "_a").fillna(0.0, subset=numeric)
 
 
+def _bins(train: DataFrame) -> int:
+    """Bins for the trees: one for each value of the largest category and one for values not seen in training."""
+    kinds = train.agg(*[F.count_distinct(F.col(c)).alias(c) for c in CATEGORICAL]).first()
+    return max(256, *(n + 1 for n in kinds))
+
+
 def _pipeline(estimator, extra: tuple[str, ...] = ()) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + list(NUMERIC) + list(extra),
                                 outputCol="features")
-    return Pipeline(stages=[*indexers, assembler, estimator])
+    return Pipeline(stages=[indexer, assembler, estimator])
 
 
 def _delay_labelled(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def departure_delay_model(flights: DataFrame, airports: DataFrame, split: dt.dat
     data = _delay_labelled(flights, airports)
     train = data.where(F.to_date("scheduled_departure") < F.lit(split))
     test = data.where(F.to_date("scheduled_departure") >= F.lit(split))
-    gbt = GBTRegressor(lossType="absolute", maxIter=30, maxDepth=5, maxBins=256, stepSize=0.3, seed=SEED)
+    gbt = GBTRegressor(lossType="absolute", maxIter=30, maxDepth=5, maxBins=_bins(train), stepSize=0.3, seed=SEED)
     model = _pipeline(gbt).fit(train)
     return model.transform(test).select("flight_id", F.col("prediction").alias("predicted_delay_minutes"))
 
@@ -117,7 +123,7 @@ def cancellation_model(flights: DataFrame, airports: DataFrame, aircraft: DataFr
     day = F.to_date("scheduled_departure")
     train = data.where(day < F.lit(split))
     test = data.where((day >= F.lit(split)) & (day <= F.lit(end)))
-    gbt = GBTClassifier(maxIter=30, maxDepth=4, maxBins=256, stepSize=0.2, seed=SEED)
+    gbt = GBTClassifier(maxIter=30, maxDepth=4, maxBins=_bins(train), stepSize=0.2, seed=SEED)
     model = _pipeline(gbt, ("aircraft_range",) if aircraft is not None else ()).fit(train)
     return model.transform(test).select(
         "flight_id", vector_to_array("probability")[1].alias("p_cancel"))

@@ -114,6 +114,8 @@ def airport_rank(flights: DataFrame, airports: DataFrame) -> DataFrame:
         jump = now / (1.0 - now) if steady else 0.0
         u = step.select("airport_code", (F.col("c") + (F.col("c") - F.col("b")) * F.lit(jump)).alias("u"))
         ratio = None if steady else now
+    else:
+        raise RuntimeError(f"the rank did not settle within {MAX_RANK_ROUNDS} rounds")
     total = u.agg(F.sum("u")).first()[0]
     return u.select("airport_code", (F.col("u") / F.lit(total)).alias("rank"))
 

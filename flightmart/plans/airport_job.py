@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.operators.daily import daily_airport_report
+from flightmart.session import new_output_dir
 from flightmart.sources.schemas import JOB_TABLES
 from flightmart.sources.tables import Tables, TableSource
 from flightmart.sources.warehouse import replace_partitions, write_table
@@ -82,10 +83,19 @@ def rerun_airport_daily_job(spark: SparkSession, source: TableSource, target: st
 
     Rows are computed from the full inputs and then restricted to the range;
     the date filter reaches each branch of the plan on its own key. Other
-    dates of ``target`` are left as they were. Returns the whole target.
+    dates of ``target`` are left as they were; a date of the range that has no
+    rows any more ends up empty. Returns the whole target.
     """
-    report = build_report(spark, source).where(F.col("date").between(F.lit(start), F.lit(end)))
+    in_range = F.col("date").between(F.lit(start), F.lit(end))
+    fresh = f"{new_output_dir(spark, 'airport-report')}/rows"
+    by_date(build_report(spark, source).where(in_range)).write.parquet(fresh)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(fresh)
     replace_partitions(by_date(report), target, partition_by=("date",))
+    # At most one row per calendar day of the range.
+    gone = read_report(spark, target).where(in_range).select("date").distinct().join(
+        report.select("date").distinct(), "date", "left_anti").collect()
+    for row in gone:
+        report.drop("date").limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/date={row['date']}")
     return read_report(spark, target)
 
 

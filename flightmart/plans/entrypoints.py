@@ -378,6 +378,17 @@ def approx_frequent_routes(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_frequent_routes(t.ticket_flights, t.flights)
 
 
+def airport_daily_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """The daily report table after its dates of March 2026 were computed again."""
+    import datetime as dt
+
+    from flightmart.plans.airport_job import rerun_airport_daily_job, run_airport_daily_job
+
+    source, target = TableSource.folder(base), new_output_dir(spark, "daily_airport_report")
+    run_airport_daily_job(spark, source, target)
+    return rerun_airport_daily_job(spark, source, target, dt.date(2026, 3, 1), dt.date(2026, 3, 31))
+
+
 # --------------------------------------------------------------- streaming
 # Each runs its stream over the table files in ``base`` until every file is
 # consumed, into a fresh folder, and returns the maintained result table.

@@ -78,23 +78,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Columns every operator may rely on; the others are optional and filled
-# with NULL when absent (the analyses never read them).
-REQUIRED: dict[str, tuple[str, ...]] = {
-    "airports_data": ("airport_code", "airport_name", "city"),
-    "aircrafts_data": ("aircraft_code", "model"),
-    "seats": ("aircraft_code", "fare_conditions"),
-    "flights": (
-        "flight_id", "scheduled_departure", "scheduled_arrival",
-        "departure_airport", "arrival_airport", "status", "aircraft_code",
-        "actual_departure", "actual_arrival",
-    ),
-    "bookings": ("book_ref", "book_date"),
-    "tickets": ("ticket_no", "book_ref", "passenger_id"),
-    "ticket_flights": ("ticket_no", "flight_id", "fare_conditions"),
-    "boarding_passes": ("ticket_no", "flight_id"),
-}
-
 SOURCE_TABLES = tuple(SCHEMAS)
 # The seven tables the daily airport job reads (it never needs boarding passes).
 JOB_TABLES = tuple(t for t in SOURCE_TABLES if t != "boarding_passes")
@@ -135,18 +118,12 @@ def _convert(name: str, field: T.StructField, actual: T.DataType) -> Column:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check ``df`` against the declared schema of table ``name`` and normalise it.
 
-    Raises :class:`SchemaError` when a required column is missing or a
+    Raises :class:`SchemaError` when a column is missing or a
     column has a type that cannot be converted without loss.
     """
     schema = SCHEMAS[name]
     present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in REQUIRED[name] if c not in present]
+    missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaError(f"{name}: missing required columns {missing}")
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(_convert(name, field, present[field.name]).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*[_convert(name, f, present[f.name]).alias(f.name) for f in schema.fields])

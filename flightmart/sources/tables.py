@@ -59,7 +59,7 @@ class TableSource:
             if self.fmt in ("csv", "json"):
                 reader = reader.schema(SCHEMAS[name])
             if name in self.globs:
-                raw = reader.option("pathGlobFilter", self.globs[name]).load(self.folder_path)
+                raw = reader.load(f"{self.folder_path}/{self.globs[name]}")
             else:
                 raw = reader.load(self.path(name))
         return conform(raw, name)

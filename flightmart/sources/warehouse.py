@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
-    """Write ``df`` to ``target`` (a path, or a catalog table with ``fmt="table"``)."""
-    w = df.write.mode(mode)
+    """Write ``df`` to ``target`` (a path, or a catalog table with ``fmt="table"``).
+
+    ``mode="overwrite"`` replaces the whole target, also where the session
+    asks for dynamic partition overwrite.
+    """
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if options:

@@ -35,15 +35,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, file_pattern: str |
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` as a stream of the Parquet files arriving in ``folder``.
 
-    ``file_pattern`` picks the table's files when several tables share the
-    folder (for example ``flights*.parquet``).
+    ``file_pattern`` picks the table's files, or its folder of files, when
+    several tables share the folder (for example ``flights*.parquet``).
     """
     r = spark.readStream.schema(SCHEMAS[name])
-    if file_pattern:
-        r = r.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # The braces make the path a pattern, which a stream reads from single files too.
+    return r.parquet(f"{folder.rstrip('/')}/{{{file_pattern}}}" if file_pattern else folder)
 
 
 def _log_changes(target: str) -> Callable[[DataFrame, int], None]:

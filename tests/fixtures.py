@@ -29,20 +29,15 @@ def frames(spark: SparkSession, rows: dict[str, list[tuple]]) -> Tables:
 def golden(spark: SparkSession) -> Tables:
     t = dt.datetime
     return frames(spark, {
-        "bookings": [("00A1", t(2017, 6, 13, 8, 25), 55800.0), ("00A2", t(2017, 6, 13, 8, 20), 265700.0),
-                     ("00A3", t(2017, 6, 13, 8, 15), 50900.0)],
-        "tickets": [("0005432000001", "00A1", "1111 111111", None, None),
-                    ("0005432000002", "00A2", "2222 222222", None, None),
-                    ("0005432000003", "00A3", "3333 333333", None, None)],
-        "ticket_flights": [(f"000543200000{i}", 14789, "Economy", 17000.0) for i in (1, 2, 3)],
-        "flights": [(14789, "PG0403", t(2017, 6, 13, 10, 25), t(2017, 6, 13, 11, 20), "DME", "LED", "Arrived",
-                     "321", t(2017, 6, 13, 10, 29), t(2017, 6, 13, 11, 24))],
-        "airports_data": [("DME", label("Domodedovo International Airport"), label("Moscow"), "(37.9,55.4)",
-                           "Europe/Moscow"),
-                          ("LED", label("Pulkovo Airport"), label("St. Petersburg"), "(30.2,59.8)",
-                           "Europe/Moscow")],
-        "aircrafts_data": [("321", label("Airbus A321-200"), 5600)],
-        "seats": [("321", s, "Economy") for s in ("1A", "1B", "1C")],
+        "bookings": [("B1", t(2025, 2, 3, 6, 5), 120.0), ("B2", t(2025, 2, 3, 7, 0), 80.5), ("B3", t(2025, 2, 3, 7, 45), 99.0)],
+        "tickets": [(f"T{i}", f"B{i}", f"P{i}", None, None) for i in (1, 2, 3)],
+        "ticket_flights": [(f"T{i}", 7, "Economy", 80.0) for i in (1, 2, 3)],
+        "flights": [(7, "NF7", t(2025, 2, 3, 9, 0), t(2025, 2, 3, 10, 0), "NFD", "SPT", "Arrived", "Q4",
+                     t(2025, 2, 3, 9, 7, 30), t(2025, 2, 3, 10, 2))],
+        "airports_data": [("NFD", label("Northfield"), label("Northfield"), "(1.5,2.5)", "UTC"),
+                          ("SPT", label("Southport"), label("Southport"), "(3,4)", "UTC")],
+        "aircrafts_data": [("Q4", label("Quadplane"), 900)],
+        "seats": [("Q4", s, "Economy") for s in ("1A", "1B", "2A", "2B")],
     })
 
 

@@ -13,6 +13,7 @@ from flightmart.plans.airport_job import read_report, rerun_airport_daily_job, r
 from flightmart.plans.warehouse_copy import copy_tables, file_reader
 from flightmart.sources.schemas import SOURCE_TABLES, SchemaError, conform
 from flightmart.sources.tables import TableSource
+from flightmart.sources.warehouse import write_table
 from tests.conftest import duck, rows_equal
 
 
@@ -69,10 +70,44 @@ def test_schema_check_rejects_missing_and_mistyped_columns(spark, sf001):
     assert dict(ok.dtypes)["flight_id"] == "bigint"
 
 
+@pytest.mark.parametrize("name", SOURCE_TABLES)
+def test_every_declared_column_is_required(spark, sf001, name):
+    table = spark.read.parquet(f"{sf001}/{name}.parquet")
+    for column in table.columns:
+        with pytest.raises(SchemaError):
+            conform(table.drop(column), name)
+
+
+def test_overwrite_replaces_all_dates_under_dynamic_overwrite(spark, tmp_path):
+    target = str(tmp_path / "t")
+    rows = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 2)], "date string, n int")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(rows, target, partition_by=("date",))
+        write_table(rows.where("n = 2"), target, mode="overwrite", partition_by=("date",))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.n for r in spark.read.parquet(target).collect()] == [2]
+
+
+def test_rerun_empties_a_date_without_flights(spark, sf001, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "report")
+    for name in SOURCE_TABLES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    before = run_airport_daily_job(spark, TableSource.folder(source), target)
+    day = dt.date(2026, 3, 5)
+    others = before.where(F.col("date") != F.lit(day)).count()
+    assert before.count() > others
+    for name, kept in (("flights", F.to_date("scheduled_departure") != F.lit(day)), ("bookings", F.to_date("book_date") != F.lit(day))):
+        spark.read.parquet(f"{sf001}/{name}.parquet").where(kept).write.mode("overwrite").parquet(f"{source}/{name}.parquet")
+    after = rerun_airport_daily_job(spark, TableSource.folder(source), target, day, day)
+    assert after.where(F.col("date") == F.lit(day)).isEmpty() and after.count() == others
+
+
 def test_instants_are_read_as_utc_wall_clock(spark):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Moscow")
     try:
-        df = spark.sql("select 'B1' as book_ref, timestamp_ltz'2024-03-01 02:30:00 UTC' as book_date")
+        df = spark.sql("select 'B1' as book_ref, timestamp_ltz'2024-03-01 02:30:00 UTC' as book_date, 1.0D as total_amount")
         row = conform(df, "bookings").first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -39,7 +39,9 @@ def test_forecast_covers_the_next_fourteen_days(spark, sf001):
     day0 = forecast.extract_day(t.flights)
     rows = forecast.daily_passenger_forecast(t.flights, t.ticket_flights, t.airports_data).collect()
     days = {r["date"] for r in rows}
-    assert min(days) > day0 and max(days) <= day0 + dt.timedelta(days=14)
+    assert days == {day0 + dt.timedelta(days=i) for i in range(1, 15)}
+    airports = t.flights.select("departure_airport").distinct().count()
+    assert len(rows) == len({(r["date"], r["departure_airport"]) for r in rows}) == 14 * airports
     assert all(r["forecast_legs"] >= r["booked_legs"] >= 0 for r in rows)
 
 

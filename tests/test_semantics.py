@@ -43,7 +43,7 @@ def test_golden_report(spark):
     got = daily.daily_airport_report(t.aircrafts_data, t.airports_data, t.bookings, t.flights, t.tickets,
                                      t.ticket_flights, t.seats)
     assert got.columns == list(daily.REPORT_COLUMNS)
-    same(got, [(dt.date(2017, 6, 13), "Domodedovo International Airport", 100.0, 100.0, N, N, 3, 4.0, 3, 1)])
+    same(got, [(dt.date(2025, 2, 3), "Northfield", 75.0, 75.0, N, N, 3, 7.5, 3, 1)])
 
 
 def test_edge_report(e):

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.sql import statement
+from flightmart.plans import entrypoints
 from flightmart.streaming import jobs
 from tests.conftest import duck, rows_equal
 
@@ -114,3 +115,11 @@ def test_compacted_change_log_reads_the_same(spark, odd, tmp_path):
     jobs.stream_daily_departures(spark, str(landing), target, ckpt, max_files_per_trigger=1)
     rows_equal(jobs.read_current(spark, target, keys).collect(),
                duck(odd).execute(statement("stream_daily_departures")).fetchall())
+
+
+def test_streams_read_a_table_stored_as_a_folder_of_files(spark, odd, tmp_path):
+    for name, query in (("flights", entrypoints.stream_daily_departures), ("bookings", entrypoints.stream_booking_windows),
+                        ("boarding_passes", entrypoints.stream_boarding_counts)):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+        one, many = query(spark, odd).drop("avg_delay_minutes"), query(spark, str(tmp_path)).drop("avg_delay_minutes")
+        assert one.count() == many.count() > 0 and one.select(one.columns[0]).exceptAll(many.select(one.columns[0])).isEmpty()
