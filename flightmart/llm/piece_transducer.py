@@ -90,15 +90,18 @@ class PieceTransducer:
             found = (inf, end - 1, "")
             for start in range(max(0, end - self.longest), end):
                 piece = text[start:end]
-                if piece in ids:
-                    before, _, last = best[start]
-                    if last:
-                        pair = last, piece
-                        if pair not in costs:
-                            costs[pair] = self._cost(*pair)
-                        before += costs[pair]
-                    if before < found[0]:
-                        found = before, start, piece
+                if piece not in ids:
+                    continue
+                before, _, last = best[start]
+                if last:
+                    cost = costs.get((last, piece))
+                    if cost is None:
+                        cost = costs[last, piece] = self._cost(last, piece)
+                    if cost:
+                        continue
+                # Merging has one result, so no other path of finite cost ends here.
+                found = before, start, piece
+                break
             if found[0] == inf:
                 found = best[end - 1][0] + 1, end - 1, ""
             best.append(found)
