@@ -27,7 +27,7 @@ from flightmart.functions.expressions import (
 )
 from flightmart.operators.dimensions import CLASSES, airport_names
 from flightmart.operators.facts import flight_level
-from flightmart.operators.joins import bounded_broadcast, salted_join
+from flightmart.operators.joins import salted_join
 
 REPORT_COLUMNS = (
     "date", "airport", "avg_occupancy_percent", "avg_occ_economy_percent",
@@ -38,7 +38,7 @@ FARE_PERCENT_COLUMNS = ("avg_occ_economy_percent", "avg_occ_business_percent", "
 
 
 def _names(airports: DataFrame) -> DataFrame:
-    return bounded_broadcast(airport_names(airports))
+    return airport_names(airports)
 
 
 def _by_name(partials: DataFrame, airports: DataFrame, how: str = "left") -> DataFrame:
@@ -318,9 +318,12 @@ def daily_bookings_all_bookings(bookings: DataFrame, tickets: DataFrame, legs: D
     flights each still count one row, under a NULL airport.
     """
     b = bookings.select("book_ref", utc_date("book_date").alias("date"))
-    # Bookings meet tickets first, so the legs are shuffled only once.
+    # Bookings meet tickets first, so the legs are shuffled only once. Those
+    # without a ticket skip the legs: they would all meet on one NULL key.
     booked = b.join(tickets.select("ticket_no", "book_ref"), "book_ref", "left")
-    rows = booked.join(legs.select("ticket_no", "flight_id"), "ticket_no", "left")
+    rows = (booked.where(F.col("ticket_no").isNotNull()).join(legs.select("ticket_no", "flight_id"), "ticket_no", "left")
+            .select("date", "flight_id")
+            .unionByName(booked.where(F.col("ticket_no").isNull()).select("date", F.lit(None).cast("bigint").alias("flight_id"))))
     per_flight = rows.groupBy("date", "flight_id").agg(F.count(F.lit(1)).alias("n"))
     dep = flights.select("flight_id", "departure_airport")
     partials = per_flight.join(dep, "flight_id", "left").groupBy("date", "departure_airport").agg(

@@ -18,7 +18,6 @@ from flightmart.functions.expressions import (
     utc_date,
 )
 from flightmart.operators.dimensions import CLASSES, airport_cities, airport_names, seat_capacity
-from flightmart.operators.joins import bounded_broadcast
 
 
 def leg_counts(legs: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def flight_level(
     if passes is not None:
         out = out.join(boarded_counts(passes), "flight_id", "left")
     if seats is not None:
-        cap = bounded_broadcast(seat_capacity(seats, aircraft))
+        cap = seat_capacity(seats, aircraft)
         out = out.join(cap, "aircraft_code", "left")
     return out
 
@@ -80,7 +79,7 @@ def flight_facts(
     delay in minutes, NULL until the flight has left.
     """
     f = flight_level(flights, legs=legs, seats=seats, passes=passes)
-    names = bounded_broadcast(airport_names(airports))
+    names = airport_names(airports)
     f = f.join(names, f.departure_airport == names.airport_code, "left")
     z = _zero_if_null
     return f.select(
@@ -99,7 +98,7 @@ def flight_facts(
 
 def with_connection(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``connection``: departure city, a hyphen, arrival city (English)."""
-    cities = bounded_broadcast(airport_cities(airports))
+    cities = airport_cities(airports)
     dep = cities.select(F.col("airport_code").alias("_dep_code"), F.col("city").alias("_dep_city"))
     arr = cities.select(F.col("airport_code").alias("_arr_code"), F.col("city").alias("_arr_city"))
     return (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.dimensions import aircraft_dimension, seat_capacity
-from flightmart.operators.joins import bounded_broadcast
 
 
 def seats_per_model(aircraft: DataFrame, seats: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def flights_per_aircraft(flights: DataFrame) -> DataFrame:
 def flights_per_model(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Flights per aircraft code labelled with the model name; unknown codes keep a NULL model."""
     per_code = flights_per_aircraft(flights)
-    models = bounded_broadcast(aircraft_dimension(aircraft).select("aircraft_code", "model"))
+    models = aircraft_dimension(aircraft).select("aircraft_code", "model")
     return (per_code.join(models, "aircraft_code", "left").select("model", "num_of_flights")
             .orderBy(F.col("num_of_flights").desc(), F.col("model").asc_nulls_last()))
 
@@ -40,7 +39,7 @@ def overbooked_flights(flights: DataFrame, legs: DataFrame, seats: DataFrame) ->
     """Flights that sold more distinct tickets than their aircraft has seats."""
     sold = legs.select("flight_id", "ticket_no").distinct().groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("legs_sold"))
-    cap = bounded_broadcast(seat_capacity(seats).select("aircraft_code", "seats"))
+    cap = seat_capacity(seats).select("aircraft_code", "seats")
     f = flights.select("flight_id", "flight_no", "aircraft_code").join(cap, "aircraft_code")
     return (f.join(sold, "flight_id")
             .where((F.col("seats") > 0) & (F.col("legs_sold") > F.col("seats")))

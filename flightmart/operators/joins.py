@@ -1,76 +1,44 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""Joins in which no key, however frequent, lands on one task.
+
+Small dimensions need no helper: Spark broadcasts a side by itself when its
+size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``.
+"""
 
 from __future__ import annotations
 
-import time
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be shipped to every task.
-# Dimension tables (airports, aircraft models, seat maps) are far below it;
-# anything larger falls back to a shuffled join chosen by Spark.
-MAX_BROADCAST_ROWS = 200_000
-
-
-# How long a size check is trusted for the same logical plan: long enough to
-# serve every join of one query, short enough that a table which grew since
-# is checked again.
-CHECK_TTL_SECONDS = 300.0
-
-_checked: dict[tuple[str, int, int], tuple[float, bool]] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``df``; above the bound
-    the frame is returned unchanged and Spark plans a shuffled join (and may
-    still switch strategy at run time with adaptive execution). The outcome
-    is remembered per application and logical plan for a few minutes, so a
-    dimension used by several joins of one query is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _checked.get(key)
-    if hit is None or now - hit[0] > CHECK_TTL_SECONDS:
-        hit = (now, df.limit(max_rows + 1).count() <= max_rows)
-        _checked[key] = hit
-    return F.broadcast(df) if hit[1] else df
+HOT_SHARE = 0.001  # a key holding more than this share of the rows is hot (so at most 1,000 hot keys)
+NULL_SALTS = 1 << 20  # rows without a key match nothing and are spread over this many values
 
 
-def flag_missing(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: True where ``df[key]`` is NULL or absent from ``keys[key]``.
+def hot_keys(rows: DataFrame, key: str, hot_share: float = HOT_SHARE) -> dict[int, list]:
+    """Values of ``key`` held by more than ``hot_share`` of ``rows``, by the number of pieces each is to be split into.
 
-    Only the distinct keys of ``df`` meet ``keys`` (an anti-join of two key
-    sets, reduced map-side), so rows of ``df`` are never shuffled by ``key``
-    - a key held by a third of the rows costs nothing extra. The dangling
-    keys are then attached by a broadcast join when their number passes the
-    size check, or by a shuffled join otherwise.
+    The pieces are the power of two that brings a key's rows to at most
+    ``hot_share`` of all. Rows are counted map-side per key; only the hot
+    keys, at most ``1 / hot_share``, reach the driver.
     """
-    present = df.select(key).distinct()
-    dangling = present.join(keys.select(key).distinct(), key, "left_anti").withColumn(flag, F.lit(True))
-    return (df.join(bounded_broadcast(dangling), key, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.col(key).isNull())))
+    most = hot_share * rows.count()
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    found: dict[int, list] = {}
+    for value, n in counts.where(F.col("_n") > F.lit(most)).collect():
+        found.setdefault(2 ** math.ceil(math.log2(n / most)), []).append(value)
+    return found
 
 
-HOT_SHARE = 0.001  # a key holding more than this share of the rows is hot (so at most 1,000 hot keys)
-SALTS = 32         # ways a hot key's rows are split across tasks
-
-
-def hot_keys(rows: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
-    """Values of ``key`` held by more than ``hot_share`` of ``rows`` (at most ``1 / hot_share``).
-
-    Two small jobs over the key column alone: a map-side count per key and
-    their total; only the hot keys, a bounded list, reach the driver.
-    """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return [r[0] for r in counts.where(F.col("_n") > F.lit(hot_share * total)).select(key).collect()]
+def _pieces(key: str, hot: dict[int, list]) -> Column:
+    out = F.lit(1)
+    for n, keys in hot.items():
+        out = F.when(F.col(key).isin(keys), n).otherwise(out)
+    return out
 
 
 def salted_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", spread_by: str | None = None,
-                weights: DataFrame | None = None, hot_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+                weights: DataFrame | None = None, hot_share: float = HOT_SHARE) -> DataFrame:
     """Join ``big`` to ``dim`` (unique on ``key``) without a hot key landing on one task.
 
     Hot keys are those holding more than ``hot_share`` of the rows of
@@ -78,16 +46,23 @@ def salted_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", sp
     such as the raw legs' flight ids, when ``big`` is costly to compute).
     Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``
     (deterministic, so a retried task sends each row to the same place),
-    and only the hot keys' ``dim`` rows are repeated once per salt. Every
+    and only the hot keys' ``dim`` rows are repeated, once per salt. Every
     other row joins as usual. ``how`` is ``inner`` or ``left`` (``big``
-    preserved).
+    preserved; its rows without a key are spread too).
     """
     hot = hot_keys(weights if weights is not None else big.select(key), key, hot_share)
-    if not hot:
-        return big.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
     spread = F.xxhash64(F.col(spread_by)) if spread_by else F.xxhash64(*[F.col(c) for c in big.columns])
-    b = big.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    d = dim.withColumn("_salt", F.explode(
-        F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    pieces = F.when(F.col(key).isNull(), NULL_SALTS).otherwise(_pieces(key, hot))
+    b = big.withColumn("_salt", F.pmod(spread, pieces).cast("int"))
+    d = dim.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), _pieces(key, hot) - 1)))
     return b.join(d, [key, "_salt"], how).drop("_salt")
+
+
+def flag_missing(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: True where ``df[key]`` is NULL or absent from ``keys[key]``.
+
+    One salted join against the distinct keys, at every size and however many
+    keys are missing.
+    """
+    known = keys.select(key).distinct().withColumn(flag, F.lit(False))
+    return salted_join(df, known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(True)))

@@ -11,6 +11,7 @@ never gathered in one place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.expressions import exact_seconds_between
 from flightmart.operators.dimensions import airport_points
-from flightmart.operators.joins import bounded_broadcast
+from flightmart.sources.warehouse import read_table, write_table
 
 SPLIT_DATE = dt.date(2026, 3, 1)     # first day that is predicted rather than learned
 EXTRACT_DATE = dt.date(2026, 5, 20)  # last day whose flights have a known outcome
@@ -38,7 +39,7 @@ def schedule_features(flights: DataFrame, airports: DataFrame, aircraft: DataFra
 
     With ``aircraft``, the model's range is added as ``aircraft_range``.
     """
-    pts = bounded_broadcast(airport_points(airports))
+    pts = airport_points(airports)
     dep = pts.select(F.col("airport_code").alias("_d"), F.col("long").alias("dep_long"), F.col("lat").alias("dep_lat"))
     arr = pts.select(F.col("airport_code").alias("_a"), F.col("long").alias("arr_long"), F.col("lat").alias("arr_lat"))
     sd = F.col("scheduled_departure")
@@ -53,8 +54,8 @@ def schedule_features(flights: DataFrame, airports: DataFrame, aircraft: DataFra
     f = f.join(dep, f.departure_airport == dep._d, "left").join(arr, f.arrival_airport == arr._a, "left")
     numeric = list(NUMERIC)
     if aircraft is not None:
-        ranges = bounded_broadcast(aircraft.select(F.col("aircraft_code").alias("_m"),
-                                                   F.col("range").cast("double").alias("aircraft_range")))
+        ranges = aircraft.select(F.col("aircraft_code").alias("_m"),
+                                                   F.col("range").cast("double").alias("aircraft_range"))
         f = f.join(ranges, f.aircraft_code == ranges._m, "left").drop("_m")
         numeric.append("aircraft_range")
     return f.drop("_d", "_a").fillna(0.0, subset=numeric)
@@ -73,6 +74,14 @@ def _pipeline(estimator, extra: tuple[str, ...] = ()) -> Pipeline:
     return Pipeline(stages=[indexer, assembler, estimator])
 
 
+def store_with_report(predictions: DataFrame, target: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write predictions to ``<target>/predictions`` and the report on them to ``<target>/report``; return the stored predictions."""
+    write_table(predictions, f"{target}/predictions")
+    stored = read_table(predictions.sparkSession, f"{target}/predictions")
+    write_table(report(stored), f"{target}/report")
+    return stored
+
+
 def _delay_labelled(flights: DataFrame, airports: DataFrame) -> DataFrame:
     f = schedule_features(flights, airports).where(F.col("actual_departure").isNotNull())
     return f.withColumn("label", exact_seconds_between("scheduled_departure", "actual_departure") / 60.0)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.joins import bounded_broadcast
 from flightmart.session import shared_dir
 
 DAMPING = 0.85            # probability of following a route in the random walk
@@ -29,7 +28,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def route_edges(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Directed edges ``src, dst, weight`` between different known airports."""
-    codes = bounded_broadcast(airports.select("airport_code").distinct())
+    codes = airports.select("airport_code").distinct()
     e = flights.where(F.col("departure_airport") != F.col("arrival_airport")).groupBy(
         F.col("departure_airport").alias("src"), F.col("arrival_airport").alias("dst")).agg(
         F.count(F.lit(1)).alias("weight"))
@@ -44,7 +43,7 @@ def route_hops(flights: DataFrame, airports: DataFrame) -> DataFrame:
     newest (source, airport) pairs by one edge and keeps the pairs not seen
     before, until no new pair appears.
     """
-    edges = bounded_broadcast(_checkpoint(route_edges(flights, airports).select("src", "dst")))
+    edges = _checkpoint(route_edges(flights, airports).select("src", "dst"))
     frontier = edges.select(F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
                             F.lit(1).alias("hops"))
     seen = _checkpoint(frontier)
@@ -82,8 +81,8 @@ def airport_rank(flights: DataFrame, airports: DataFrame) -> DataFrame:
     nodes = _checkpoint(airports.select("airport_code").distinct())
     edges = route_edges(flights, airports)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    share = bounded_broadcast(_checkpoint(
-        edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))))
+    share = _checkpoint(
+        edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
     base = nodes.select("airport_code", F.lit(0.0).alias("flow"))
     u = nodes.select("airport_code", F.lit(1.0).alias("u"))
     rounds, ratio = 0, None
@@ -128,8 +127,8 @@ def connected_airport_groups(flights: DataFrame, airports: DataFrame) -> DataFra
     changes. ``group_id`` is the smallest code in the group.
     """
     e = route_edges(flights, airports).select("src", "dst")
-    links = bounded_broadcast(_checkpoint(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                                          .distinct()))
+    links = _checkpoint(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                                          .distinct())
     labels = _checkpoint(airports.select("airport_code").distinct().withColumn("group_id", F.col("airport_code")))
     while True:
         offered = labels.join(links, labels.airport_code == links.src).select(

@@ -1,10 +1,9 @@
 """Data-quality report: dangling links, missing values and exact repeated rows.
 
-Each table is scanned once: its lookups are left joins against key sets
-(broadcast when small), and every check is a conditional count in the same
-aggregation. Repeated rows are counted as rows minus distinct rows; the
-distinct step aggregates map-side, so a heavily repeated row collapses
-before the shuffle.
+Lookups are left joins against key sets, and a table's checks are conditional
+counts in one aggregation. Legs and boarding passes are first reduced to
+distinct rows with their number of copies, map-side, so a heavily repeated row
+collapses before the shuffle; all their checks start from those.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.expressions import POINT_PATTERN, english_label
-from flightmart.operators.joins import bounded_broadcast
 
 
 def _keys(df: DataFrame, key: str, flag: str) -> DataFrame:
@@ -35,8 +33,11 @@ def _sum_checks(df: DataFrame, table: str, sums: dict[str, Column]) -> DataFrame
     return summed.selectExpr(f"'{table}' as table_name", stack)
 
 
-def _repeated(df: DataFrame, table: str) -> DataFrame:
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+def _copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _repeated(copies: DataFrame, table: str) -> DataFrame:
     return copies.agg((F.sum("n") - F.count(F.lit(1))).alias("num_rows")).select(
         F.lit(table).alias("table_name"), F.lit("repeated_rows").alias("check"),
         F.coalesce(F.col("num_rows"), F.lit(0)).alias("num_rows"))
@@ -45,10 +46,10 @@ def _repeated(df: DataFrame, table: str) -> DataFrame:
 def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataFrame, bookings: DataFrame,
                         tickets: DataFrame, legs: DataFrame, passes: DataFrame) -> DataFrame:
     """One row per (table_name, check) with the number of offending rows (0 if none)."""
-    codes = bounded_broadcast(_keys(airports, "airport_code", "_ok"))
+    codes = _keys(airports, "airport_code", "_ok")
     dep = codes.select(F.col("airport_code").alias("_d"), F.col("_ok").alias("_dep"))
     arr = codes.select(F.col("airport_code").alias("_a"), F.col("_ok").alias("_arr"))
-    models = bounded_broadcast(_keys(aircraft, "aircraft_code", "_ac")).withColumnRenamed("aircraft_code", "_m")
+    models = _keys(aircraft, "aircraft_code", "_ac").withColumnRenamed("aircraft_code", "_m")
     f = (flights.select("departure_airport", "arrival_airport", "aircraft_code")
          .join(dep, F.col("departure_airport") == dep._d, "left")
          .join(arr, F.col("arrival_airport") == arr._a, "left")
@@ -74,14 +75,15 @@ def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataF
         "null_book_date": F.col("book_date").isNull(),
     }))
 
-    # Legs are counted per flight and per ticket first (map-side), and only
-    # those counts meet the key sets: no leg row is shuffled by flight.
-    by_flight = legs.groupBy("flight_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("fare_conditions").isNull(), 1)).alias("null_fare"),
-        F.count(F.when(F.col("amount").isNull(), 1)).alias("null_amount"),
+    # Only counts per flight and per ticket meet the key sets: no leg row is
+    # shuffled by flight.
+    leg_copies, pass_copies = _copies(legs), _copies(passes)
+    by_flight = leg_copies.groupBy("flight_id").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("fare_conditions").isNull(), F.col("n"))).alias("null_fare"),
+        F.sum(F.when(F.col("amount").isNull(), F.col("n"))).alias("null_amount"),
     ).join(_keys(flights, "flight_id", "_f"), "flight_id", "left")
-    by_ticket = legs.groupBy("ticket_no").agg(F.count(F.lit(1)).alias("n")).join(
+    by_ticket = leg_copies.groupBy("ticket_no").agg(F.sum("n").alias("n")).join(
         _keys(tickets, "ticket_no", "_t"), "ticket_no", "left")
     parts.append(_sum_checks(by_flight, "ticket_flights", {
         "unknown_flight": F.when(F.col("_f").isNull(), F.col("n")),
@@ -89,12 +91,12 @@ def data_quality_report(airports: DataFrame, aircraft: DataFrame, flights: DataF
         "null_amount": F.col("null_amount"),
     }))
     parts.append(_sum_checks(by_ticket, "ticket_flights", {"unknown_ticket": F.when(F.col("_t").isNull(), F.col("n"))}))
-    parts.append(_repeated(legs, "ticket_flights"))
+    parts.append(_repeated(leg_copies, "ticket_flights"))
 
-    pairs = legs.select("ticket_no", "flight_id").distinct().withColumn("_leg", F.lit(True))
-    bp = passes.select("ticket_no", "flight_id").join(pairs, ["ticket_no", "flight_id"], "left")
-    parts.append(_count_checks(bp, "boarding_passes", {"unknown_leg": F.col("_leg").isNull()}))
-    parts.append(_repeated(passes, "boarding_passes"))
+    pairs = leg_copies.groupBy("ticket_no", "flight_id").agg(F.sum("n").alias("_legs"))
+    bp = pass_copies.select("ticket_no", "flight_id", "n").join(pairs, ["ticket_no", "flight_id"], "left")
+    parts.append(_sum_checks(bp, "boarding_passes", {"unknown_leg": F.when(F.col("_legs").isNull(), F.col("n"))}))
+    parts.append(_repeated(pass_copies, "boarding_passes"))
 
     parts.append(_count_checks(airports, "airports_data", {
         "no_english_name": english_label("airport_name").isNull(),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from flightmart.functions.expressions import epoch_micros, percent, round2
 from flightmart.operators.dimensions import airport_points, seat_capacity
 from flightmart.operators.facts import boarded_counts, with_connection
-from flightmart.operators.joins import bounded_broadcast
 from flightmart.operators.summary import describe_with_quartiles, top_k
 
 DELAY_COLUMNS = ("avg_departure_delay_seconds", "avg_arrival_delay_seconds",
@@ -74,7 +73,7 @@ def route_occupancy(flights: DataFrame, passes: DataFrame, seats: DataFrame, air
     """
     f = flights.select("flight_id", "departure_airport", "arrival_airport", "aircraft_code")
     f = f.join(boarded_counts(passes), "flight_id", "left")
-    f = f.join(bounded_broadcast(seat_capacity(seats).select("aircraft_code", "seats")), "aircraft_code", "left")
+    f = f.join(seat_capacity(seats).select("aircraft_code", "seats"), "aircraft_code", "left")
     per = with_connection(f, airports).groupBy("connection").agg(
         F.sum("boarded").alias("boarded"), F.sum("seats").alias("seats"))
     return per.where(F.col("boarded").isNotNull()).select(
@@ -91,7 +90,7 @@ def top_routes_by_occupancy(flights: DataFrame, passes: DataFrame, seats: DataFr
 def route_network(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Directed airport-to-airport edges with endpoint coordinates and flight counts."""
     edges = flights.groupBy("departure_airport", "arrival_airport").agg(F.count(F.lit(1)).alias("num_of_flights"))
-    pts = bounded_broadcast(airport_points(airports))
+    pts = airport_points(airports)
     frm = pts.select(F.col("airport_code").alias("_f"), F.col("long").alias("from_long"), F.col("lat").alias("from_lat"))
     to = pts.select(F.col("airport_code").alias("_t"), F.col("long").alias("to_long"), F.col("lat").alias("to_lat"))
     return (edges.join(frm, edges.departure_airport == frm._f, "left")
@@ -171,7 +170,7 @@ def route_monthly_load(flights: DataFrame, legs: DataFrame, seats: DataFrame, ai
     per = flights.select("flight_id", "departure_airport", "arrival_airport", "aircraft_code",
                          F.trunc(F.col("scheduled_departure").cast("date"), "month").alias("month"))
     per = per.join(legs.groupBy("flight_id").agg(F.count(F.lit(1)).alias("legs")), "flight_id", "left")
-    per = per.join(bounded_broadcast(seat_capacity(seats).select("aircraft_code", "seats")), "aircraft_code", "left")
+    per = per.join(seat_capacity(seats).select("aircraft_code", "seats"), "aircraft_code", "left")
     return with_connection(per, airports).groupBy("connection", "month").agg(
         F.count(F.lit(1)).alias("num_flights"),
         F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs_sold"),

@@ -322,21 +322,17 @@ def warehouse_copy_job(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_flights_ingest(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    out = new_output_dir(spark, "flights_ingest")
-    return ingest.ingest_flights(spark, t.flights, t.airports_data, t.aircrafts_data,
-                                 f"{out}/clean", f"{out}/quarantine")
+    return ingest.ingest_flights(spark, t.flights, t.airports_data, t.aircrafts_data, new_output_dir(spark, "flights_ingest"))
 
 
 def raw_legs_ingest(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    out = new_output_dir(spark, "legs_ingest")
-    return ingest.ingest_legs(spark, t.ticket_flights, t.tickets, t.flights, f"{out}/clean", f"{out}/quarantine")
+    return ingest.ingest_legs(spark, t.ticket_flights, t.tickets, t.flights, new_output_dir(spark, "legs_ingest"))
 
 
 def raw_tickets_ingest(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    out = new_output_dir(spark, "tickets_ingest")
-    return ingest.ingest_tickets(spark, t.tickets, t.bookings, f"{out}/clean", f"{out}/quarantine")
+    return ingest.ingest_tickets(spark, t.tickets, t.bookings, new_output_dir(spark, "tickets_ingest"))
 
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -417,7 +413,7 @@ def stream_airport_report_upsert(spark: SparkSession, base: str) -> DataFrame:
 
     out = new_output_dir(spark, "stream_airport_report")
     patterns = {"flights": "flights.parquet", "ticket_flights": "ticket_flights.parquet",
-                "bookings": "bookings.parquet"}
+                "bookings": "bookings.parquet", "tickets": "tickets.parquet"}
     streams.stream_airport_report_upsert(spark, base, f"{out}/report", f"{out}/checkpoint", patterns)
     return read_report(spark, f"{out}/report")
 
@@ -426,12 +422,15 @@ def stream_airport_report_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def departure_delay_model(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    return models.departure_delay_model(t.flights, t.airports_data)
+    return models.store_with_report(models.departure_delay_model(t.flights, t.airports_data), new_output_dir(spark, "delay_model"),
+                                    lambda found: models.delay_model_report(t.flights, t.airports_data, found))
 
 
 def cancellation_model(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    return models.cancellation_model(t.flights, t.airports_data, t.aircrafts_data)
+    return models.store_with_report(models.cancellation_model(t.flights, t.airports_data, t.aircrafts_data),
+                                    new_output_dir(spark, "cancellation_model"),
+                                    lambda found: models.cancellation_model_report(t.flights, t.airports_data, found))
 
 
 def daily_passenger_forecast(spark: SparkSession, base: str) -> DataFrame:

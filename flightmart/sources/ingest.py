@@ -1,32 +1,32 @@
 """Raw ingestion: validate each row, write clean rows and quarantine the rest.
 
 Every row gets the first check it fails, in a fixed order, or ``valid``.
-Lookups against small dimension tables are broadcast after a size check.
-Existence checks of legs against tickets and flights compare distinct key
-sets first and attach only the dangling keys, so legs are never shuffled by
-flight (where one flight may hold a large share of them).
-The classified rows are persisted once and written to two tables; the
-returned counts per reason are read back from what was written.
+Legs meet tickets and flights in salted joins, as one flight may hold a large
+share of the legs. The classified rows are written once, partitioned by
+reason: the partition ``reason=valid`` is the clean table and the others are
+the quarantine. The returned counts are read back from what was written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from flightmart.operators.joins import bounded_broadcast, flag_missing
+from flightmart.operators.joins import flag_missing
 from flightmart.sources.warehouse import write_table
 
+VALID = "valid"  # the reason of clean rows
+
 STATUSES = ("Scheduled", "On Time", "Delayed", "Departed", "Arrived", "Cancelled")  # valid flight statuses
 FARES = ("Economy", "Business", "Comfort")  # valid fare classes
 
 
 def _first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     """The name of the first check whose condition holds, else ``valid``."""
-    out = F.lit("valid")
+    out = F.lit(VALID)
     for name, failed in reversed(checks):
         out = F.when(F.coalesce(failed, F.lit(False)), F.lit(name)).otherwise(out)
     return out
@@ -38,10 +38,10 @@ def _exists(keys: DataFrame, key: str, flag: str) -> DataFrame:
 
 def classify_flights(flights: DataFrame, airports: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Flights with a ``reason`` column (first failed check or ``valid``)."""
-    codes = bounded_broadcast(_exists(airports, "airport_code", "_known"))
+    codes = _exists(airports, "airport_code", "_known")
     dep = codes.select(F.col("airport_code").alias("_d"), F.col("_known").alias("_dep_ok"))
     arr = codes.select(F.col("airport_code").alias("_a"), F.col("_known").alias("_arr_ok"))
-    models = bounded_broadcast(_exists(aircraft, "aircraft_code", "_ac_ok")).withColumnRenamed("aircraft_code", "_m")
+    models = _exists(aircraft, "aircraft_code", "_ac_ok").withColumnRenamed("aircraft_code", "_m")
     j = (flights.join(dep, flights.departure_airport == dep._d, "left")
          .join(arr, F.col("arrival_airport") == arr._a, "left")
          .join(models, F.col("aircraft_code") == models._m, "left"))
@@ -86,38 +86,41 @@ def classify_tickets(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     return j.select(*tickets.columns, reason.alias("reason"))
 
 
-def split_and_write(spark: SparkSession, classified: DataFrame, clean_target: str, quarantine_target: str,
-                    mode: str = "errorifexists") -> DataFrame:
-    """Write valid rows (without ``reason``) and quarantined rows (with it).
+def split_and_write(spark: SparkSession, classified: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+    """Write all rows to ``target``, partitioned by ``reason``.
 
     Returns ``reason, num_rows`` for every reason that occurs, counted from
-    the two written tables.
+    the written table.
     """
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(classified.where(F.col("reason") == "valid").drop("reason"), clean_target, mode=mode)
-        write_table(classified.where(F.col("reason") != "valid"), quarantine_target, mode=mode)
-    finally:
-        classified.unpersist()
-    clean = spark.read.parquet(clean_target).agg(F.count(F.lit(1)).alias("num_rows")).select(
-        F.lit("valid").alias("reason"), "num_rows").where(F.col("num_rows") > 0)
-    bad = spark.read.parquet(quarantine_target).groupBy("reason").agg(F.count(F.lit(1)).alias("num_rows"))
-    return clean.unionByName(bad)
+    write_table(classified, target, mode=mode, partition_by=("reason",))
+    return spark.read.schema(classified.schema).parquet(target).groupBy("reason").agg(F.count(F.lit(1)).alias("num_rows"))
+
+
+def clean_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The valid rows under ``target``, with the columns of the table they came from."""
+    return _written(spark, target, schema).where(F.col("reason") == VALID).drop("reason")
+
+
+def quarantined_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The other rows under ``target``, each with its ``reason``."""
+    return _written(spark, target, schema).where(F.col("reason") != VALID)
+
+
+def _written(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields, StructField("reason", StringType())])).parquet(target)
 
 
 def ingest_flights(spark: SparkSession, flights: DataFrame, airports: DataFrame, aircraft: DataFrame,
-                   clean_target: str, quarantine_target: str) -> DataFrame:
+                   target: str) -> DataFrame:
     """Validate flights (airports, aircraft, status, time order), write clean and quarantined rows, count reasons."""
-    return split_and_write(spark, classify_flights(flights, airports, aircraft), clean_target, quarantine_target)
+    return split_and_write(spark, classify_flights(flights, airports, aircraft), target)
 
 
-def ingest_legs(spark: SparkSession, legs: DataFrame, tickets: DataFrame, flights: DataFrame,
-                clean_target: str, quarantine_target: str) -> DataFrame:
+def ingest_legs(spark: SparkSession, legs: DataFrame, tickets: DataFrame, flights: DataFrame, target: str) -> DataFrame:
     """Validate ticket legs (ticket, flight, fare class, amount), write clean and quarantined rows, count reasons."""
-    return split_and_write(spark, classify_legs(legs, tickets, flights), clean_target, quarantine_target)
+    return split_and_write(spark, classify_legs(legs, tickets, flights), target)
 
 
-def ingest_tickets(spark: SparkSession, tickets: DataFrame, bookings: DataFrame,
-                   clean_target: str, quarantine_target: str) -> DataFrame:
+def ingest_tickets(spark: SparkSession, tickets: DataFrame, bookings: DataFrame, target: str) -> DataFrame:
     """Validate tickets (booking, booking date, name, contact), write clean and quarantined rows, count reasons."""
-    return split_and_write(spark, classify_tickets(tickets, bookings), clean_target, quarantine_target)
+    return split_and_write(spark, classify_tickets(tickets, bookings), target)

@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.expressions import epoch_seconds, utc_date
+from flightmart.operators.joins import salted_join
 from flightmart.sources.schemas import SCHEMAS
 from flightmart.sources.warehouse import replace_partitions
 
@@ -175,55 +176,56 @@ def stream_boarding_counts(spark: SparkSession, folder: str, target: str, checkp
 def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str, checkpoint: str,
                                  patterns: dict[str, str] | None = None, once: bool = True,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the daily airport report in ``target`` current as flights, legs and bookings arrive.
+    """Keep the daily airport report in ``target`` current as flights, legs, tickets and bookings arrive.
 
     All seven tables live in ``folder``; ``patterns`` names the files of
     each growing table (the others are ``<folder>/<name>.parquet``).
 
-    Each batch of new rows is turned into the report dates it affects: a
-    new flight its departure day; a new leg its flight's day and its
-    booking's day; a new booking its booking day and its legs' flight days.
-    Those dates are recomputed from the full current tables and their
-    partitions replaced, so every other day stays untouched.
+    Rows may arrive in any order. Each batch is turned into the report dates
+    it affects: the days of its new flights and bookings, and the flight days
+    and booking days of every leg that is new or belongs to a new flight,
+    ticket or booking. Those dates are recomputed from the full current
+    tables and their partitions replaced; every other day stays untouched.
     """
     from flightmart.plans.airport_job import build_report, by_date
     from flightmart.sources.tables import TableSource
 
     pat = patterns or {}
     src = TableSource.landing(folder, pat)
-    keys = "date date, flight_id bigint, ticket_no string, book_ref string"
+    keys = {"date": "date", "flight_id": "bigint", "ticket_no": "string", "book_ref": "string"}
 
-    def typed(df: DataFrame, **cols: Column) -> DataFrame:
-        return df.select(*[cols.get(n, F.lit(None)).cast(t).alias(n)
-                           for n, t in (c.split() for c in keys.split(", "))])
+    def arriving(name: str, **cols: Column) -> DataFrame:
+        rows = read_stream(spark, folder, name, pat.get(name), max_files_per_trigger)
+        return rows.select(F.lit(name).alias("source"), *[cols.get(k, F.lit(None)).cast(t).alias(k) for k, t in keys.items()])
 
     arrivals = (
-        typed(read_stream(spark, folder, "flights", pat.get("flights"), max_files_per_trigger),
-              date=utc_date("scheduled_departure"))
-        .unionByName(typed(read_stream(spark, folder, "ticket_flights", pat.get("ticket_flights"),
-                                       max_files_per_trigger), flight_id=F.col("flight_id"), ticket_no=F.col("ticket_no")))
-        .unionByName(typed(read_stream(spark, folder, "bookings", pat.get("bookings"), max_files_per_trigger),
-                           date=utc_date("book_date"), book_ref=F.col("book_ref")))
+        arriving("flights", date=utc_date("scheduled_departure"), flight_id=F.col("flight_id"))
+        .unionByName(arriving("ticket_flights", flight_id=F.col("flight_id"), ticket_no=F.col("ticket_no")))
+        .unionByName(arriving("tickets", ticket_no=F.col("ticket_no")))
+        .unionByName(arriving("bookings", date=utc_date("book_date"), book_ref=F.col("book_ref")))
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Lookups are read afresh for every batch, so rows that arrived in
         # earlier batches (or in this one) are all visible.
-        flights, tickets = src.read(spark, "flights"), src.read(spark, "tickets")
-        legs, bookings = src.read(spark, "ticket_flights"), src.read(spark, "bookings")
-        f_days = flights.select("flight_id", utc_date("scheduled_departure").alias("date"))
-        b_days = bookings.select("book_ref", utc_date("book_date").alias("date"))
-        new_legs = batch.where(F.col("ticket_no").isNotNull()).select("ticket_no", "flight_id")
-        new_books = batch.where(F.col("book_ref").isNotNull()).select("book_ref")
+        def new(name: str, *cols: str) -> DataFrame:
+            return batch.where(F.col("source") == name).select(*cols).distinct()
+
+        legs = src.read(spark, "ticket_flights").select("ticket_no", "flight_id")
+        tickets = src.read(spark, "tickets").select("ticket_no", "book_ref")
+        flight_days = src.read(spark, "flights").select("flight_id", utc_date("scheduled_departure").alias("date"))
+        booking_days = src.read(spark, "bookings").select("book_ref", utc_date("book_date").alias("date"))
+        new_tickets = new("tickets", "ticket_no").unionByName(
+            tickets.join(new("bookings", "book_ref"), "book_ref", "left_semi").select("ticket_no")).distinct()
+        touched = (new("ticket_flights", "ticket_no", "flight_id")
+                   .unionByName(salted_join(legs, new("flights", "flight_id"), "flight_id", spread_by="ticket_no")
+                                .select("ticket_no", "flight_id"))
+                   .unionByName(legs.join(new_tickets, "ticket_no", "left_semi"))).distinct()
         touched = (
-            batch.where(F.col("book_ref").isNull() & F.col("ticket_no").isNull()).select("date")
-            .unionByName(new_legs.join(f_days, "flight_id").select("date"))
-            .unionByName(new_legs.join(tickets.select("ticket_no", "book_ref"), "ticket_no")
-                         .join(b_days, "book_ref").select("date"))
-            .unionByName(batch.where(F.col("book_ref").isNotNull()).select("date"))
-            .unionByName(new_books.join(tickets.select("ticket_no", "book_ref"), "book_ref")
-                         .join(legs.select("ticket_no", "flight_id"), "ticket_no").join(f_days, "flight_id")
-                         .select("date"))
+            new("flights", "date").unionByName(new("bookings", "date"))
+            .unionByName(touched.select("flight_id").distinct().join(flight_days, "flight_id").select("date"))
+            .unionByName(touched.select("ticket_no").distinct().join(tickets, "ticket_no")
+                         .join(booking_days, "book_ref").select("date"))
         ).where(F.col("date").isNotNull())
         # The affected days are at most the calendar days the tables span; as
         # a literal list the filter reaches every branch of the report's plan.

@@ -130,10 +130,10 @@ def test_ingest_splits_every_row_once(spark, odd, tmp_path):
     from flightmart.sources.tables import Tables
 
     t = Tables.folder(spark, odd)
-    counts = ingest.ingest_legs(spark, t.ticket_flights, t.tickets, t.flights, str(tmp_path / "clean"),
-                                str(tmp_path / "quarantine"))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
-    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    target = str(tmp_path / "legs")
+    counts = ingest.ingest_legs(spark, t.ticket_flights, t.tickets, t.flights, target)
+    clean = ingest.clean_rows(spark, target, t.ticket_flights.schema)
+    bad = ingest.quarantined_rows(spark, target, t.ticket_flights.schema)
     assert clean.columns == t.ticket_flights.columns and "reason" in bad.columns
     both = clean.unionByName(bad.drop("reason"))
     assert both.exceptAll(t.ticket_flights).isEmpty() and t.ticket_flights.exceptAll(both).isEmpty()

@@ -23,12 +23,12 @@ def _land_in_chunks(spark, src: str, folder, name: str, chunks: int) -> list[str
     return paths
 
 
-def _move_files(paths, landing):
+def _move_files(paths, landing, prefix=""):
     """Publish staged chunk files into the landing folder one after another."""
     for p in paths:
         from pathlib import Path
         for f in sorted(Path(p).glob("*.parquet")):
-            (landing / f"{Path(p).name}-{f.name}").write_bytes(f.read_bytes())
+            (landing / f"{prefix}{Path(p).name}-{f.name}").write_bytes(f.read_bytes())
 
 
 def test_daily_departures_survive_a_restart(spark, odd, tmp_path):
@@ -71,34 +71,29 @@ def test_booking_windows_count_late_rows(spark, odd, tmp_path):
     rows_equal(got.collect(), duck(odd).execute(statement("stream_booking_windows")).fetchall())
 
 
-def test_report_upsert_follows_new_flights_legs_and_bookings(spark, odd, tmp_path):
+def test_report_upsert_follows_rows_arriving_in_any_order(spark, odd, tmp_path):
     from flightmart.plans.airport_job import read_report
     from flightmart.sources.schemas import JOB_TABLES
 
     landing = tmp_path / "landing"
     landing.mkdir()
     for name in JOB_TABLES:
-        if name not in ("flights", "ticket_flights", "bookings"):
+        if name not in ("flights", "ticket_flights", "tickets", "bookings"):
             spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(landing / f"{name}.parquet"))
     staged = {n: _land_in_chunks(spark, f"{odd}/{n}.parquet", tmp_path / f"staged_{n}", n, 2)
-              for n in ("flights", "ticket_flights", "bookings")}
+              for n in ("ticket_flights", "bookings", "tickets", "flights")}
     patterns = {n: f"{n}-*.parquet" for n in staged}
     target, ckpt = str(tmp_path / "report"), str(tmp_path / "ckpt")
 
-    def publish(part):
-        for n, paths in staged.items():
-            from pathlib import Path
-            for f in sorted(Path(paths[part]).glob("*.parquet")):
-                (landing / f"{n}-{part}-{f.name}").write_bytes(f.read_bytes())
+    def publish(n, part):
+        _move_files([staged[n][part]], landing, f"{n}-")
 
-    def run():
-        # the static side re-reads the folder, so point it at the same files
+    for n in staged:
+        publish(n, 0)
+    jobs.stream_airport_report_upsert(spark, str(landing), target, ckpt, patterns)
+    for n in staged:  # each table's second half arrives alone, the flights last
+        publish(n, 1)
         jobs.stream_airport_report_upsert(spark, str(landing), target, ckpt, patterns)
-
-    publish(0)
-    run()
-    publish(1)
-    run()
     rows_equal(read_report(spark, target).collect(), duck(odd).execute(statement("daily_airport_report")).fetchall())
 
 
