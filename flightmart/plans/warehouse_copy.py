@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from flightmart.sources.schemas import SOURCE_TABLES
 from flightmart.sources.warehouse import read_jdbc_slices, read_table, write_table
 
-# Numeric key used to slice each table when it is read from a database.
-SLICE_KEYS: Mapping[str, str | None] = {
+# Key by which each growing table is sliced when it is read from a database. A
+# ticket has few legs, while one flight may hold a large share of them.
+SLICE_KEYS: Mapping[str, str] = {
+    "bookings": "book_ref",
+    "tickets": "ticket_no",
     "flights": "flight_id",
-    "ticket_flights": "flight_id",
-    "boarding_passes": "flight_id",
+    "ticket_flights": "ticket_no",
+    "boarding_passes": "ticket_no",
 }
 
 

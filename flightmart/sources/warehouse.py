@@ -22,15 +22,17 @@ def write_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "e
     ``mode="overwrite"`` replaces the whole target, also where the session
     asks for dynamic partition overwrite.
     """
-    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if options:
         w = w.options(**dict(options))
     if fmt == "table":
+        # Overwriting recreates the table. Options given here stay with it, so
+        # a static overwrite mode would make later partition updates drop the rest.
         w.saveAsTable(target)
     else:
-        w.format(fmt).save(target)
+        w.option("partitionOverwriteMode", "static").format(fmt).save(target)
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str] = ("date",),
@@ -39,32 +41,53 @@ def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str] =
 
     Spark stages the new files and swaps the partitions at job commit, so a
     run that stops midway leaves the target as it was, and a repeated run
-    leaves the same table.
+    leaves the same table. A catalog table (``fmt="table"``) must exist.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(target))
+    if fmt == "table":
+        # Inserts into a table take the overwrite mode from the session alone.
+        conf, name = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(name)
+        conf.set(name, "dynamic")
+        try:
+            df.select(*df.sparkSession.table(target).columns).write.insertInto(target, overwrite=True)
+        finally:
+            conf.set(name, before)
+    else:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).format(fmt).save(target))
 
 
-def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    return spark.table(target) if fmt == "table" else spark.read.format(fmt).load(target)
+def read_table(spark: SparkSession, target: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+    return spark.table(target) if fmt == "table" else spark.read.format(fmt).options(**dict(options or {})).load(target)
+
+
+def slice_predicates(key: str, cuts: Sequence[int | str]) -> list[str]:
+    """SQL conditions on ``key`` of which every row meets exactly one, NULL keys included.
+
+    ``cuts`` are the values, in the database's own order, at which a new
+    slice begins; ``n`` of them give ``n + 1`` slices.
+    """
+    if not cuts:
+        return ["1 = 1"]
+    marks = [str(c) if isinstance(c, int) else "'" + c.replace("'", "''") + "'" for c in cuts]
+    return [f"{key} < {marks[0]} OR {key} IS NULL",
+            *[f"{key} >= {lo} AND {key} < {hi}" for lo, hi in zip(marks, marks[1:])],
+            f"{key} >= {marks[-1]}"]
 
 
 def read_jdbc_slices(spark: SparkSession, url: str, table: str, key: str | None, num_slices: int,
                      properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Read ``table`` over JDBC in ``num_slices`` parallel ranges of a numeric ``key``.
+    """Read ``table`` over JDBC in ``num_slices`` parallel ranges of ``key``, a number or text.
 
-    The bounds come from a ``min``/``max`` query run in the database. Spark
-    turns them into range predicates whose first slice also takes values
-    below the lower bound and NULL keys and whose last slice takes values
-    above the upper bound, so the slices cover the table exactly once.
+    The database splits the keys into ranges of equal row counts, so a skewed
+    key does not fill one slice. Rows are fetched 10,000 at a time unless
+    ``properties`` says otherwise, so no slice is held in memory whole.
     Without a key the table is read as one slice.
     """
-    props = dict(properties or {})
+    props = {"fetchsize": "10000", **dict(properties or {})}
     if key is None or num_slices <= 1:
         return spark.read.jdbc(url, table, properties=props)
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
-                             properties=props).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]),
-                           upperBound=int(bounds["hi"]) + 1, numPartitions=num_slices, properties=props)
+    ranked = f"SELECT {key} AS k, NTILE({num_slices}) OVER (ORDER BY {key}) AS part FROM {table} WHERE {key} IS NOT NULL"
+    starts = spark.read.jdbc(url, f"(SELECT part, MIN(k) AS k FROM ({ranked}) r GROUP BY part) s", properties=props)
+    cuts = [r["k"] for r in sorted(starts.collect(), key=lambda r: r["part"])][1:]  # one row per slice
+    return spark.read.jdbc(url, table, predicates=slice_predicates(key, list(dict.fromkeys(cuts))), properties=props)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.sql import statement
 from flightmart.plans.airport_job import read_report, rerun_airport_daily_job, run_airport_daily_job
-from flightmart.plans.warehouse_copy import copy_tables, file_reader
+from flightmart.plans.warehouse_copy import SLICE_KEYS, copy_tables, file_reader
 from flightmart.sources.schemas import SOURCE_TABLES, SchemaError, conform
 from flightmart.sources.tables import TableSource
-from flightmart.sources.warehouse import write_table
+from flightmart.sources.warehouse import slice_predicates, write_table
 from tests.conftest import duck, rows_equal
 
 
@@ -180,3 +180,27 @@ def test_coordinates_given_as_a_pair_are_read_as_text(spark):
                                "coordinates struct<_1: double, _2: double>, timezone string")
     got = {r.airport_code: (r.coordinates, r.long, r.lat) for r in airport_dimension(conform(df, "airports_data")).collect()}
     assert got == {"AAA": ("(10.5,-50.25)", 10.5, -50.25), "BBB": (None, None, None)}
+
+
+def test_job_and_rerun_write_to_a_catalog_table(spark, sf001, odd):
+    full = run_airport_daily_job(spark, TableSource.folder(sf001), "airport_report", fmt="table").collect()
+    rows_equal(full, duck(sf001).execute(statement("daily_airport_report")).fetchall())
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 3, 10)
+    got = rerun_airport_daily_job(spark, TableSource.folder(odd), "airport_report", start, end, fmt="table").collect()
+    fresh = duck(odd).execute(statement("daily_airport_report")).fetchall()
+    rows_equal(got, [r for r in fresh if start <= r[0] <= end] + [r for r in full if not start <= r["date"] <= end])
+
+
+@pytest.mark.parametrize(("name", "key"), sorted(SLICE_KEYS.items()))
+def test_key_ranges_hold_every_row_exactly_once(spark, odd, name, key):
+    table = spark.read.parquet(f"{odd}/{name}.parquet").select(key)
+    table = table.unionByName(table.limit(1).select(F.lit(None).cast(table.schema[0].dataType).alias(key)))
+    keys = sorted(r[0] for r in table.where(F.col(key).isNotNull()).distinct().collect())
+    slices = slice_predicates(key, keys[len(keys) // 5::len(keys) // 5])
+    held = sum((F.coalesce(F.expr(s).cast("int"), F.lit(0)) for s in slices), F.lit(0))
+    assert len(slices) > 4 and table.where(held != 1).isEmpty()
+
+
+def test_key_ranges_quote_text_and_may_be_absent():
+    assert slice_predicates("k", ["O'X"]) == ["k < 'O''X' OR k IS NULL", "k >= 'O''X'"]
+    assert slice_predicates("k", []) == ["1 = 1"]

@@ -106,3 +106,14 @@ def test_flag_missing_marks_dangling_and_null_keys(spark):
     assert got.count() == 300
     wrong = got.where(F.col("missing") != (F.col("k").isNull() | (F.col("k") == 99)))
     assert wrong.isEmpty()
+
+
+def test_flag_missing_holds_with_one_hot_key_and_very_many_missing_keys(spark):
+    from flightmart.operators.joins import flag_missing, hot_keys
+
+    n = 400_000  # every other row has the hot key 0; the others have a key each, and only those under 100 are known
+    rows = spark.range(n).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
+    assert hot_keys(rows, "k") == {512: [0]}
+    got = flag_missing(rows, spark.range(100).withColumnRenamed("id", "k"), "k", "missing")
+    assert {r["missing"]: r["count"] for r in got.groupBy("missing").count().collect()} == {
+        False: n // 2 + 50, True: n // 2 - 50}
