@@ -1,6 +1,6 @@
 """Near-duplicate texts by MinHash with tensored bands.
 
-A text is the set of its distinct two-word shingles. Instead of computing
+A text is the set of its distinct shingles, runs of a few words. Instead of computing
 fresh minhashes for every band, two small collections of half-keys are drawn
 per text and every pair of them, one from each, forms a table key: 2 x 10
 half-keys give 100 tables. Texts that meet in a table are candidates, and a
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from flightmart.llm.components import connected_components
 from flightmart.llm.tables import keep
 
+#: Words in a shingle unless told otherwise.
+SHINGLE_WORDS = 5
 #: Half-keys in each of the two collections; every pair of them is a table.
 HALF_KEYS = 10
 #: Minhashes in a half-key. Two texts of similarity 0.8 share a table with probability 0.998.
@@ -55,11 +57,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct two-word shingles of ``text``.
+def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of ``width`` words of ``text``.
 
     Words are runs of anything but blanks, tabs and line ends, with A-Z in
-    lower case. One word alone is a shingle of its own; no word, no shingle.
+    lower case. Fewer words than ``width`` are one shingle; no word, no shingle.
     """
     data = np.frombuffer((text or "").encode().lower(), np.uint8)
     inside = np.concatenate(([False], ~_IS_SPACE[data], [False]))
@@ -70,7 +72,12 @@ def shingle_set(text: str | None) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up, dtype=np.uint64)))
     starts, ends = edges[::2], edges[1::2]
     words = _mix((sums[ends] - sums[starts]) * down[starts])
-    return words if len(words) == 1 else np.unique(_mix(words[:-1] * np.uint64(3) + (words[1:] ^ words[1:] << np.uint64(17))))
+    n = max(len(words) - width, 0) + 1
+    found = words[:n]
+    for i in range(1, min(width, len(words))):
+        word = words[i:i + n]
+        found = _mix(found * np.uint64(3) + (word ^ word << np.uint64(17)))
+    return np.unique(found)
 
 
 def _half_keys(shingles: np.ndarray) -> np.ndarray:
@@ -86,13 +93,13 @@ def _half_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per text ``doc_id``, ``n_shingles``, ``digest`` of the whole set and the half-keys ``left`` and ``right``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = [], [], []
             for text in batch["text"]:
-                found = shingle_set(text.as_py())
+                found = shingle_set(text.as_py(), width)
                 sizes.append(len(found))
                 both = np.array([found.sum(dtype=np.uint64), np.bitwise_xor.reduce(_mix(found + np.uint64(1)))], np.uint64)
                 digests.append(both.tobytes() if len(found) else None)
@@ -107,7 +114,7 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>")
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, width: int) -> DataFrame:
     """The full set of every text as ``id`` and ``shingles``, and its ``parity``.
 
     Shingles fall into :data:`PARITY_BITS` bins by their hash; a bit tells
@@ -115,7 +122,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py()) for t in batch["text"]]
+            found = [shingle_set(t.as_py(), width) for t in batch["text"]]
             odd = [np.packbits(np.bincount(x.view(np.int64) & PARITY_BITS - 1, minlength=PARITY_BITS) & 1).view(np.int64) for x in found]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
@@ -152,9 +159,12 @@ def _may_link() -> Column:
     return (100 + MIN_PERCENT) * bits <= (100 - MIN_PERCENT) * (F.col("n_shingles") + F.col("other_n_shingles"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Group the texts of ``docs`` (``doc_id``, ``text``) that are linked by similarity.
 
+    Texts are compared as sets of shingles of ``width`` words. The wider the
+    shingles, the fewer of them two texts share that differ in a few words.
+
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest ``doc_id`` reachable over links) and ``kept`` (whether that is
     the row's own). Null and blank texts have no shingles and no links. Rows
@@ -168,7 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parities of the sets prove for most of these pairs that they are too
     different; only the others are formed.
     """
-    sketches = keep(sketch(docs), "sketches")
+    sketches = keep(sketch(docs, width), "sketches")
     some = sketches.where("digest is not null")
     texts = keep(some.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "left", "right")).alias("r"))
                  .select("digest", "r.*"), "distinct-sets")
@@ -177,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.xxhash64("l", "r").alias("key"), "doc_id", "n_shingles"))
     shared = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("first"), F.max("doc_id").alias("last"))
     tables = keep(keyed.join(shared.where("first.doc_id < last"), "key").select("key", "doc_id", "n_shingles", "first"), "tables")
-    sets = keep(_sets(docs.select("doc_id", "text").join(tables.select("doc_id").distinct(), "doc_id", "left_semi")), "sets")
+    sets = keep(_sets(docs.select("doc_id", "text").join(tables.select("doc_id").distinct(), "doc_id", "left_semi"), width), "sets")
 
     to_first = tables.where(F.col("doc_id") > F.col("first.doc_id")).where(_similar_size("n_shingles", "first.n_shingles"))
     links = keep(_confirmed(to_first.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "links")

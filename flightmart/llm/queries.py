@@ -45,8 +45,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near-duplicate documents and the one of each to keep."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    """Groups of documents that are near duplicates by their word pairs, and the one of each to keep."""
+    return near_duplicates(read_table(spark, folder, "documents"), width=2)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -66,22 +67,31 @@ def test_line_counts_match_a_plain_count(spark):
     assert r.kept and r.n_bad_lines == 1 and "Home" not in r.clean_text
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("width", [2, 5])
+def test_groups_match_all_pairs(spark, width):
     texts = [*ODD, *_random_texts(150)]
     sets = []
     for t in texts:
         w = [x.encode().translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
              for x in re.findall(r"[^\x20\x09-\x0D]+", t or "")]
-        sets.append(set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} - {()})
+        sets.append({tuple(w[i:i + width]) for i in range(max(len(w) - width, 0) + 1)} - {()})
     group = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    for r in near_duplicates(_table(spark, texts)).collect():
+    for r in near_duplicates(_table(spark, texts), width).collect():
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_texts_with_spaced_changes_are_no_near_duplicates_by_default(spark):
+    words = [f"word{i}" for i in range(100)]
+    changed = [f"other{i}" if i in (20, 40, 60, 80) else w for i, w in enumerate(words)]
+    table = _table(spark, [" ".join(words), " ".join(changed), " ".join(words[:99])])
+    assert [r.component_id for r in near_duplicates(table).orderBy("doc_id").collect()] == [0, 1, 0]
+    assert [r.component_id for r in near_duplicates(table, width=2).orderBy("doc_id").collect()] == [0, 0, 0]
+
+
 def test_packing_places_every_token_once(spark):
     for seed in range(100):
         rng = random.Random(seed)
