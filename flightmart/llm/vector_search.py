@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors in a shard, on average.
 SHARD_ROWS = 16_384
+#: Queries that a shard answers in one task, on average.
+BLOCK_ROWS = 16_384
 #: Queries scored together.
 QUERY_ROWS = 128
 #: Bands of impact, as shares of a shard's largest value.
@@ -75,29 +77,46 @@ def quantise(vectors: DataFrame, factor: int = 256) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * factor).cast("long")).alias("impacts"))
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def deal(queries: DataFrame, vectors: DataFrame, shard_rows: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``shard``, ``block`` and ``dims``, so that every query meets every vector of its length once.
+
+    Vectors are dealt into shards and queries into blocks by a hash. Each side
+    is repeated for all parts of the other, and no group outgrows its part.
+    """
+    def part(rows: DataFrame, size: int) -> tuple[Column, Column]:
+        parts = max(1, -(-rows.count() // size))
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    (shard, shards), (block, blocks) = part(vectors, shard_rows), part(queries, block_rows)
+    rest = F.size("impacts").alias("dims"), "vec_id", "impacts"
+    return (queries.select(shards.alias("shard"), block.alias("block"), *rest),
+            vectors.select(shard.alias("shard"), blocks.alias("block"), *rest))
+
+
+def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` vectors of highest inner product for every query; both sides as :func:`quantise` returns them.
 
-    Every shard answers all queries, in blocks, and hands on its ``k`` best
-    for each; the best of these are the answer. Only vectors of the query's
+    Every shard answers all queries, a block of them per task, and hands on
+    its ``k`` best for each; the best of these are the answer. Only vectors of the query's
     length are compared. A query's own ``vec_id`` is no answer. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
-    rows = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.size("impacts").alias("dims"), "vec_id", "impacts")
-    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.size("impacts").alias("dims"), "vec_id", "impacts")
+    asked, rows = deal(queries, vectors, shard_rows, block_rows)
 
     def search(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        query_ids, found, scores = ([np.zeros(0, np.int64)] for _ in range(3))
         if len(left) and len(right):
             index = ImpactIndex(left["vec_id"].to_numpy(), np.stack(left["impacts"]))
             ids, wanted = right["vec_id"].to_numpy(), np.stack(right["impacts"])
             for at in range(0, len(ids), QUERY_ROWS):
-                block = slice(at, at + QUERY_ROWS)
-                for query, (found, score) in zip(ids[block], index.search(wanted[block], ids[block], k)):
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": found, "score": score}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    best = rows.groupBy("shard", "dims").cogroup(asked.groupBy("shard", "dims")).applyInPandas(search, "query_id long, vec_id long, score long")
+                part = slice(at, at + QUERY_ROWS)
+                best = index.search(wanted[part], ids[part], k)
+                query_ids.append(np.repeat(ids[part], [len(x) for x, _ in best]))
+                found += [x for x, _ in best]
+                scores += [x for _, x in best]
+        return pd.DataFrame({"query_id": np.concatenate(query_ids), "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
+
+    keys = "shard", "block", "dims"
+    best = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

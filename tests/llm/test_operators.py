@@ -24,7 +24,7 @@ from flightmart.llm.piece_transducer import PieceTransducer
 from flightmart.llm.quality_model import learn_quality, score_quality
 from flightmart.llm.queries import tokenizer_file
 from flightmart.llm.token_files import Codes, add_starts, code_lengths, store_documents
-from flightmart.llm.vector_search import quantise, top_k
+from flightmart.llm.vector_search import deal, quantise, top_k
 from flightmart.llm.web_archive import read_archive, write_archive
 from flightmart.session import new_output_dir
 
@@ -165,7 +165,7 @@ def test_top_k_matches_all_scores(spark):
     table = quantise(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     ids, x = np.array(list(vectors)), np.floor(np.array(list(vectors.values()), np.float32).astype(float) * 256).astype(int)
     found = {}
-    for r in top_k(table.where("vec_id % 20 = 0"), table, shard_rows=50).orderBy("query_id", "rank").collect():
+    for r in top_k(table.where("vec_id % 20 = 0"), table, shard_rows=50, block_rows=3).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert set(found) == {i for i in vectors if i % 20 == 0}
     for query, best in found.items():
@@ -173,6 +173,14 @@ def test_top_k_matches_all_scores(spark):
         assert best == [(ids[i], scores[i]) for i in np.lexsort((ids, -scores)) if ids[i] != query][:5]
 
 
+def test_search_tasks_are_bounded_on_both_sides(spark):
+    table = spark.range(600).selectExpr("id as vec_id", "array(id, 1L) as impacts")
+    asked, rows = deal(table.where("vec_id < 400"), table, shard_rows=100, block_rows=50)
+    for side, total, most in ((asked, 400 * 6, 100), (rows, 600 * 8, 200)):
+        sizes = [r["count"] for r in side.groupBy("shard", "block", "dims").count().collect()]
+        assert (len(sizes), sum(sizes)) == (6 * 8, total) and max(sizes) <= most
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 200
     pages = {1: long, 2: "short", 3: long, 4: "short", 5: None, 6: long + "!", 9: long}
