@@ -1,7 +1,9 @@
 """Line-first cleaning of texts, with DataFrame functions only.
 
-Every line is judged on its own: by its punctuation, by how much it looks
-like a navigation bar and by boilerplate phrases. Failing lines are removed,
+Every line is judged by its punctuation, by how much it looks like a
+navigation bar and by boilerplate phrases in English, French, German and
+Spanish. Menus with one item per line show as runs of very short lines without
+sentence punctuation, which fail together. Failing lines are removed,
 and a text that loses too large a share of its characters is rejected as a
 whole. Counts of words, symbols, repeated lines and repeated passages of each
 whole text come along and reject texts that are too short or repeat
@@ -10,6 +12,8 @@ themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +33,34 @@ MAX_SHOUTS_PER_WORD = 0.5
 #: Separators per word from which a line is a navigation bar.
 MIN_SEPARATORS_PER_WORD = 0.2
 
+#: Words and characters that an item of a menu has at most. The second holds for scripts without blanks.
+MAX_ITEM_WORDS = 4
+MAX_ITEM_CHARS = 40
+#: Consecutive items from which short lines are a menu.
+MIN_ITEMS = 3
+#: Marks that set sentences and their parts apart.
+SENTENCE_MARKS = r"[.,;:!?…。、，；：！？।؟،]"
+
 #: Lines of more words are prose, whatever phrases they contain.
 MAX_BOILERPLATE_WORDS = 30
 #: Any of the marks that the punctuation and navigation rules count.
 MARKS = r"[#*$%&<>{}\\^~=!?|»›•]"
 #: Phrases of page furniture rather than of the text itself.
-BOILERPLATE = (r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|we use cookies|"
+BOILERPLATE = (r"(?iu)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|we use cookies|"
                r"accept (all )?cookies|click here|read more|sign up|log ?in|subscribe (now|to our)|lorem ipsum|"
-               r"enable javascript|back to top|skip to (main )?content|licensed under|copyright \(c\))")
+               r"enable javascript|back to top|skip to (main )?content|licensed under|copyright \(c\)|"
+               r"tous droits réservés|conditions (générales )?d['’]utilisation|politique de (confidentialité|cookies)|"
+               r"mentions légales|nous utilisons des cookies|accepter (tous )?les cookies|cliquez ici|en savoir plus|"
+               r"lire la suite|inscrivez-vous|connectez-vous|abonnez-vous|active[rz] javascript|retour en haut|"
+               r"aller au contenu|sous licence|"
+               r"alle rechte vorbehalten|nutzungsbedingungen|datenschutz(erklärung|richtlinie|bestimmungen|hinweise)|"
+               r"cookie-richtlinie|wir verwenden cookies|cookies (akzeptieren|zulassen)|hier klicken|klicken sie hier|"
+               r"mehr erfahren|weiterlesen|jetzt (anmelden|registrieren|abonnieren)|javascript aktivieren|"
+               r"zurück nach oben|zum (haupt)?inhalt springen|lizenziert unter|"
+               r"todos los derechos reservados|(términos|condiciones) de (uso|servicio)|política de (privacidad|cookies)|"
+               r"(utilizamos|usamos) cookies|aceptar (todas )?(las )?cookies|ha(z|ga) clic aquí|leer más|regístr(ate|ese)|"
+               r"inici(ar|a|e) sesión|suscríb(ete|ase)|activ(ar|a|e) javascript|volver arriba|(saltar|ir) al contenido|"
+               r"bajo (la |una )?licencia)")
 
 
 def _visible(text: Column) -> Column:
@@ -50,7 +74,7 @@ def _marks(text: Column, marks: str) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line with at least one word passes every line rule."""
+    """Whether a line with at least one word passes every rule for single lines."""
     words = F.size(F.split(F.trim(line), SPACE + "+")).cast("double")
     return (~line.rlike(MARKS) | (
         (_marks(line, r"[#*$%&<>{}\\^~=]") <= words * MAX_SYMBOLS_PER_WORD)
@@ -59,6 +83,18 @@ def line_passes(line: Column) -> Column:
     )) & ((words > MAX_BOILERPLATE_WORDS) | ~line.rlike(BOILERPLATE))
 
 
+def _is_item(line: Column) -> Column:
+    """Whether a line with at least one word could be an item of a menu."""
+    return ((F.length(F.trim(line)) <= MAX_ITEM_CHARS) & ~line.rlike(SENTENCE_MARKS)
+            & (F.size(F.split(F.regexp_replace(line, f"^{SPACE}+|{SPACE}+$", ""), SPACE + "+")) <= MAX_ITEM_WORDS))
+
+
+def _in_menu(items: str, at: Column) -> Column:
+    """Whether the line at ``at`` lies in a run of :data:`MIN_ITEMS` or more lines marked in the array ``items``."""
+    runs = (reduce(Column.__and__, (F.get(items, at + i) for i in range(first, first + MIN_ITEMS))) for first in range(1 - MIN_ITEMS, 1))
+    return F.get(items, at) & F.coalesce(reduce(Column.__or__, runs), F.lit(False))
+
+
 def _repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside three-word windows that occur twice or more.
 
@@ -98,8 +134,9 @@ def clean_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     extra = [f"_{c}_" for c in carry]
     df = df.withColumn("_words", F.array_remove(F.split("_text", SPACE + "+"), ""))
     df = df.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: x.rlike(WORD_START)))
+    df = df.withColumn("_items", F.transform("_lines", _is_item))
     df = df.select("doc_id", *extra, "_text", "_words", "_lines", _visible(F.col("_text")).cast("long").alias("word_chars"),
-                   F.filter("_lines", line_passes).alias("_good"))
+                   F.filter("_lines", lambda x, i: ~_in_menu("_items", i) & line_passes(x)).alias("_good"))
     df = _repeated_words(df).withColumn("clean_text", F.array_join("_good", "\n"))
     bad = F.size("_lines") - F.size("_good")
     # The generator keeps a later filter on the verdict from being moved below

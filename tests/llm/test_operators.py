@@ -67,6 +67,17 @@ def test_line_counts_match_a_plain_count(spark):
     assert r.kept and r.n_bad_lines == 1 and "Home" not in r.clean_text
 
 
+def test_menus_and_notices_in_four_languages_fail(spark):
+    prose = "\n".join(" ".join(f"word{i}x{j}" for j in range(12)) + "." for i in range(12))
+    menu = "\n".join(f"Item{i} page{i}" for i in range(40))
+    notices = ["Tous droits réservés.", "Wir verwenden Cookies.", "POLÍTICA DE PRIVACIDAD.", "All rights reserved."]
+    texts = [menu, "Home\n\nAbout us\n Contact \n" + prose, "A title\nby someone\n" + prose + "\nThe end", "\n".join([prose, *notices]),
+             "Yes.\nNo.\nWhy?\n" + prose]
+    found = clean_lines(_table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.kept, r.n_bad_lines) for r in found] == [(False, 40), (True, 3), (True, 0), (True, 4), (True, 0)]
+    assert [found[i].clean_text for i in (1, 2, 3, 4)] == [prose, texts[2], prose, texts[4]]
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_groups_match_all_pairs(spark, width):
     texts = [*ODD, *_random_texts(150)]
