@@ -23,6 +23,10 @@ ORDER = 3
 TEXTS_PER_LANGUAGE = 3_000
 #: Contexts kept over all languages, the most frequent ones; others fall back to shorter ones.
 MAX_CONTEXTS = 8_192
+#: Bits per byte that a text may need, as a multiple of the median of its language's labelled texts.
+LIMIT_FACTOR = 2
+#: Bits that a text may need beyond its limit, enough for a key or a few numbers in a short text.
+SPARE_BITS = 400
 #: Bytes scored at a time.
 CHUNK = 1 << 18
 
@@ -132,6 +136,16 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
     return ContextTrees(languages, child, -np.log2(p).astype(np.float32))
 
 
+def _labelled_sample(texts: DataFrame, texts_per_language: int) -> DataFrame:
+    """About ``texts_per_language`` labelled texts of each language at most, chosen by a hash of ``doc_id``."""
+    known = texts.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    share = F.lit(0.0)
+    for lang, size in sizes.items():
+        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / size)).otherwise(share)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def learn_languages(texts: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ContextTrees:
     """Trees from labelled texts (``doc_id``, ``text``, ``lang``; null texts and labels are left out).
 
@@ -139,21 +153,40 @@ def learn_languages(texts: DataFrame, texts_per_language: int = TEXTS_PER_LANGUA
     chosen by a hash of ``doc_id``. The counts that reach the driver are
     bounded by the number of different four-byte runs.
     """
-    known = texts.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / size)).otherwise(share)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    return build_trees(count_contexts(chosen).toPandas())
+    return build_trees(count_contexts(_labelled_sample(texts, texts_per_language)).toPandas())
+
+
+def learn_limits(texts: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, float]:
+    """Bits per byte that texts of each language need at most, from labelled texts as in :func:`learn_languages`.
+
+    One half of the sample is coded under trees learned from the other, so
+    the limits hold for texts not seen before. Languages without texts in both
+    halves have no limit.
+    """
+    sample = _labelled_sample(texts, texts_per_language)
+    apart = held_out(F.col("doc_id"), 2, 0)
+    trees = build_trees(count_contexts(sample.where(~apart)).toPandas())
+    found = identify_languages(sample.where(apart), trees, carry=("lang",)).where("lang_pred = lang")
+    rows = found.groupBy("lang").agg(F.median(F.col("bits") / F.octet_length("text")).alias("usual")).collect()
+    return {r["lang"]: LIMIT_FACTOR * r["usual"] for r in rows}
+
+
+def fits_language(limits: dict[str, float]) -> Column:
+    """Whether a text found by :func:`identify_languages` needs no more bits than texts of that language do."""
+    limit = F.lit(float("inf"))
+    for lang, bits in limits.items():
+        limit = F.when(F.col("lang_pred") == lang, bits).otherwise(limit)
+    return F.col("bits") <= limit * F.octet_length("text") + SPARE_BITS
 
 
 def identify_languages(docs: DataFrame, trees: ContextTrees, carry: tuple[str, ...] | None = None) -> DataFrame:
     """The language of every whole text of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``lang_pred`` and ``score``, the language's
-    probability when all are equally likely beforehand. Texts that are null
-    or have no letter get ``und`` and score 0, as does everything when no
+    Returns ``doc_id``, ``lang_pred``, ``score``, the language's probability
+    when all are equally likely beforehand, and ``bits``, the text's code
+    length under it. The score compares learned languages only; ``bits`` tells
+    whether the text is in any of them. Texts that are null
+    or have no letter get ``und`` and 0 for both, as does everything when no
     language was learned. Ties go to the first language by name. With
     ``carry``, the text and these string columns come along.
     """
@@ -165,18 +198,19 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, carry: tuple[str, .
         for batch in batches:
             texts = batch["text"].to_pylist()
             worded = [i for i, t in enumerate(texts) if t and trees.languages and any(map(str.isalpha, t))]
-            langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            langs, scores, needed = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
             if worded:
                 bits = trees.code_lengths([texts[i].encode() for i in worded])
                 best = bits.argmin(1)
+                needed[worded] = bits.min(1)
                 langs[worded] = np.array(trees.languages, object)[best]
                 scores[worded] = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(langs, pa.string()), pa.array(scores), *(batch[c] for c in extra)],
-                ["doc_id", "lang_pred", "score", *extra])
+                [batch["doc_id"].cast(pa.int64()), pa.array(langs, pa.string()), pa.array(scores), pa.array(needed), *(batch[c] for c in extra)],
+                ["doc_id", "lang_pred", "score", "bits", *extra])
 
     return docs.select("doc_id", *(extra or ["text"])).mapInArrow(
-        identify, ", ".join(["doc_id long, lang_pred string, score double", *(f"{c} string" for c in extra)]))
+        identify, ", ".join(["doc_id long, lang_pred string, score double, bits double", *(f"{c} string" for c in extra)]))
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:

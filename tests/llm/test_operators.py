@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -11,9 +12,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from flightmart.llm.edited_counts import CountedText, segments
 from flightmart.llm.encoding import read_tokenizer, word_encoder
 from flightmart.llm.language_id import UNKNOWN, identify_languages, learn_languages
@@ -219,6 +222,19 @@ def test_learned_models_on_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in score_quality(_table(spark, ODD), model).collect())
 
 
+def test_texts_in_unlabelled_languages_leave_the_corpus(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
+    folder = new_output_dir(spark, "tables")
+    docs.withColumn("lang", F.expr("nullif(lang, 'de')")).write.parquet(f"{folder}/documents.parquet")
+    # Encoded bytes made up for the test.
+    junk = spark.createDataFrame([(-1, base64.b64encode(random.Random(3).randbytes(900)).decode(), None, "made up", 1200)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.identify(spark, docs.union(junk), folder).collect()}
+    rows = docs.collect()
+    assert not any(r.doc_id in kept for r in rows if r.lang == "de" and r.n_chars > 300)
+    assert np.mean([r.doc_id in kept for r in rows if r.lang != "de"]) > 0.99
+    assert -1 not in kept
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     tokenizer = read_tokenizer(tokenizer_file("word_bpe_49k.json"))
