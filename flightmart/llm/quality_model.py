@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Texts that the model learns from at most (expected number, chosen by a hash).
+#: Texts that count as unlabelled, at most (expected number, chosen by a hash from all texts).
 SAMPLE = 40_000
+#: Labelled texts at most, chosen likewise from the labels alone.
+LABELLED_SAMPLE = 40_000
 STEPS = 1_500
 HIDDEN = 12
 _CLASSES = [b"#*$%&", b"|<>{}[]", b"!?", b".", b",;:", b"0123456789", b"\n", b" ", bytes(range(65, 91)), b"\"'()-_/\\@+=~^"]
@@ -84,28 +86,31 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityMo
     return model
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit on about ``sample`` texts of ``docs`` (``doc_id``, ``text``), chosen by a hash.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, labelled: int = LABELLED_SAMPLE) -> QualityModel:
+    """Fit on about ``sample`` texts of ``docs`` (``doc_id``, ``text``) and ``labelled`` labelled ones, chosen by a hash.
 
     Texts labelled 1 in ``labels`` (``doc_id``, ``quality``) are the trusted
-    positives; all sampled texts count as unlabelled. The class prior is the
+    positives, however few of all texts they are; the sample of all texts
+    counts as unlabelled. The class prior is the
     share of 1 among the labels, kept between 0.01 and 0.99 (0.5 without any).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array([text_features(t.as_py()) for t in batch["text"]], pa.list_(pa.float64()))],
-                ["doc_id", "features"])
-
-    share = min(1.0, sample / max(docs.count(), 1))
-    chosen = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = (chosen.mapInArrow(run, "doc_id long, features array<double>").join(known, "doc_id", "left")
-            .select("features", "quality").toPandas())
+                [pa.array([text_features(t.as_py()) for t in batch["text"]], pa.list_(pa.float64())), batch["drawn"], batch["quality"]],
+                ["features", "drawn", "quality"])
+
+    def drawn(rows: DataFrame, n: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(1.0, n / max(rows.count(), 1)) * 1_000_000)
+
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    chosen = (docs.select("doc_id", "text", drawn(docs, sample).alias("drawn"))
+              .join(F.broadcast(known.where(drawn(known, labelled))), "doc_id", "left").where("drawn or quality is not null"))
+    rows = chosen.select("text", "drawn", "quality").mapInArrow(run, "features array<double>, drawn boolean, quality double").toPandas()
     features = np.stack(rows["features"]) if len(rows) else np.zeros((0, N_FEATURES))
     quality = rows["quality"].to_numpy(float)
     prior = float(np.nanmean(quality)) if np.isfinite(quality).any() else 0.5
-    return fit(features[quality == 1], features, min(max(prior, 0.01), 0.99))
+    return fit(features[quality == 1], features[rows["drawn"].to_numpy(bool)], min(max(prior, 0.01), 0.99))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -222,6 +222,14 @@ def test_learned_models_on_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in score_quality(_table(spark, ODD), model).collect())
 
 
+def test_few_labels_among_many_texts_still_teach(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    few = labels.where("pmod(xxhash64(doc_id), 1000000) >= 200000")
+    scored = score_quality(docs, learn_quality(docs, few, sample=200)).join(labels, "doc_id").collect()
+    good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
+    assert np.mean([g > b for g in good for b in bad]) > 0.8
+
+
 def test_texts_in_unlabelled_languages_leave_the_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
     folder = new_output_dir(spark, "tables")
