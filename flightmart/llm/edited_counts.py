@@ -117,7 +117,7 @@ def count_segments(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shipped.value, True)
+        encoder = word_encoder(shipped.value, True, plain_special=True)
         for batch in batches:
             for at in range(0, len(batch), BATCH):
                 part = batch.slice(at, BATCH)
@@ -142,7 +142,7 @@ def apply_edits(counted: DataFrame, tokenizer_json: str) -> DataFrame:
     shipped = counted.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shipped.value, True)
+        encoder = word_encoder(shipped.value, True, plain_special=True)
         for batch in batches:
             for at in range(0, len(batch), BATCH):
                 rows = []

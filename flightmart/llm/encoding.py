@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from itertools import islice
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Encoded words that a worker keeps; it starts afresh beyond this many.
-CACHED_WORDS = 600_000
+#: Encoded words that a worker keeps, and as many parts of words; beyond this many it forgets the half that it met last.
+CACHED_WORDS = 200_000
 
 #: How byte-level tokenizers split text unless their file has a pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,9 +20,9 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _PLAIN = regex.compile(r"[\n\x20-\x7e\u00a1-\u00ff]+")
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: Byte-level vocabularies write each byte as a printable character: itself, or the next one from U+0100.
-_BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
-_ENCODERS: dict[tuple[str, bool], "WordEncoder"] = {}
+_ENCODERS: dict[tuple[str, bool, bool], "WordEncoder"] = {}
 
 
 class WordEncoder:
@@ -32,11 +33,14 @@ class WordEncoder:
     the word behind it (``spaces_join=True``), others drop it. So the ids of a
     text are those of its words in order. Texts with other runs of white
     space are encoded whole where the space is part of a token.
+
+    The string of a special token inside a text gives that token's id, as in
+    the tokenizers library, or is plain text with ``plain_special=True``.
     """
 
-    def __init__(self, tokenizer_json: str, spaces_join: bool) -> None:
+    def __init__(self, tokenizer_json: str, spaces_join: bool, plain_special: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_special
         self.spaces_join = spaces_join
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -44,6 +48,7 @@ class WordEncoder:
         steps = [spec["pre_tokenizer"], *spec["pre_tokenizer"].get("pretokenizers", [])]
         self.split = regex.compile(next((p["pattern"]["Regex"] for p in steps if p["type"] == "Split"), BYTE_LEVEL_PATTERN)).findall
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
+        self.special = [] if plain_special else [t["content"] for t in spec["added_tokens"]]
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, straight from the tokenizer."""
@@ -53,13 +58,14 @@ class WordEncoder:
         """A word's ids, from the vocabulary's merges over its parts; unusual characters go through the whole tokenizer."""
         if not _PLAIN.fullmatch(word):
             return self.encode(word)
-        out = []
-        for part in self.split(word.lower() if self.lower else word):
+        out, parts = [], self.split(word.lower() if self.lower else word)
+        for part in parts:
             found = self.parts.get(part)
             if found is None:
-                named = part.encode().decode("latin-1").translate(_BYTE_NAMES)
+                named = part.encode().decode("latin-1").translate(BYTE_NAMES)
                 found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(named)])
-                self.parts[part] = found
+                if len(parts) > 1:  # a word of one part is kept as a word
+                    self.parts[part] = found
             out.append(found)
         return b"".join(out)
 
@@ -67,6 +73,8 @@ class WordEncoder:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if any(s in text for s in self.special):
+            return self.encode(text)
         head, lead, rest = b"", "", text.split(" ")
         if self.spaces_join:
             first, lead = rest.pop(0), " "
@@ -80,23 +88,30 @@ class WordEncoder:
             new = [w for w in set(rest) if w not in words]
         if self.spaces_join and any(not w or w[0].isspace() or w[-1].isspace() for w in new):
             return self.encode(text)
-        if len(words) + len(new) > CACHED_WORDS:
-            words.clear()
-            self.parts.clear()
-            new = list(set(rest))
         words.update((w, self._encode_word(lead + w)) for w in new)
-        return head + b"".join(map(words.__getitem__, rest))
+        found = head + b"".join(map(words.__getitem__, rest))
+        # Frequent words come early, so the first half holds most of them.
+        if len(words) > CACHED_WORDS:
+            self.words = dict(islice(words.items(), CACHED_WORDS // 2))
+        if len(self.parts) > CACHED_WORDS:
+            self.parts = dict(islice(self.parts.items(), CACHED_WORDS // 2))
+        return found
 
 
-def word_encoder(tokenizer_json: str, spaces_join: bool) -> WordEncoder:
+def word_encoder(tokenizer_json: str, spaces_join: bool, plain_special: bool = False) -> WordEncoder:
     """This process's encoder for a tokenizer, made on first use."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), spaces_join
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), spaces_join, plain_special
     if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(tokenizer_json, spaces_join)
+        _ENCODERS[key] = WordEncoder(tokenizer_json, spaces_join, plain_special)
     return _ENCODERS[key]
 
 
+def forget_encoders() -> None:
+    """Free the encoders of this process, which Spark may reuse for a later stage that encodes nothing."""
+    _ENCODERS.clear()
+
+
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON, read where the job starts and shipped to the tasks."""
     with open(path, encoding="utf-8") as f:

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.encoding import read_tokenizer
+from flightmart.llm.hard_negatives import mine_negatives, whole_vectors
 from flightmart.llm.language_id import held_out, identify_languages, learn_languages
 from flightmart.llm.line_rules import clean_lines
 from flightmart.llm.near_duplicates import near_duplicates
 from flightmart.llm.packing import pack_documents
 from flightmart.llm.piece_transducer import encode_pieces
 from flightmart.llm.quality_model import learn_quality, score_quality
-from flightmart.llm.tables import read_table
+from flightmart.llm.tables import keep, read_table
+from flightmart.llm.token_alignment import align_documents, count_links
 from flightmart.llm.token_files import add_starts, store_documents
+from flightmart.llm.vector_packing import encode_examples, pack_examples
 from flightmart.llm.vector_search import quantise, top_k
 from flightmart.llm.web_archive import read_archive, write_archive
 from flightmart.session import new_output_dir
@@ -91,3 +94,25 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
         found = encode_pieces(docs, f.read())
     return found.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.length("decoded").cast("long").alias("decoded_chars"),
                         F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
+
+
+def vector_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's pieces in sequences of 4,096 tokens or a smaller power of two, documents cut where a sequence is full."""
+    examples = encode_examples(read_table(spark, folder, "documents"), read_tokenizer(tokenizer_file("word_bpe_49k.json")), end_id=2)
+    return pack_examples(examples, cut=True).drop("ids")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector's label is moved on by one first."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = keep(whole_vectors(read_table(spark, folder, "embeddings").withColumn("label", moved)), "whole-vectors")
+    return mine_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document, with corpus-wide counts."""
+    tokenizer = read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    aligned = keep(align_documents(read_table(spark, folder, "documents"), tokenizer, model), "aligned-tokens")
+    return count_links(aligned, tokenizer, model)

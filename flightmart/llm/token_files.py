@@ -14,17 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.encoding import word_encoder
+from flightmart.llm.encoding import forget_encoders, word_encoder
 from flightmart.llm.tables import keep
 
 #: Bits of the longest code. A vocabulary may hold 2 to this power ids.
 MAX_BITS = 18
 CHECKPOINT_EVERY = 512
-#: Documents decoded together.
-BATCH = 1024
+#: Documents decoded together, and ids at most unless one document has more.
+BATCH, BATCH_IDS = 1024, 1 << 20
+#: Ids in a shard of a file set, on average, once there are more shards than shuffle partitions.
+SHARD_IDS = 1 << 27
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -124,13 +127,32 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int, spaces_j
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
+def _parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of at most :data:`BATCH` rows and about :data:`BATCH_IDS` ids, given each row's number of ids."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        until = max(int(np.searchsorted(ends, before + BATCH_IDS, "right")), at + 1)
+        yield batch.slice(at, min(until - at, BATCH))
+        at += min(until - at, BATCH)
+
+
+def _sizes(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(batch["ids"]).to_numpy(zero_copy_only=False) // 4
+
+
 def write_tokens(tokens: DataFrame, folder: str) -> None:
-    """Write the rows of ``tokens`` (``doc_id``, ``ids``, stored: read twice) to the new ``folder``."""
+    """Write the rows of ``tokens`` (``doc_id``, ``ids``, stored: read several times) to the new ``folder``.
+
+    Shards hold ranges of ``doc_id`` that are cut before the ids are coded, so
+    each document is coded once. Rows without a ``doc_id`` come first.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for at in range(0, len(batch), BATCH):
-                ids = np.frombuffer(b"".join(batch["ids"].slice(at, BATCH).to_pylist()), "<u4")
+            for part in _parts(batch, _sizes(batch)):
+                ids = np.frombuffer(b"".join(part["ids"].to_pylist()), "<u4")
                 found = np.bincount(ids, minlength=len(total))
                 found[:len(total)] += total
                 total = found
@@ -142,20 +164,25 @@ def write_tokens(tokens: DataFrame, folder: str) -> None:
     lengths = code_lengths(counts)
     spark = tokens.sparkSession
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{folder}/code_lengths")
-    shipped = spark.sparkContext.broadcast(lengths)
+    shards = max(int(counts.sum()) // SHARD_IDS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cuts = np.array(tokens.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards) if shards > 1 else [])
+    shipped = spark.sparkContext.broadcast((lengths, cuts))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = Codes(shipped.value)
+        forget_encoders()
+        lengths, cuts = shipped.value
+        codes = Codes(lengths)
         for batch in batches:
-            ids = [np.frombuffer(x.as_py(), "<u4") for x in batch["ids"]]
-            found = [codes.encode(x) for x in ids]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array([x for x, _ in found], pa.binary()),
-                pa.array([x for _, x in found], pa.list_(pa.int64()))], ["doc_id", "n_tokens", "codes", "checkpoints"])
+            for part in _parts(batch, _sizes(batch)):
+                ids = [np.frombuffer(x.as_py(), "<u4") for x in part["ids"]]
+                found = [codes.encode(x) for x in ids]
+                shard = np.searchsorted(cuts, part["doc_id"].fill_null(-2**63).to_numpy(), "right")
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"], pa.array(shard, pa.int32()), pa.array([len(x) for x in ids], pa.int64()), pa.array([x for x, _ in found], pa.binary()),
+                    pa.array([x for _, x in found], pa.list_(pa.int64()))], ["doc_id", "shard", "n_tokens", "codes", "checkpoints"])
 
-    (tokens.select("doc_id", "ids").mapInArrow(encode, "doc_id long, n_tokens long, codes binary, checkpoints array<long>")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id())
-     .write.parquet(f"{folder}/documents"))
+    (tokens.select("doc_id", "ids").mapInArrow(encode, "doc_id long, shard int, n_tokens long, codes binary, checkpoints array<long>")
+     .repartition(shards, "shard").sortWithinPartitions("shard", "doc_id").write.parquet(f"{folder}/documents"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,8 +195,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(shipped.value)
         for batch in batches:
-            for at in range(0, len(batch), BATCH):
-                part = batch.slice(at, BATCH)
+            for part in _parts(batch, batch["n_tokens"].to_numpy()):
                 found = codes.decode(part["codes"].to_pylist(), [np.array(x, np.int64) for x in part["checkpoints"].to_pylist()],
                                      part["n_tokens"].to_numpy())
                 yield pa.RecordBatch.from_arrays(

@@ -118,7 +118,6 @@ def test_packing_places_every_token_once(spark):
         assert used == Counter(counts)
     path = tokenizer_file("word_bpe_49k.json")
     texts, plain = [*ODD, *_random_texts(60)], Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     ends, taken = Counter(), Counter()
     for r in pack_documents(_table(spark, texts), read_tokenizer(path), 1, capacity=64).collect():
         ids = np.array(plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [1], "<u4")
@@ -137,7 +136,6 @@ def test_token_files_round_trip(spark):
     assert (codes.decode([coded], [checkpoints], np.array([1300]))[0] == ids).all()
     path, texts = tokenizer_file("byte_bpe_50k.json"), [*ODD, *_random_texts(30)]
     plain, start = Tokenizer.from_file(path), 0
-    plain.encode_special_tokens = True
     found = add_starts(store_documents(_table(spark, texts), new_output_dir(spark, "tokens"), read_tokenizer(path), 2))
     for r in found.orderBy("doc_id").collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2]
@@ -158,7 +156,7 @@ def test_pieces_match_the_library():
 def test_edited_counts_match_encoding_anew(monkeypatch):
     monkeypatch.setattr("flightmart.llm.edited_counts.SEGMENT", 12)
     monkeypatch.setattr("flightmart.llm.edited_counts.LARGEST_SEGMENT", 60)
-    encoder = word_encoder(read_tokenizer(tokenizer_file("byte_bpe_50k.json")), True)
+    encoder = word_encoder(read_tokenizer(tokenizer_file("byte_bpe_50k.json")), True, plain_special=True)
     count, rng = lambda x: len(encoder.encode(x)) // 4, random.Random(3)
     make = lambda n: "".join(rng.choice(["the", " ", "  ", "\n", "'s", "1", " word", "é"]) for _ in range(n))
     for _ in range(200):
