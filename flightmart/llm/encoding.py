@@ -5,19 +5,21 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from itertools import islice
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
 #: Encoded words that a worker keeps, and as many parts of words; beyond this many it forgets the half that it met last.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 #: How byte-level tokenizers split text unless their file has a pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of ASCII and Latin-1 characters, which need no normalisation but lower case.
-_PLAIN = regex.compile(r"[\n\x20-\x7e\u00a1-\u00ff]+")
+_PLAIN = re.compile(r"[\n\x20-\x7e\u00a1-\u00ff]+")
+#: The letters and numbers among these.
+_CLASSES = {r"\p{L}": "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", r"\p{N}": "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"}
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: Byte-level vocabularies write each byte as a printable character: itself, or the next one from U+0100.
 BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
@@ -25,6 +27,13 @@ BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not
 _ENCODERS: dict[tuple[str, bool, bool], "WordEncoder"] = {}
 
 
+def plain_pattern(pattern: str) -> re.Pattern[str]:
+    """A tokenizer's split pattern for plain words, with its letter and number classes spelt out for the faster ``re``."""
+    for name, members in _CLASSES.items():
+        pattern = re.sub(r"\[[^\]]*\]", lambda found: found.group().replace(name, members), pattern).replace(name, f"[{members}]")
+    return re.compile(pattern)
+
+
 class WordEncoder:
     """Encodes a text space by space, looking each word up before encoding it.
 
@@ -46,7 +55,7 @@ class WordEncoder:
         self.parts: dict[str, bytes] = {}
         spec = json.loads(tokenizer_json)
         steps = [spec["pre_tokenizer"], *spec["pre_tokenizer"].get("pretokenizers", [])]
-        self.split = regex.compile(next((p["pattern"]["Regex"] for p in steps if p["type"] == "Split"), BYTE_LEVEL_PATTERN)).findall
+        self.split = plain_pattern(next((p["pattern"]["Regex"] for p in steps if p["type"] == "Split"), BYTE_LEVEL_PATTERN)).findall
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
         self.special = [] if plain_special else [t["content"] for t in spec["added_tokens"]]
 

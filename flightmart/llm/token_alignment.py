@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flightmart.llm.encoding import BYTE_NAMES, word_encoder
+from flightmart.llm.encoding import BYTE_NAMES, forget_encoders, word_encoder
 from flightmart.llm.tables import keep
 
 #: Distinct pairs whose counts are held at once, at most about 50 MB in a task. More of them take more passes.
@@ -31,6 +32,8 @@ PAIRS_AT_ONCE = 1 << 21
 CHUNK, FAN_IN = 1 << 16, 32
 #: Texts aligned together, and characters at most unless one text has more.
 BATCH, BATCH_CHARS = 256, 1 << 20
+#: Words whose pieces a worker keeps; beyond this many it forgets the half that it met last.
+CACHED_WORDS = 200_000
 
 _WEIGHTS = np.random.default_rng(41).integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 
@@ -103,6 +106,38 @@ class Vocabularies:
         return cls(a, b)
 
 
+class PieceEncoder:
+    """SentencePiece ids of texts, with repeated words encoded once.
+
+    A space can only begin a piece, so words between single spaces are encoded
+    one by one and all new ones of a batch in one call. Other texts, and models
+    with spaces inside pieces, are encoded whole.
+    """
+
+    def __init__(self, model: bytes, known: list[bytes]) -> None:
+        self.pieces, self.known = SentencePieceProcessor(model_proto=model), known
+        self.by_word = not any(b" " in x.lstrip(b" ") for x in known)
+        self.words: dict[str, bytes | None] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes | None]:
+        return [np.array(ids, "<u4").tobytes() if b"".join([self.known[i] for i in ids]) == b" " + text.encode() else None
+                for text, ids in zip(texts, self.pieces.encode(texts, num_threads=1))]
+
+    def ids(self, texts: list[str]) -> list[bytes | None]:
+        """Little-endian unsigned 32-bit ids of each text, or None where they don't give a space and the text back."""
+        parts = [t.split(" ") for t in texts]
+        by_word = [self.by_word and "" not in p for p in parts]
+        new = list({w for p, yes in zip(parts, by_word) if yes for w in p if w not in self.words})
+        self.words.update(zip(new, self._encode(new)))
+        found: list[bytes | None] = []
+        for text, part, yes in zip(texts, parts, by_word):
+            ids = [self.words[w] for w in part] if yes else self._encode([text])
+            found.append(None if None in ids else b"".join(ids))
+        if len(self.words) > CACHED_WORDS:
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+        return found
+
+
 @dataclass
 class Alignment:
     """The links of a batch of token lists that lie one behind the other, as places in both lists."""
@@ -171,18 +206,17 @@ def align_documents(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, proto, known = shipped.value
-        encoder, pieces = word_encoder(tokenizer, True, plain_special=True), SentencePieceProcessor(model_proto=proto)
+        encoder, pieces = word_encoder(tokenizer, True, plain_special=True), PieceEncoder(proto, known.b)
         size_a, size_b = (np.array([len(x) for x in v], np.int64) for v in (known.a, known.b))
         for batch in batches:
             for part in _slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy()):
                 texts = [t or "" for t in part["text"].to_pylist()]
                 a, b = [], []
-                for text, found in zip(texts, pieces.encode(texts, num_threads=1)):
-                    whole = b" " + text.encode()
-                    ids = np.frombuffer(encoder.ids(" " + text), "<u4") if text else np.zeros(0, "<u4")
-                    same = text and b"".join([known.b[i] for i in found]) == whole == b"".join([known.a[i] for i in ids.tolist()])
-                    a.append(ids if same else ids[:0])
-                    b.append(np.array(found if same else [], "<u4"))
+                for text, second in zip(texts, pieces.ids(texts)):
+                    first = np.frombuffer(encoder.ids(" " + text) if text and second else b"", "<u4")
+                    same = len(first) and b"".join([known.a[i] for i in first.tolist()]) == b" " + text.encode()
+                    a.append(first if same else first[:0])
+                    b.append(np.frombuffer(second if same else b"", "<u4"))
                 found = Alignment.of(np.concatenate(a), np.concatenate(b), size_a, size_b)
                 text, behind = found.groups()
                 behind = np.concatenate(([0], behind))
@@ -202,6 +236,7 @@ def align_documents(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataF
 
 def _links(batch: pa.RecordBatch, size_a: np.ndarray, size_b: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Parts of a batch of :func:`align_documents` with all their links."""
+    forget_encoders()
     for part in _slices(batch, batch["n_a"].to_numpy() * 4):
         a, b = (np.frombuffer(b"".join(part[c].to_pylist()), "<u4") for c in "ab")
         yield part, Alignment.of(a, b, size_a, size_b).pairs()
