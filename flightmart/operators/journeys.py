@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.joins import salted_join
+from flightmart.operators.rebooking import is_cancelled
 
 DAY_SECONDS = 24 * 3600  # longest gap between two legs that still counts as a transfer
 
@@ -62,3 +63,43 @@ def transfer_passengers_by_airport(legs: DataFrame, flights: DataFrame) -> DataF
            & (gap > 0) & (gap <= F.lit(DAY_SECONDS * 1_000_000)))
     return t.where(hit).groupBy(F.col("departure_airport").alias("airport_code")).agg(
         F.count(F.lit(1)).alias("num_transfers"))
+
+
+def origin_destination_demand(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Trips between where passengers start and where they end, whatever flights they change to on the way.
+
+    A ticket's flights are put in order and cut into trips: a flight that leaves
+    from where the one before arrived, within a day, continues its trip. The
+    number of cuts so far names the trip. Every leg on a known flight belongs to
+    one trip; repeated leg rows are copies and count once.
+    """
+    f = flights.select("flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport")
+    sold = legs.groupBy("ticket_no", "flight_id").agg(F.max("amount").alias("amount"))
+    w = Window.partitionBy("ticket_no").orderBy("scheduled_departure", "flight_id")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("scheduled_arrival").over(w), F.col("scheduled_departure"))
+    continues = ((F.lag("arrival_airport").over(w) == F.col("departure_airport")) & (gap > 0) & (gap <= F.lit(DAY_SECONDS * 1_000_000)))
+    cut = (salted_join(sold, f, "flight_id", spread_by="ticket_no", weights=legs.select("flight_id"))
+           .withColumn("starts", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+           .withColumn("trip", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    order = F.struct("scheduled_departure", "flight_id")
+    trips = cut.groupBy("ticket_no", "trip").agg(
+        F.min_by("departure_airport", order).alias("origin"), F.max_by("arrival_airport", order).alias("destination"),
+        F.count(F.lit(1)).alias("flights"), F.sum("amount").alias("revenue"))
+    return trips.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("num_trips"), F.count(F.when(F.col("flights") == 1, 1)).alias("nonstop_trips"), F.sum("revenue").alias("revenue"))
+
+
+def broken_connections(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Transfers lost at each airport because a flight was cancelled or the first one landed after the next had left."""
+    f = flights.select("flight_id", "scheduled_departure", "scheduled_arrival", "departure_airport", "arrival_airport",
+                       "actual_departure", "actual_arrival", F.coalesce(is_cancelled(), F.lit(False)).alias("gone"))
+    w = Window.partitionBy("ticket_no").orderBy("scheduled_departure", "flight_id")
+    t = salted_join(legs.select("ticket_no", "flight_id").distinct(), f, "flight_id", spread_by="ticket_no", weights=legs.select("flight_id")).withColumn(
+        "before", F.lag(F.struct("arrival_airport", "scheduled_arrival", "actual_arrival", "gone")).over(w))
+    gap = F.timestamp_diff("MICROSECOND", F.col("before.scheduled_arrival"), F.col("scheduled_departure"))
+    gone = F.col("gone") | F.col("before.gone")
+    missed = ~gone & (F.col("before.actual_arrival") > F.col("actual_departure"))
+    return t.where((F.col("departure_airport") == F.col("before.arrival_airport")) & (gap > 0) & (gap <= F.lit(DAY_SECONDS * 1_000_000))).groupBy(
+        F.col("departure_airport").alias("airport_code")).agg(
+        F.count(F.lit(1)).alias("num_transfers"), F.count_if(gone).alias("num_cancelled"), F.count_if(missed).alias("num_missed")).withColumn(
+        "broken_share", (F.col("num_cancelled") + F.col("num_missed")) / F.col("num_transfers"))

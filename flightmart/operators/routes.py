@@ -176,3 +176,26 @@ def route_monthly_load(flights: DataFrame, legs: DataFrame, seats: DataFrame, ai
         F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs_sold"),
         F.coalesce(F.sum("seats"), F.lit(0)).cast("bigint").alias("seats_offered"),
     ).withColumn("occupancy_percent", percent("legs_sold", "seats_offered"))
+
+
+def route_frequency_changes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Weeks in which a connection's number of scheduled flights changed against the week before.
+
+    Weeks without flights count as 0. Instead of filling them in, every week's
+    count is also sent to the week after as its previous count; where only one
+    of the two arrives, the other is 0. The earliest week of the table has
+    nothing to compare with.
+    """
+    week = F.date_trunc("week", "scheduled_departure").cast("date")
+    counts = with_connection(flights.groupBy("departure_airport", "arrival_airport", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n")), airports).groupBy("connection", "week_start").agg(F.sum("n").alias("n"))
+    both = counts.select("connection", F.explode(F.array(
+        F.struct("week_start", F.col("n").alias("now"), F.lit(0).cast("long").alias("before")),
+        F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit(0).cast("long").alias("now"), F.col("n").alias("before")))).alias("w"))
+    weeks = flights.agg(F.min(week).alias("first"), F.max(week).alias("last"))
+    found = both.select("connection", "w.*").groupBy("connection", "week_start").agg(
+        F.sum("now").alias("num_flights"), F.sum("before").alias("previous_num_flights"))
+    return (found.join(F.broadcast(weeks), (F.col("week_start") > F.col("first")) & (F.col("week_start") <= F.col("last")))
+            .where("num_flights != previous_num_flights")
+            .select("connection", "week_start", "num_flights", "previous_num_flights",
+                    (F.col("num_flights") - F.col("previous_num_flights")).alias("change")))

@@ -21,12 +21,17 @@ from flightmart.operators import (
     journeys,
     models,
     network,
+    passengers,
     quality,
+    rebooking,
+    revenue,
+    rotations,
     routes,
     sales,
     traffic,
 )
 from flightmart.plans.airport_job import run_airport_daily_job
+from flightmart.plans.dashboard_tables import dashboard_tables, publish_tables
 from flightmart.plans.warehouse_copy import copy_tables, file_reader
 from flightmart.session import new_output_dir
 from flightmart.sources import ingest
@@ -436,3 +441,67 @@ def cancellation_model(spark: SparkSession, base: str) -> DataFrame:
 def daily_passenger_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return forecast.daily_passenger_forecast(t.flights, t.ticket_flights, t.airports_data)
+
+
+# ------------------------------------------- disruptions, fleet and revenue
+
+def cancelled_flight_rebooking(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return rebooking.cancelled_flight_rebooking(t.flights, t.ticket_flights, t.seats)
+
+
+def broken_connections(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return journeys.broken_connections(t.ticket_flights, t.flights)
+
+
+def origin_destination_demand(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return journeys.origin_destination_demand(t.ticket_flights, t.flights)
+
+
+def flight_punctuality(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.flight_punctuality(tables(spark, base).flights)
+
+
+def aircraft_rotations(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return rotations.aircraft_rotations(t.flights, t.aircraft_assignments)
+
+
+def delay_carryover(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return rotations.delay_carryover(t.flights, t.aircraft_assignments)
+
+
+def passenger_dimension(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return passengers.passenger_dimension(t.tickets, t.bookings)
+
+
+def unflown_revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return revenue.unflown_revenue_by_month(t.bookings, t.tickets, t.ticket_flights, t.flights)
+
+
+def booking_total_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return revenue.booking_total_audit(t.bookings, t.tickets, t.ticket_flights)
+
+
+def route_yield(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return revenue.route_yield(t.flights, t.ticket_flights, t.seats, t.airports_data)
+
+
+def route_frequency_changes(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return routes.route_frequency_changes(t.flights, t.airports_data)
+
+
+def dashboard_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the dashboard's tables in a schema of their own; return their row counts."""
+    folder = new_output_dir(spark, "dashboard")
+    schema = folder.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{folder}'")
+    return publish_tables(spark, dashboard_tables(spark, TableSource.folder(base)), schema)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight source tables and checks on load.
+"""Declared schemas of the source tables and checks on load.
 
 Every table is read against a declared ``StructType``. :func:`conform`
 rejects inputs that lack a required column or carry a column of an
@@ -76,9 +76,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("boarding_no", INT),
         T.StructField("seat_no", STR),
     ]),
+    "aircraft_assignments": T.StructType([
+        T.StructField("flight_id", LONG),
+        T.StructField("tail_number", STR),
+    ]),
 }
 
-SOURCE_TABLES = tuple(SCHEMAS)
+# The eight tables of the booking database. Airframes are planned in another system.
+SOURCE_TABLES = tuple(t for t in SCHEMAS if t != "aircraft_assignments")
 # The seven tables the daily airport job reads (it never needs boarding passes).
 JOB_TABLES = tuple(t for t in SOURCE_TABLES if t != "boarding_passes")
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from flightmart.sources.schemas import SOURCE_TABLES
+from flightmart.sources.schemas import SCHEMAS
 
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 
@@ -47,7 +47,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every source table of ``base`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     return con
 
