@@ -168,7 +168,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest ``doc_id`` reachable over links) and ``kept`` (whether that is
     the row's own). Null and blank texts have no shingles and no links. Rows
-    that share a ``doc_id`` and text are judged alike.
+    without a ``doc_id`` are linked with nothing and kept. Rows that share a
+    ``doc_id`` are one document: its texts count as linked, and all its rows are
+    judged alike.
 
     Equal sets are reduced to one representative first. Within a table every
     text is then compared with the table's smallest id only, which joins large
@@ -179,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     different; only the others are formed.
     """
     sketches = keep(sketch(docs, width), "sketches")
-    some = sketches.where("digest is not null")
+    some = sketches.where("digest is not null and doc_id is not null")
     texts = keep(some.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "left", "right")).alias("r"))
                  .select("digest", "r.*"), "distinct-sets")
     keyed = (texts.select("doc_id", "n_shingles", F.explode("left").alias("l"), "right")
@@ -205,5 +207,5 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
     by_set = texts.join(groups, texts.doc_id == groups.id, "left").select("digest", F.coalesce("component", "doc_id").alias("component_id"))
     found = some.join(by_set, "digest").select("doc_id", "n_shingles", "component_id").unionByName(
-        sketches.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        sketches.where("digest is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

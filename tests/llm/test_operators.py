@@ -106,6 +106,26 @@ def test_texts_with_spaced_changes_are_no_near_duplicates_by_default(spark):
     assert [r.component_id for r in near_duplicates(table, width=2).orderBy("doc_id").collect()] == [0, 0, 0]
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark, sf001):
+    long, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "other"))
+    rows = [(None, long), (5, long), (3, long), (7, other), (7, other), (8, "short text"), (8, long + " end"), (None, other + " alone " * 90), (None, None)]
+    table = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates(table).collect())
+    assert found == Counter([(None, None, True)] * 3 + [(5, 3, False), (3, 3, True)] + [(7, 7, True)] * 2 + [(8, 3, False)] * 2)
+    kept = [r.text for r in corpus_pipeline.deduplicate(spark, table, "").collect()]
+    assert len(kept) == 4 and {t and t.split()[0] for t in kept} == {"word0", "other0", "short", None} and sum(t in (long, long + " end") for t in kept) == 1
+
+
+def test_the_whole_pipeline_keeps_one_of_each_document(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    folder = new_output_dir(spark, "tables")
+    again = docs.where("doc_id % 3 = 0")
+    docs.union(again).union(again.withColumn("doc_id", F.lit(None).cast("long"))).write.parquet(f"{folder}/documents.parquet")
+    docs.write.parquet(f"{folder}-once/documents.parquet")
+    tokens = [corpus_pipeline.run(spark, f).agg(F.sum("length")).first()[0] for f in (folder, f"{folder}-once")]
+    assert tokens[0] == pytest.approx(tokens[1], rel=0.01) and tokens[1] > 0
+
+
 def test_packing_places_every_token_once(spark):
     for seed in range(100):
         rng = random.Random(seed)
