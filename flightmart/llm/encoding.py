@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from itertools import islice
 
 import numpy as np
@@ -24,6 +25,8 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: Byte-level vocabularies write each byte as a printable character: itself, or the next one from U+0100.
 BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
+_SPACE = chr(BYTE_NAMES[0x20])
+
 _ENCODERS: dict[tuple[str, bool, bool], "WordEncoder"] = {}
 
 
@@ -65,14 +68,17 @@ class WordEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         """A word's ids, from the vocabulary's merges over its parts; unusual characters go through the whole tokenizer."""
-        if not _PLAIN.fullmatch(word):
+        if not (word.isascii() and word.isprintable()) and not _PLAIN.fullmatch(word):
             return self.encode(word)
         out, parts = [], self.split(word.lower() if self.lower else word)
         for part in parts:
             found = self.parts.get(part)
             if found is None:
-                named = part.encode().decode("latin-1").translate(BYTE_NAMES)
-                found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(named)])
+                if part.isascii() and part.isprintable():
+                    named = part.replace(" ", _SPACE)
+                else:
+                    named = part.encode().decode("latin-1").translate(BYTE_NAMES)
+                found = array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
                 if len(parts) > 1:  # a word of one part is kept as a word
                     self.parts[part] = found
             out.append(found)
@@ -91,20 +97,22 @@ class WordEncoder:
                 return self.encode(text)
             head = self.encode(first) if first else b""
         words = self.words
-        try:
-            return head + b"".join(map(words.__getitem__, rest))
-        except KeyError:
-            new = [w for w in set(rest) if w not in words]
-        if self.spaces_join and any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-            return self.encode(text)
-        words.update((w, self._encode_word(lead + w)) for w in new)
-        found = head + b"".join(map(words.__getitem__, rest))
+        found = list(map(words.get, rest))
+        if None in found:
+            new = [i for i, ids in enumerate(found) if ids is None]
+            if self.spaces_join and any(not rest[i] or rest[i][0].isspace() or rest[i][-1].isspace() for i in new):
+                return self.encode(text)
+            for i in new:
+                word = rest[i]
+                if word not in words:
+                    words[word] = self._encode_word(lead + word)
+                found[i] = words[word]
         # Frequent words come early, so the first half holds most of them.
         if len(words) > CACHED_WORDS:
             self.words = dict(islice(words.items(), CACHED_WORDS // 2))
         if len(self.parts) > CACHED_WORDS:
             self.parts = dict(islice(self.parts.items(), CACHED_WORDS // 2))
-        return found
+        return head + b"".join(found)
 
 
 def word_encoder(tokenizer_json: str, spaces_join: bool, plain_special: bool = False) -> WordEncoder:

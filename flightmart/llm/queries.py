@@ -83,8 +83,9 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to compact files, read them back and summarise each document."""
     found = store_documents(read_table(spark, folder, "documents"), new_output_dir(spark, "token-files"),
                             read_tokenizer(tokenizer_file("byte_bpe_50k.json")), end_id=2)
-    return add_starts(found.select("doc_id", "shard", "n_tokens", F.crc32("ids").alias("ids_crc32"))).select(
-        "doc_id", "start", "n_tokens", "ids_crc32")
+    # Kept, so that the files are decoded once for the sums and the result.
+    read = keep(found.select("doc_id", "shard", "n_tokens", F.crc32("ids").alias("ids_crc32")), "read-tokens")
+    return add_starts(read).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

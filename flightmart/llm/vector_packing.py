@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.encoding import word_encoder
 
 #: A pool takes in examples until it has this many, or this many tokens.
-POOL, POOL_TOKENS = 512, 1 << 20
+POOL, POOL_TOKENS = 128, 1 << 20
 #: Pieces that a task hands on at a time.
 BATCH = 2048
 
@@ -117,9 +117,8 @@ def fill(pool: list[Example], limits: Limits, cut: bool, tokens: int) -> list[Pi
 def pack(examples: Iterator[Example], limits: Limits, cut: bool) -> Iterator[list[Piece]]:
     """Sequences for all ``examples``, in pieces; see :func:`fill`."""
     pool: list[Example] = []
-    more = True
+    left, more = 0, True
     while True:
-        left = sum(e.size - e.at for e in pool)
         while more and (left < limits.tokens or (len(pool) < POOL and left < POOL_TOKENS)):
             new = next(examples, None)
             if new is None:
@@ -131,7 +130,9 @@ def pack(examples: Iterator[Example], limits: Limits, cut: bool) -> Iterator[lis
             return
         # The last tokens make ever shorter sequences, each a power of two.
         tokens = limits.tokens if left >= limits.tokens or not cut else 1 << left.bit_length() - 1
-        yield fill(pool, limits, cut, tokens)
+        pieces = fill(pool, limits, cut, tokens)
+        yield pieces
+        left -= sum(n for _, _, n in pieces)
         pool = [e for e in pool if e.at < e.size]
 
 
