@@ -71,8 +71,11 @@ class WordEncoder:
         if not (word.isascii() and word.isprintable()) and not _PLAIN.fullmatch(word):
             return self.encode(word)
         out, parts = [], self.split(word.lower() if self.lower else word)
+        lead = " " if self.spaces_join else ""
         for part in parts:
             found = self.parts.get(part)
+            if found is None and part.startswith(lead):
+                found = self.words.get(part[len(lead):])
             if found is None:
                 if part.isascii() and part.isprintable():
                     named = part.replace(" ", _SPACE)
@@ -95,7 +98,7 @@ class WordEncoder:
             first, lead = rest.pop(0), " "
             if first[-1:].isspace():
                 return self.encode(text)
-            head = self.encode(first) if first else b""
+            head = self._encode_word(first) if first else b""
         words = self.words
         found = list(map(words.get, rest))
         if None in found:
