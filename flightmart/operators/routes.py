@@ -192,10 +192,9 @@ def route_frequency_changes(flights: DataFrame, airports: DataFrame) -> DataFram
     both = counts.select("connection", F.explode(F.array(
         F.struct("week_start", F.col("n").alias("now"), F.lit(0).cast("long").alias("before")),
         F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit(0).cast("long").alias("now"), F.col("n").alias("before")))).alias("w"))
-    weeks = flights.agg(F.min(week).alias("first"), F.max(week).alias("last"))
+    first, last = (F.lit(w).cast("date") for w in flights.agg(F.min(week), F.max(week)).first())
     found = both.select("connection", "w.*").groupBy("connection", "week_start").agg(
         F.sum("now").alias("num_flights"), F.sum("before").alias("previous_num_flights"))
-    return (found.join(F.broadcast(weeks), (F.col("week_start") > F.col("first")) & (F.col("week_start") <= F.col("last")))
-            .where("num_flights != previous_num_flights")
+    return (found.where((F.col("week_start") > first) & (F.col("week_start") <= last) & (F.col("num_flights") != F.col("previous_num_flights")))
             .select("connection", "week_start", "num_flights", "previous_num_flights",
                     (F.col("num_flights") - F.col("previous_num_flights")).alias("change")))
