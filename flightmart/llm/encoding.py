@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with repeated words encoded once per Python worker."""
+"""Token ids of whole texts, with repeated parts of words encoded once per Python worker."""
 
 from __future__ import annotations
 
@@ -12,12 +12,13 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Encoded words that a worker keeps, and as many parts of words; beyond this many it forgets the half that it met last.
-CACHED_WORDS = 400_000
+#: Encoded parts of words, and whole words of texts with unusual characters, that a worker keeps; beyond this many it forgets
+#: the half that it met last.
+CACHED_PARTS, CACHED_WORDS = 700_000, 100_000
 
 #: How byte-level tokenizers split text unless their file has a pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words of ASCII and Latin-1 characters, which need no normalisation but lower case.
+#: Text of ASCII and Latin-1 characters, which need no normalisation but lower case.
 _PLAIN = re.compile(r"[\n\x20-\x7e\u00a1-\u00ff]+")
 #: The letters and numbers among these.
 _CLASSES = {r"\p{L}": "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", r"\p{N}": "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"}
@@ -37,14 +38,40 @@ def plain_pattern(pattern: str) -> re.Pattern[str]:
     return re.compile(pattern)
 
 
+class _Parts(dict[str, bytes]):
+    """Ids of the parts that a tokenizer's pattern splits plain text into, each encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isascii() and part.isprintable():
+            named = part.replace(" ", _SPACE)
+        else:
+            named = part.encode().decode("latin-1").translate(BYTE_NAMES)
+        self[part] = ids = array("I", [t.id for t in self.tokenize(named)]).tobytes()
+        return ids
+
+
+def _trim(known: dict[str, bytes], most: int) -> None:
+    """Forget the later half of ``known`` once it holds more than ``most``; frequent entries come early."""
+    if len(known) > most:
+        early = dict(islice(known.items(), most // 2))
+        known.clear()
+        known.update(early)
+
+
 class WordEncoder:
-    """Encodes a text space by space, looking each word up before encoding it.
+    """Encodes texts from the ids of their parts, each of which is encoded once.
 
-    In both supported kinds of tokenizer no token crosses a single space that
-    stands between two visible characters: byte-level vocabularies join it to
-    the word behind it (``spaces_join=True``), others drop it. So the ids of a
-    text are those of its words in order. Texts with other runs of white
-    space are encoded whole where the space is part of a token.
+    Plain text, of ASCII and Latin-1 characters, is split by the tokenizer's own
+    pattern, and no token crosses two of its parts. Other texts go space by
+    space: in both supported kinds of tokenizer no token crosses a single
+    space that stands between two visible characters. Byte-level vocabularies
+    join it to the word behind it (``spaces_join=True``), others drop it. Where
+    the space is part of a token, such texts are encoded whole if they have
+    other runs of white space.
 
     The string of a special token inside a text gives that token's id, as in
     the tokenizers library, or is plain text with ``plain_special=True``.
@@ -55,7 +82,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = plain_special
         self.spaces_join = spaces_join
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts = _Parts(self.tokenizer)
         spec = json.loads(tokenizer_json)
         steps = [spec["pre_tokenizer"], *spec["pre_tokenizer"].get("pretokenizers", [])]
         self.split = plain_pattern(next((p["pattern"]["Regex"] for p in steps if p["type"] == "Split"), BYTE_LEVEL_PATTERN)).findall
@@ -66,26 +93,21 @@ class WordEncoder:
         """The ids of one text, straight from the tokenizer."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_word(self, word: str) -> bytes:
-        """A word's ids, from the vocabulary's merges over its parts; unusual characters go through the whole tokenizer."""
-        if not (word.isascii() and word.isprintable()) and not _PLAIN.fullmatch(word):
-            return self.encode(word)
-        out, parts = [], self.split(word.lower() if self.lower else word)
-        lead = " " if self.spaces_join else ""
-        for part in parts:
-            found = self.parts.get(part)
-            if found is None and part.startswith(lead):
-                found = self.words.get(part[len(lead):])
-            if found is None:
-                if part.isascii() and part.isprintable():
-                    named = part.replace(" ", _SPACE)
-                else:
-                    named = part.encode().decode("latin-1").translate(BYTE_NAMES)
-                found = array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
-                if len(parts) > 1:  # a word of one part is kept as a word
-                    self.parts[part] = found
-            out.append(found)
-        return b"".join(out)
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, self.split(text.lower() if self.lower else text)))
+
+    def _encode_words(self, text: str) -> bytes:
+        """The ids of a text with unusual characters; only words that have any go through the whole tokenizer."""
+        head, lead, rest = b"", "", text.split(" ")
+        if self.spaces_join:
+            first, lead = rest.pop(0), " "
+            if first[-1:].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in rest):
+                return self.encode(text)
+            head = self.encode(first) if first else b""
+        for word in rest:
+            if word not in self.words:
+                self.words[word] = (self._encode_plain if _PLAIN.fullmatch(word) else self.encode)(lead + word)
+        return head + b"".join(map(self.words.__getitem__, rest))
 
     def ids(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -93,29 +115,10 @@ class WordEncoder:
             return b""
         if any(s in text for s in self.special):
             return self.encode(text)
-        head, lead, rest = b"", "", text.split(" ")
-        if self.spaces_join:
-            first, lead = rest.pop(0), " "
-            if first[-1:].isspace():
-                return self.encode(text)
-            head = self._encode_word(first) if first else b""
-        words = self.words
-        found = list(map(words.get, rest))
-        if None in found:
-            new = [i for i, ids in enumerate(found) if ids is None]
-            if self.spaces_join and any(not rest[i] or rest[i][0].isspace() or rest[i][-1].isspace() for i in new):
-                return self.encode(text)
-            for i in new:
-                word = rest[i]
-                if word not in words:
-                    words[word] = self._encode_word(lead + word)
-                found[i] = words[word]
-        # Frequent words come early, so the first half holds most of them.
-        if len(words) > CACHED_WORDS:
-            self.words = dict(islice(words.items(), CACHED_WORDS // 2))
-        if len(self.parts) > CACHED_WORDS:
-            self.parts = dict(islice(self.parts.items(), CACHED_WORDS // 2))
-        return head + b"".join(found)
+        found = self._encode_plain(text) if _PLAIN.fullmatch(text) else self._encode_words(text)
+        _trim(self.parts, CACHED_PARTS)
+        _trim(self.words, CACHED_WORDS)
+        return found
 
 
 def word_encoder(tokenizer_json: str, spaces_join: bool, plain_special: bool = False) -> WordEncoder:

@@ -269,3 +269,17 @@ def test_empty_tables(spark):
     trees = learn_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert identify_languages(_table(spark, ["words"]), trees).first().lang_pred == UNKNOWN
     assert top_k(*[quantise(spark.createDataFrame([], "vec_id long, embedding array<float>"))] * 2).count() == 0
+
+
+@pytest.mark.parametrize(("name", "spaces_join"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+@pytest.mark.parametrize("plain_special", [False, True])
+def test_texts_encoded_by_parts_get_the_ids_of_the_library(name, spaces_join, plain_special, monkeypatch):
+    monkeypatch.setattr("flightmart.llm.encoding.CACHED_PARTS", 20)
+    monkeypatch.setattr("flightmart.llm.encoding.CACHED_WORDS", 20)
+    encoder = word_encoder(read_tokenizer(tokenizer_file(name)), spaces_join, plain_special)
+    pieces = ["a", "B", "é", "e\u0301", "ß", "µ", "½", "İ", "日本", "—", "…", "😀", "1", "#", "$$", "'s", "'LL", "don't", "<|endoftext|>",
+              " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "\x7f", "\xad"]
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
+        assert encoder.ids(text) == encoder.encode(text), text
