@@ -1,9 +1,9 @@
 """Copy the source tables from the operational database into warehouse tables.
 
 Each table is copied unchanged (names, types, repeated rows, NULLs, text)
-and the written copy is counted against the source. Tables in a database
-are read over JDBC in parallel key ranges (:func:`read_jdbc_slices`); tables
-already in files are read in parallel file splits.
+and the written copy is counted against the source. Growing tables are read in
+parallel key ranges, over JDBC (:func:`read_jdbc_slices`) or from files
+(:func:`read_file_slices`).
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.sources.schemas import SOURCE_TABLES
-from flightmart.sources.warehouse import read_jdbc_slices, read_table, write_table
+from flightmart.sources.warehouse import read_file_slices, read_jdbc_slices, read_table, write_table
 
-# Key by which each growing table is sliced when it is read from a database. A
+# Key by which each growing table is sliced when it is read. A
 # ticket has few legs, while one flight may hold a large share of them.
 SLICE_KEYS: Mapping[str, str] = {
     "bookings": "book_ref",
@@ -36,10 +36,11 @@ def jdbc_reader(url: str, num_slices: int = 64, properties: Mapping[str, str] |
     return read
 
 
-def file_reader(base: str, fmt: str = "parquet") -> Callable[[SparkSession, str], DataFrame]:
-    """A reader of tables stored as ``<base>/<name>.<fmt>``, unchanged."""
+def file_reader(base: str, fmt: str = "parquet", num_slices: int = 8) -> Callable[[SparkSession, str], DataFrame]:
+    """A reader of tables stored as ``<base>/<name>.<fmt>``, growing ones in ``num_slices`` parallel key ranges."""
     def read(spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.format(fmt).load(f"{base.rstrip('/')}/{name}.{fmt}")
+        table = spark.read.format(fmt).load(f"{base.rstrip('/')}/{name}.{fmt}")
+        return read_file_slices(table, SLICE_KEYS[name], num_slices) if name in SLICE_KEYS else table
     return read
 
 

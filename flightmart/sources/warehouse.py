@@ -5,14 +5,16 @@
 * :func:`replace_partitions` overwrites only the date partitions present in
   the data (dynamic partition overwrite), which makes reruns idempotent.
 * :func:`read_jdbc_slices` reads a table of an operational database in
-  parallel key ranges.
+  parallel key ranges, and :func:`read_file_slices` a table kept in files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "errorifexists",
@@ -91,3 +93,24 @@ def read_jdbc_slices(spark: SparkSession, url: str, table: str, key: str | None,
     starts = spark.read.jdbc(url, f"(SELECT part, MIN(k) AS k FROM ({ranked}) r GROUP BY part) s", properties=props)
     cuts = [r["k"] for r in sorted(starts.collect(), key=lambda r: r["part"])][1:]  # one row per slice
     return spark.read.jdbc(url, table, predicates=slice_predicates(key, list(dict.fromkeys(cuts))), properties=props)
+
+
+def read_file_slices(table: DataFrame, key: str, num_slices: int) -> DataFrame:
+    """The rows of a table in files, read in ``num_slices`` parallel ranges of ``key``.
+
+    Ranges hold about equal numbers of rows; every row lies in exactly one, and
+    those without a key in the first. Each range is a scan of its own that skips
+    the row groups outside it, so files in the order of the key are read once.
+    For large files in another order, where every range would read them all, ask
+    for one slice: Spark then reads their splits in parallel.
+    """
+    if num_slices <= 1:
+        return table
+    # Only the key column is read and shuffled, and one value per range comes back.
+    keys = table.select(F.col(key).alias("k")).where("k IS NOT NULL").repartitionByRange(num_slices, "k")
+    starts = sorted(r["k"] for r in keys.groupBy(F.spark_partition_id().alias("part")).agg(F.min("k").alias("k")).collect())
+    cuts, k = starts[1:], F.col(key)
+    if not cuts:
+        return table
+    ranges = [(k < cuts[0]) | k.isNull(), *[(k >= lo) & (k < hi) for lo, hi in zip(cuts, cuts[1:])], k >= cuts[-1]]
+    return reduce(DataFrame.unionAll, [table.where(r) for r in ranges])

@@ -13,7 +13,7 @@ from flightmart.plans.airport_job import read_report, rerun_airport_daily_job, r
 from flightmart.plans.warehouse_copy import SLICE_KEYS, copy_tables, file_reader
 from flightmart.sources.schemas import SOURCE_TABLES, SchemaError, conform
 from flightmart.sources.tables import TableSource
-from flightmart.sources.warehouse import slice_predicates, write_table
+from flightmart.sources.warehouse import read_file_slices, slice_predicates, write_table
 from tests.conftest import duck, rows_equal
 
 
@@ -204,3 +204,20 @@ def test_key_ranges_hold_every_row_exactly_once(spark, odd, name, key):
 def test_key_ranges_quote_text_and_may_be_absent():
     assert slice_predicates("k", ["O'X"]) == ["k < 'O''X' OR k IS NULL", "k >= 'O''X'"]
     assert slice_predicates("k", []) == ["1 = 1"]
+
+
+@pytest.mark.parametrize(("name", "key"), SLICE_KEYS.items())
+def test_tables_in_files_are_read_in_key_ranges(spark, odd, name, key):
+    table = spark.read.parquet(f"{odd}/{name}.parquet")
+    sliced = read_file_slices(table, key, 4)
+    assert sliced._jdf.queryExecution().optimizedPlan().toString().count("Filter") == 4
+    assert sliced.schema == table.schema
+    assert table.exceptAll(sliced).isEmpty() and sliced.exceptAll(table).isEmpty()
+
+
+def test_key_ranges_of_files_keep_missing_repeated_and_quoted_keys(spark):
+    keys = [None, None, "O'X", "O'X", "a\\b", "a\\b", "", "é", "z"] * 3
+    table = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
+    for rows in (table, table.where("k IS NULL"), table.where("i < 0"), table.where("k = 'z'")):
+        sliced = read_file_slices(rows, "k", 5)
+        assert sorted(r["i"] for r in sliced.collect()) == sorted(r["i"] for r in rows.collect())
