@@ -86,13 +86,34 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityMo
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives among unlabelled texts, without any labelled negative.
+
+    One half of both samples trains a ranking. Where the other half's scores are
+    so high that hardly any negative reaches them, the unlabelled texts above
+    hold just their positives' part of the trusted ones above. So the lowest
+    ratio of the two shares is the prior; a margin for chance keeps cuts with
+    few texts from winning. 0.5 where a half is empty.
+    """
+    if len(positive) < 2 or len(unlabelled) < 2:
+        return 0.5
+    model = fit(positive[::2], unlabelled[::2], 0.5)
+    known, others = np.sort(model.scores(positive[1::2])), np.sort(model.scores(unlabelled[1::2]))
+    of_known = 1 - np.searchsorted(known, known) / len(known)
+    of_others = 1 - np.searchsorted(others, known) / len(others)
+    margin = np.sqrt(np.log(40) / 2 / len(known)) + np.sqrt(np.log(40) / 2 / len(others))
+    best = np.argmin((of_others + margin) / of_known)
+    return float(of_others[best] / of_known[best])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, labelled: int = LABELLED_SAMPLE) -> QualityModel:
     """Fit on about ``sample`` texts of ``docs`` (``doc_id``, ``text``) and ``labelled`` labelled ones, chosen by a hash.
 
     Texts labelled 1 in ``labels`` (``doc_id``, ``quality``) are the trusted
     positives, however few of all texts they are; the sample of all texts
-    counts as unlabelled. The class prior is the
-    share of 1 among the labels, kept between 0.01 and 0.99 (0.5 without any).
+    counts as unlabelled. The class prior is the share of 1 among the labels
+    if there are others too, or else comes from :func:`estimate_prior`; it is
+    kept between 0.01 and 0.99.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,8 +130,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, labe
     rows = chosen.select("text", "drawn", "quality").mapInArrow(run, "features array<double>, drawn boolean, quality double").toPandas()
     features = np.stack(rows["features"]) if len(rows) else np.zeros((0, N_FEATURES))
     quality = rows["quality"].to_numpy(float)
-    prior = float(np.nanmean(quality)) if np.isfinite(quality).any() else 0.5
-    return fit(features[quality == 1], features[rows["drawn"].to_numpy(bool)], min(max(prior, 0.01), 0.99))
+    positive, unlabelled = features[quality == 1], features[rows["drawn"].to_numpy(bool)]
+    prior = float(np.nanmean(quality)) if (quality < 1).any() else estimate_prior(positive, unlabelled)
+    return fit(positive, unlabelled, min(max(prior, 0.01), 0.99))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -271,6 +271,16 @@ def test_empty_tables(spark):
     assert top_k(*[quantise(spark.createDataFrame([], "vec_id long, embedding array<float>"))] * 2).count() == 0
 
 
+def test_quality_is_learned_from_good_texts_alone(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    only_good = labels.where("quality = 1 and doc_id % 5 != 0")
+    model = learn_quality(docs.where("doc_id % 5 != 0"), only_good)
+    scored = score_quality(docs.where("doc_id % 5 = 0"), model).join(labels, "doc_id").collect()
+    good, bad = ([r.score for r in scored if r.quality == q] for q in (1, 0))
+    assert np.mean([np.mean(np.array(good) > x) for x in bad]) > 0.95
+    assert np.mean(np.array(bad) >= 0.3) < 0.5 < 0.9 < np.mean(np.array(good) >= 0.3)
+
+
 @pytest.mark.parametrize(("name", "spaces_join"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 @pytest.mark.parametrize("plain_special", [False, True])
 def test_texts_encoded_by_parts_get_the_ids_of_the_library(name, spaces_join, plain_special, monkeypatch):
