@@ -26,7 +26,7 @@ from flightmart.functions.expressions import (
     utc_date_text,
 )
 from flightmart.operators.dimensions import CLASSES, airport_names
-from flightmart.operators.facts import flight_level
+from flightmart.operators.facts import flight_level, leg_counts
 from flightmart.operators.joins import salted_join
 
 REPORT_COLUMNS = (
@@ -64,10 +64,10 @@ def _from_airports(partials: DataFrame, airports: DataFrame, **pad: Column) -> D
 
 # ---------------------------------------------------------------- per flight
 
-def _flight_metrics(flights: DataFrame, legs: DataFrame, seats: DataFrame,
+def _flight_metrics(flights: DataFrame, counts: DataFrame, seats: DataFrame,
                     aircraft: DataFrame | None) -> DataFrame:
     """Per flight, the addends of every daily metric (NULL where a rule excludes it)."""
-    f = flight_level(flights, legs=legs, seats=seats, aircraft=aircraft)
+    f = flight_level(flights, counts=counts, seats=seats, aircraft=aircraft)
     listed = F.col("known") if aircraft is not None else F.lit(False)
     has_seats = F.coalesce(F.col("seats") > 0, F.lit(False))
     eco_first = F.coalesce(F.col("economy_seats") > 0, F.lit(False))
@@ -98,10 +98,13 @@ _SUMMED = ["legs", "occ_seats", "delay_s"] + [
     f"{p}_{c.lower()}_{u}" for p in ("ef", "ac") for c in CLASSES for u in ("legs", "seats")]
 
 
-def daily_partials(flights: DataFrame, legs: DataFrame, seats: DataFrame,
+def daily_partials(flights: DataFrame, counts: DataFrame, seats: DataFrame,
                    aircraft: DataFrame | None) -> DataFrame:
-    """Additive per (day, departure code) sums behind every flight-based metric."""
-    m = _flight_metrics(flights, legs, seats, aircraft)
+    """Additive per (day, departure code) sums behind every flight-based metric.
+
+    ``counts`` holds the legs per flight, as :func:`leg_counts` returns them.
+    """
+    m = _flight_metrics(flights, counts, seats, aircraft)
     return m.groupBy("date", "departure_airport").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count("delay_s").alias("delayed_n"),
@@ -164,7 +167,7 @@ def daily_occupancy(flights: DataFrame, legs: DataFrame, seats: DataFrame, aircr
     no seat map (or is not a listed model) add legs only, so values may
     exceed 100.
     """
-    t = _named_totals(daily_partials(flights, legs, seats, aircraft), airports)
+    t = _named_totals(daily_partials(flights, leg_counts(legs), seats, aircraft), airports)
     return t.select("date", "airport", percent("legs", "occ_seats").alias("avg_occupancy_percent"))
 
 
@@ -178,7 +181,7 @@ def daily_occupancy_by_fare(flights: DataFrame, legs: DataFrame, seats: DataFram
     Airports without a taking-part flight get one (NULL date, name) row.
     """
     prefix = "ef" if require_economy else "ac"
-    partials = daily_partials(flights, legs, seats, None)
+    partials = daily_partials(flights, leg_counts(legs), seats, None)
     partials = partials.where(F.col(f"{prefix}_flights") > 0)
     sums = [f"{prefix}_{c.lower()}_{u}" for c in CLASSES for u in ("legs", "seats")]
     rows = _from_airports(partials, airports, **{s: F.lit(None).cast("bigint") for s in sums})
@@ -199,6 +202,23 @@ def _sold_legs(bookings: DataFrame, tickets: DataFrame, legs: DataFrame) -> Data
     return legs.select("ticket_no", "flight_id").join(ticket_days, "ticket_no")
 
 
+def sold_counts(bookings: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
+    """Legs sold per flight and booking day: ``flight_id, date, n``.
+
+    Collapsing the legs before they meet the flights turns a flight that
+    carries a large share of all legs into a handful of rows.
+    """
+    return _sold_legs(bookings, tickets, legs).groupBy("flight_id", "date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _named_sales(sold: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Legs sold per booking day and departure airport name, from :func:`sold_counts`."""
+    partials = sold.join(flights.select("flight_id", "departure_airport"), "flight_id").groupBy(
+        "date", "departure_airport").agg(F.sum("n").alias("n"))
+    rows = _from_airports(partials, airports, n=F.lit(1).cast("bigint"))
+    return rows.groupBy("date", "airport").agg(F.sum("n").cast("bigint").alias("num_of_bookings"))
+
+
 def daily_bookings(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame,
                    airports: DataFrame, unit: str = "leg") -> DataFrame:
     """Sales per booking day and departure airport name.
@@ -207,20 +227,11 @@ def daily_bookings(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, fli
     bookings. Every airport without a sold leg adds a (NULL date, name) row
     worth 1 leg or 0 bookings.
     """
-    sold = _sold_legs(bookings, tickets, legs)
-    dep = flights.select("flight_id", "departure_airport")
     if unit == "leg":
-        # Collapse legs to (flight, day) before meeting flights: a flight that
-        # carries a large share of all legs becomes a handful of rows.
-        per_flight = sold.groupBy("flight_id", "date").agg(F.count(F.lit(1)).alias("n"))
-        partials = per_flight.join(dep, "flight_id").groupBy("date", "departure_airport").agg(
-            F.sum("n").alias("n"))
-        rows = _from_airports(partials, airports, n=F.lit(1).cast("bigint"))
-    elif unit == "booking":
-        return _distinct_bookings(sold, dep, airports, legs)
-    else:
-        raise ValueError(f"unit must be 'leg' or 'booking', not {unit!r}")
-    return rows.groupBy("date", "airport").agg(F.sum("n").cast("bigint").alias("num_of_bookings"))
+        return _named_sales(sold_counts(bookings, tickets, legs), flights, airports)
+    if unit == "booking":
+        return _distinct_bookings(_sold_legs(bookings, tickets, legs), flights.select("flight_id", "departure_airport"), airports, legs)
+    raise ValueError(f"unit must be 'leg' or 'booking', not {unit!r}")
 
 
 def _distinct_bookings(sold: DataFrame, dep: DataFrame, airports: DataFrame, legs: DataFrame) -> DataFrame:
@@ -274,7 +285,13 @@ def daily_airport_report(aircraft: DataFrame, airports: DataFrame, bookings: Dat
     counts (keyed by booking day) are joined on (date, airport). A NULL key
     never matches, so a row with a NULL airport keeps only its occupancy.
     """
-    t = _named_totals(daily_partials(flights, legs, seats, aircraft), airports)
+    return report_from_counts(aircraft, airports, flights, seats, leg_counts(legs), sold_counts(bookings, tickets, legs))
+
+
+def report_from_counts(aircraft: DataFrame, airports: DataFrame, flights: DataFrame, seats: DataFrame,
+                       counts: DataFrame, sold: DataFrame) -> DataFrame:
+    """The daily airport table from legs already counted by :func:`leg_counts` and :func:`sold_counts`."""
+    t = _named_totals(daily_partials(flights, counts, seats, aircraft), airports)
     metrics = t.select(
         "date", "airport",
         percent("legs", "occ_seats").alias("avg_occupancy_percent"),
@@ -283,7 +300,7 @@ def daily_airport_report(aircraft: DataFrame, airports: DataFrame, bookings: Dat
         F.col("legs").cast("bigint").alias("num_of_passengers"),
         F.col("flights").cast("bigint").alias("num_of_flights"),
     )
-    sales = daily_bookings(bookings, tickets, legs, flights, airports).where(
+    sales = _named_sales(sold, flights, airports).where(
         F.col("date").isNotNull() & F.col("airport").isNotNull())
     joined = metrics.join(sales, ["date", "airport"], "left")
     keyed = F.col("date").isNotNull() & F.col("airport").isNotNull()

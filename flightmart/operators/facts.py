@@ -39,9 +39,11 @@ def flight_level(
     seats: DataFrame | None = None,
     aircraft: DataFrame | None = None,
     passes: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Flights with their leg, seat and boarding counts attached.
 
+    ``counts`` holds finished :func:`leg_counts` and takes the place of ``legs``.
     Counts are NULL where nothing matched. Leg and pass counts are joined on
     ``flight_id`` (a shuffle of per-flight rows); seat capacity is small and
     broadcast after a size check.
@@ -52,7 +54,9 @@ def flight_level(
         "actual_departure", "actual_arrival",
     )
     if legs is not None:
-        out = out.join(leg_counts(legs), "flight_id", "left")
+        counts = leg_counts(legs)
+    if counts is not None:
+        out = out.join(counts, "flight_id", "left")
     if passes is not None:
         out = out.join(boarded_counts(passes), "flight_id", "left")
     if seats is not None:

@@ -27,10 +27,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.expressions import epoch_seconds, utc_date
-from flightmart.operators.joins import salted_join
+from flightmart.operators.daily import report_from_counts
+from flightmart.operators.dimensions import CLASSES
+from flightmart.plans.airport_job import by_date
 from flightmart.sources.schemas import SCHEMAS
+from flightmart.sources.tables import TableSource
 from flightmart.sources.warehouse import replace_partitions
 
+#: Batches after which the report's leg counts are added up, so that a batch reads few folders.
+TOTAL_EVERY = 50
+LEG_COUNTS = ("legs", *(f"{c.lower()}_legs" for c in CLASSES))
+COUNTS_SCHEMA = "source string, flight_id bigint, date date, " + ", ".join(f"{c} bigint" for c in LEG_COUNTS)
+
 
 def read_stream(spark: SparkSession, folder: str, name: str, file_pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -173,6 +181,30 @@ def stream_boarding_counts(spark: SparkSession, folder: str, target: str, checkp
     return q
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    """Arrived rows as counts per source, flight and day, the form in which the report's legs are kept."""
+    return rows.groupBy("source", "flight_id", "date").agg(
+        F.count(F.lit(1)).alias("legs"),
+        *[F.count(F.when(F.col("fare_conditions") == c, 1)).alias(f"{c.lower()}_legs") for c in CLASSES])
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in LEG_COUNTS])
+
+
+def _counts_so_far(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Counts of all batches up to ``batch_id``: the newest finished total and the batches after it.
+
+    Which folders these are follows from the number alone, so a batch that is
+    run again after a failure reads what it read before.
+    """
+    first = batch_id // TOTAL_EVERY * TOTAL_EVERY
+    paths = [f"{folder}/batch-{i}" for i in range(first, batch_id + 1)]
+    if first:
+        paths.append(f"{folder}/total-{first - 1}")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
+
+
 def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str, checkpoint: str,
                                  patterns: dict[str, str] | None = None, once: bool = True,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -181,61 +213,55 @@ def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str,
     All seven tables live in ``folder``; ``patterns`` names the files of
     each growing table (the others are ``<folder>/<name>.parquet``).
 
-    Rows may arrive in any order. Each batch is turned into the report dates
-    it affects: the days of its new flights and bookings, and the flight days
-    and booking days of every leg that is new or belongs to a new flight,
-    ticket or booking. Those dates are recomputed from the full current
-    tables and their partitions replaced; every other day stays untouched.
+    Rows may arrive in any order. Legs, tickets and bookings meet in stream
+    joins, whose state keeps those that still wait for a partner, so each leg
+    is read once. Its batch adds it to the counts per flight and
+    per booking day in ``<target>/_counts``. The report's days that a batch
+    touches are computed anew from these counts and the flights, and their
+    partitions replaced; every other day stays untouched.
     """
-    from flightmart.plans.airport_job import build_report, by_date
-    from flightmart.sources.tables import TableSource
-
-    pat = patterns or {}
-    src = TableSource.landing(folder, pat)
-    keys = {"date": "date", "flight_id": "bigint", "ticket_no": "string", "book_ref": "string"}
-
-    def arriving(name: str, **cols: Column) -> DataFrame:
-        rows = read_stream(spark, folder, name, pat.get(name), max_files_per_trigger)
-        return rows.select(F.lit(name).alias("source"), *[cols.get(k, F.lit(None)).cast(t).alias(k) for k, t in keys.items()])
-
-    arrivals = (
-        arriving("flights", date=utc_date("scheduled_departure"), flight_id=F.col("flight_id"))
-        .unionByName(arriving("ticket_flights", flight_id=F.col("flight_id"), ticket_no=F.col("ticket_no")))
-        .unionByName(arriving("tickets", ticket_no=F.col("ticket_no")))
-        .unionByName(arriving("bookings", date=utc_date("book_date"), book_ref=F.col("book_ref")))
-    )
+    src = TableSource.landing(folder, patterns or {})
+    counts_folder = f"{target.rstrip('/')}/_counts"
+
+    def arriving(name: str) -> DataFrame:
+        return read_stream(spark, folder, name, (patterns or {}).get(name), max_files_per_trigger)
+
+    def change(source: str, rows: DataFrame, date: Column, fare: Column) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), "flight_id", date.cast("date").alias("date"),
+                           fare.cast("string").alias("fare_conditions"))
+
+    nothing = F.lit(None)
+    legs = arriving("ticket_flights").select("ticket_no", "flight_id", "fare_conditions")
+    ticket_days = arriving("tickets").select("ticket_no", "book_ref").join(
+        arriving("bookings").select("book_ref", utc_date("book_date").alias("booked")), "book_ref").select("ticket_no", "booked")
+    changes = (change("flight", arriving("flights"), utc_date("scheduled_departure"), nothing)
+               .unionByName(change("leg", legs, nothing, F.col("fare_conditions")))
+               .unionByName(change("sold", legs.join(ticket_days, "ticket_no"), F.col("booked"), nothing)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Lookups are read afresh for every batch, so rows that arrived in
-        # earlier batches (or in this one) are all visible.
-        def new(name: str, *cols: str) -> DataFrame:
-            return batch.where(F.col("source") == name).select(*cols).distinct()
-
-        legs = src.read(spark, "ticket_flights").select("ticket_no", "flight_id")
-        tickets = src.read(spark, "tickets").select("ticket_no", "book_ref")
-        flight_days = src.read(spark, "flights").select("flight_id", utc_date("scheduled_departure").alias("date"))
-        booking_days = src.read(spark, "bookings").select("book_ref", utc_date("book_date").alias("date"))
-        new_tickets = new("tickets", "ticket_no").unionByName(
-            tickets.join(new("bookings", "book_ref"), "book_ref", "left_semi").select("ticket_no")).distinct()
-        touched = (new("ticket_flights", "ticket_no", "flight_id")
-                   .unionByName(salted_join(legs, new("flights", "flight_id"), "flight_id", spread_by="ticket_no")
-                                .select("ticket_no", "flight_id"))
-                   .unionByName(legs.join(new_tickets, "ticket_no", "left_semi"))).distinct()
-        touched = (
-            new("flights", "date").unionByName(new("bookings", "date"))
-            .unionByName(touched.select("flight_id").distinct().join(flight_days, "flight_id").select("date"))
-            .unionByName(touched.select("ticket_no").distinct().join(tickets, "ticket_no")
-                         .join(booking_days, "book_ref").select("date"))
-        ).where(F.col("date").isNotNull())
-        # The affected days are at most the calendar days the tables span; as
-        # a literal list the filter reaches every branch of the report's plan.
-        days = [r["date"] for r in touched.distinct().collect()]
+        # The only pass over the batch: all that follows reads the written counts.
+        _counted(batch).write.mode("overwrite").parquet(f"{counts_folder}/batch-{batch_id}")
+        new = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_folder}/batch-{batch_id}")
+        known = _counts_so_far(spark, counts_folder, batch_id)
+        if (batch_id + 1) % TOTAL_EVERY == 0:
+            _summed(known, "source", "flight_id", "date").write.mode("overwrite").parquet(f"{counts_folder}/total-{batch_id}")
+        sold = known.where("source = 'sold'").groupBy("flight_id", "date").agg(F.sum("legs").alias("n"))
+        flights = src.read(spark, "flights")
+        # Days of new flights and sales, of flights with new legs, and of earlier sales on new flights.
+        touched = (new.where("source != 'leg'").select("date")
+                   .unionByName(flights.join(new.where("source = 'leg'"), "flight_id", "left_semi")
+                                .select(utc_date("scheduled_departure").alias("date")))
+                   .unionByName(sold.join(new.where("source = 'flight'"), "flight_id", "left_semi").select("date")))
+        # They are at most the calendar days the tables span; as a literal
+        # list the filter reaches every branch of the report's plan.
+        days = [r["date"] for r in touched.where("date is not null").distinct().collect()]
         if not days:
             return
-        report = build_report(spark, src).where(F.col("date").isin(days))
-        replace_partitions(by_date(report), target, partition_by=("date",))
+        report = report_from_counts(src.read(spark, "aircrafts_data"), src.read(spark, "airports_data"), flights,
+                                    src.read(spark, "seats"), _summed(known.where("source = 'leg'"), "flight_id"), sold)
+        replace_partitions(by_date(report.where(F.col("date").isin(days))), target, partition_by=("date",))
 
-    w = arrivals.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    w = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:
         _run(q)

@@ -71,7 +71,7 @@ def test_booking_windows_count_late_rows(spark, odd, tmp_path):
     rows_equal(got.collect(), duck(odd).execute(statement("stream_booking_windows")).fetchall())
 
 
-def test_report_upsert_follows_rows_arriving_in_any_order(spark, odd, tmp_path):
+def test_report_upsert_follows_rows_arriving_in_any_order(spark, odd, tmp_path, monkeypatch):
     from flightmart.plans.airport_job import read_report
     from flightmart.sources.schemas import JOB_TABLES
 
@@ -90,7 +90,14 @@ def test_report_upsert_follows_rows_arriving_in_any_order(spark, odd, tmp_path):
 
     for n in staged:
         publish(n, 0)
+    monkeypatch.setattr(jobs, "TOTAL_EVERY", 2)
     jobs.stream_airport_report_upsert(spark, str(landing), target, ckpt, patterns)
+    # Counted rows are never read again, so their files may go.
+    for n in ("ticket_flights", "tickets", "bookings"):
+        counted = list(landing.glob(patterns[n]))
+        assert counted
+        for f in counted:
+            f.unlink()
     for n in staged:  # each table's second half arrives alone, the flights last
         publish(n, 1)
         jobs.stream_airport_report_upsert(spark, str(landing), target, ckpt, patterns)
