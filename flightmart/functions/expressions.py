@@ -51,6 +51,16 @@ def utc_date_text(c: str | Column) -> Column:
     return F.date_format(_col(c), "dd-MM-yyyy")
 
 
+def local_time(c: str | Column, zone: str | Column) -> Column:
+    """Wall-clock time in ``zone`` of a UTC wall-clock timestamp, summer time included.
+
+    Without a zone, or with a name that is none, the time stays in UTC.
+    """
+    # A text with a zone that doesn't exist is no timestamp.
+    valid = F.try_to_timestamp(F.concat(F.lit("2000-01-01 00:00:00 "), _col(zone))).isNotNull()
+    return F.convert_timezone(F.lit("UTC"), F.when(valid, _col(zone)).otherwise("UTC"), _col(c))
+
+
 def epoch_seconds(c: str | Column) -> Column:
     """Whole epoch seconds of a UTC wall-clock timestamp (fraction truncated)."""
     return F.unix_timestamp(_col(c))

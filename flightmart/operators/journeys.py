@@ -103,3 +103,34 @@ def broken_connections(legs: DataFrame, flights: DataFrame) -> DataFrame:
         F.col("departure_airport").alias("airport_code")).agg(
         F.count(F.lit(1)).alias("num_transfers"), F.count_if(gone).alias("num_cancelled"), F.count_if(missed).alias("num_missed")).withColumn(
         "broken_share", (F.col("num_cancelled") + F.col("num_missed")) / F.col("num_transfers"))
+
+
+def double_booked_passengers(tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Passengers holding several tickets for one flight, or flights at the same time; cancelled flights left out.
+
+    Two flights overlap if each departs before the other arrives. Pairs are
+    never formed: in the order of a passenger's departures and arrivals, those
+    that depart before a flight arrives, less those that arrive by its
+    departure and the flight itself, are the ones that overlap it. Flights that
+    don't arrive after they depart overlap none.
+    """
+    held = (_ticket_legs(legs, flights.where(~is_cancelled())).join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+            .groupBy("passenger_id", "flight_id").agg(
+                F.count(F.lit(1)).alias("num_tickets"), F.first("scheduled_departure").alias("starts"),
+                F.first("scheduled_arrival").alias("ends")))
+    no_event = F.lit(None).cast("boolean")
+    lasting = F.coalesce(F.col("ends") > F.col("starts"), F.lit(False))
+    event = F.explode(F.when(lasting, F.array(
+        F.struct(F.col("starts").alias("at"), F.lit(True).alias("departs")), F.struct(F.col("ends").alias("at"), F.lit(False).alias("departs"))))
+        .otherwise(F.array(F.struct(F.col("starts").alias("at"), no_event.alias("departs")))))
+    # At one time arrivals come before departures, so flights that only touch don't overlap.
+    so_far = Window.partitionBy("passenger_id").orderBy("at", "departs").rowsBetween(Window.unboundedPreceding, 0)
+    departs, arrives = F.col("departs"), ~F.col("departs")
+    events = held.select("passenger_id", "flight_id", "num_tickets", event.alias("e")).select("passenger_id", "flight_id", "num_tickets", "e.*").select(
+        "passenger_id", "flight_id", "num_tickets",
+        F.when(arrives, F.count(F.when(departs, 1)).over(so_far)).alias("departed"),
+        F.when(departs, F.count(F.when(arrives, 1)).over(so_far)).alias("arrived"))
+    return events.groupBy("passenger_id", "flight_id").agg(
+        F.first("num_tickets").alias("num_tickets"),
+        F.coalesce(F.max("departed") - F.max("arrived") - 1, F.lit(0)).cast("bigint").alias("num_overlapping"),
+    ).where("num_tickets > 1 OR num_overlapping > 0")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions.expressions import parse_point
+from flightmart.functions.expressions import parse_point, utc_date
+from flightmart.operators.daily import sold_counts
+from flightmart.operators.dimensions import seat_capacity
 from flightmart.operators.rebooking import is_cancelled
 
 EARTH_RADIUS_KM = 6371.0
@@ -86,3 +88,21 @@ def booking_total_audit(bookings: DataFrame, tickets: DataFrame, legs: DataFrame
     return rows.where(one_missing | apart).select(
         "book_ref", "total_amount", "legs_amount", F.coalesce("legs", F.lit(0)).cast("long").alias("num_legs"),
         F.coalesce("unpriced", F.lit(0)).cast("long").alias("num_unpriced"))
+
+
+def route_booking_curve(flights: DataFrame, legs: DataFrame, tickets: DataFrame, bookings: DataFrame, seats: DataFrame) -> DataFrame:
+    """How full each pair of airports' departed flights were on every day before departure.
+
+    ``legs_so_far`` counts the legs sold on a day or earlier, as a share of all
+    the pair's seats in ``booked_share``. Sales after departure have negative
+    days. Legs are counted per flight and booking day before they meet their flights,
+    so the running sum goes over one row per day.
+    """
+    pair = "departure_airport", "arrival_airport"
+    flown = flights.where(F.col("actual_departure").isNotNull()).select("flight_id", *pair, "aircraft_code", utc_date("scheduled_departure").alias("leaves"))
+    capacity = flown.join(seat_capacity(seats), "aircraft_code", "left").groupBy(*pair).agg(F.coalesce(F.sum("seats"), F.lit(0)).alias("seats"))
+    sold = sold_counts(bookings.where(F.col("book_date").isNotNull()), tickets, legs.select("ticket_no", "flight_id").distinct())
+    by_day = sold.join(flown, "flight_id").groupBy(*pair, F.datediff("leaves", "date").alias("days_before")).agg(F.sum("n").alias("legs_sold"))
+    so_far = F.sum("legs_sold").over(Window.partitionBy(*pair).orderBy(F.desc("days_before")))
+    return by_day.withColumn("legs_so_far", so_far).join(capacity, [*pair]).select(
+        *pair, "days_before", "legs_sold", "legs_so_far", "seats", F.try_divide("legs_so_far", "seats").alias("booked_share"))

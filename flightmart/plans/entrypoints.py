@@ -413,6 +413,13 @@ def stream_boarding_counts(spark: SparkSession, base: str) -> DataFrame:
     return streams.read_current(spark, f"{out}/result", ["flight_id"])
 
 
+def stream_seat_availability(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    out = new_output_dir(spark, "stream_seats_sold")
+    streams.stream_seats_sold(spark, base, f"{out}/result", f"{out}/checkpoint", "ticket_flights.parquet")
+    return streams.seat_availability(streams.read_current(spark, f"{out}/result", ["flight_id", "fare"]), t.flights, t.seats)
+
+
 def stream_airport_report_upsert(spark: SparkSession, base: str) -> DataFrame:
     from flightmart.plans.airport_job import read_report
 
@@ -505,3 +512,18 @@ def dashboard_tables_job(spark: SparkSession, base: str) -> DataFrame:
     schema = folder.rsplit("/", 1)[-1].replace("-", "_")
     spark.sql(f"CREATE SCHEMA {schema} LOCATION '{folder}'")
     return publish_tables(spark, dashboard_tables(spark, TableSource.folder(base)), schema)
+
+
+def double_booked_passengers(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return journeys.double_booked_passengers(t.tickets, t.ticket_flights, t.flights)
+
+
+def published_timetable(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.published_timetable(t.flights, t.airports_data)
+
+
+def route_booking_curve(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return revenue.route_booking_curve(t.flights, t.ticket_flights, t.tickets, t.bookings, t.seats)

@@ -181,6 +181,41 @@ def stream_boarding_counts(spark: SparkSession, folder: str, target: str, checkp
     return q
 
 
+def _fare(c: str = "fare_conditions") -> Column:
+    return F.lower(F.trim(F.col(c)))
+
+
+def stream_seats_sold(spark: SparkSession, folder: str, target: str, checkpoint: str,
+                      file_pattern: str | None = None, once: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Maintain the tickets sold per flight and fare class (``fare``, in lower case) in ``target``.
+
+    Repeated legs are dropped across batches. :func:`seat_availability` turns
+    the current counts into free seats.
+    """
+    legs = read_stream(spark, folder, "ticket_flights", file_pattern, max_files_per_trigger)
+    agg = (legs.select("flight_id", "ticket_no", _fare().alias("fare")).dropDuplicates(["flight_id", "ticket_no", "fare"])
+           .groupBy("flight_id", "fare").agg(F.count(F.lit(1)).alias("seats_sold")))
+    w = agg.writeStream.outputMode("update").foreachBatch(_log_changes(target)).option(
+        "checkpointLocation", checkpoint)
+    q = (w.trigger(availableNow=True) if once else w).start()
+    if once:
+        _run(q)
+    return q
+
+
+def seat_availability(sold: DataFrame, flights: DataFrame, seats: DataFrame) -> DataFrame:
+    """Seats, seats sold and seats free per coming flight and fare class; oversold classes are negative.
+
+    ``sold`` is the current result of :func:`stream_seats_sold`.
+    """
+    coming = flights.where(F.lower(F.trim("status")).isin("scheduled", "on time", "delayed")).select("flight_id", "aircraft_code")
+    offered = coming.join(seats.groupBy("aircraft_code", "fare_conditions").agg(F.count(F.lit(1)).alias("seats")), "aircraft_code")
+    taken = F.coalesce("seats_sold", F.lit(0))
+    return offered.withColumn("fare", _fare()).join(sold, ["flight_id", "fare"], "left").select(
+        "flight_id", "fare_conditions", "seats", taken.alias("seats_sold"), (F.col("seats") - taken).alias("seats_free"))
+
+
 def _counted(rows: DataFrame) -> DataFrame:
     """Arrived rows as counts per source, flight and day, the form in which the report's legs are kept."""
     return rows.groupBy("source", "flight_id", "date").agg(

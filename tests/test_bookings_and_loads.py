@@ -9,14 +9,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.operators.journeys import broken_connections, origin_destination_demand
+from flightmart.operators.journeys import broken_connections, double_booked_passengers, origin_destination_demand
 from flightmart.operators.passengers import passenger_dimension
 from flightmart.operators.rebooking import cancelled_flight_rebooking, number_within
-from flightmart.operators.revenue import booking_total_audit, route_yield, unflown_revenue_by_month
+from flightmart.operators.revenue import booking_total_audit, route_booking_curve, route_yield, unflown_revenue_by_month
 from flightmart.operators.rotations import aircraft_rotations, delay_carryover
 from flightmart.operators.routes import route_frequency_changes
 from flightmart.operators.sql import statement
-from flightmart.operators.traffic import flight_punctuality
+from flightmart.operators.traffic import flight_punctuality, published_timetable
 from flightmart.plans.dashboard_tables import publish_tables
 from flightmart.plans.incremental_load import GROWING_TABLES, first_load, load_changes, read_loaded
 from flightmart.session import new_output_dir
@@ -170,3 +170,43 @@ def test_statement_of_rebooking_serves_everyone_once(sf001):
     con = duck(sf001)
     rows = con.execute(f"SELECT count(*), count(DISTINCT (ticket_no, flight_id)) FROM ({statement('cancelled_flight_rebooking')})").fetchone()
     assert rows[0] == rows[1] > 0
+
+
+def test_double_booked_passengers(spark):
+    # Flight 2 begins within flight 1 and ends as 3 begins; 4 is cancelled; 5 takes no time.
+    flights = [_flight(1, 0, lasts=2), _flight(2, 1, lasts=2), _flight(3, 3), _flight(4, 0, status=" cancelled"), _flight(5, 1, lasts=0), _flight(6, 20)]
+    legs = [("T1", i) for i in range(1, 7)] + [("T2", 6), ("T2", 6), ("T3", 3), ("T3", 99)]
+    t = frames(spark, {"flights": flights, "ticket_flights": [(*leg, "Economy", 1.0) for leg in legs],
+                       "tickets": [("T1", "B", "P1", None, None), ("T2", "B", "P1", None, None), ("T3", "B", "P2", None, None)]})
+    assert {tuple(r) for r in double_booked_passengers(t.tickets, t.ticket_flights, t.flights).collect()} == {
+        ("P1", 1, 1, 1), ("P1", 2, 1, 1), ("P1", 6, 2, 0)}
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_timetable_in_local_times(spark, session_zone):
+    # New York's clocks go forward on 8 March 2026; a zone that doesn't exist leaves times in UTC.
+    zones = {"AAA": "America/New_York", "BBB": "Asia/Tokyo", "CCC": "Nowhere/Land", "DDD": None}
+    at = lambda i, day, hour, route: (i, "N1", dt.datetime(2026, 3, day, hour, 30, 59), dt.datetime(2026, 3, day, hour + 1), *route, "Arrived", None, None, None)
+    flights = [at(1, 6, 3, ("AAA", "BBB")), at(2, 7, 3, ("AAA", "BBB")), at(3, 9, 3, ("AAA", "BBB")), at(4, 8, 2, ("CCC", "DDD")), at(5, 8, 2, ("ZZZ", "AAA"))]
+    t = frames(spark, {"flights": flights, "airports_data": [(c, label(c), label(c), None, z) for c, z in zones.items()]})
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        found = {tuple(r)[1:] for r in published_timetable(t.flights, t.airports_data).withColumn("weekdays", F.concat_ws(",", "weekdays")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    day = lambda d: dt.date(2026, 3, d)
+    assert found == {("AAA", "BBB", "22:30", "13:00", 1, "4,5", day(5), day(6), 2), ("AAA", "BBB", "23:30", "13:00", 1, "7", day(8), day(8), 1),
+                     ("CCC", "DDD", "02:30", "03:00", 0, "7", day(8), day(8), 1), ("ZZZ", "AAA", "02:30", "22:00", -1, "7", day(8), day(8), 1)}
+
+
+def test_booking_curve(spark):
+    flights = [_flight(1, 0, delays=(0, 0)), _flight(2, 24, delays=(0, None), aircraft=None), _flight(3, 0), _flight(4, 0, ("BBB", "AAA"), delays=(0, 0), aircraft="Y")]
+    t = frames(spark, {
+        "flights": flights, "seats": [("X", str(i), "Economy") for i in range(4)],
+        "bookings": [("B1", DAY - dt.timedelta(days=3), 1.0), ("B2", DAY + dt.timedelta(days=1, hours=5), 1.0), ("B3", None, 1.0)],
+        "tickets": [("T1", "B1", "P", None, None), ("T2", "B2", "P", None, None), ("T3", "B3", "P", None, None), ("T4", "gone", "P", None, None)],
+        "ticket_flights": [(f"T{i}", f, "Economy", 1.0) for i, f in [(1, 1), (1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (4, 1), (1, 3), (1, 4)]]})
+    assert {tuple(r) for r in route_booking_curve(t.flights, t.ticket_flights, t.tickets, t.bookings, t.seats).collect()} == {
+        ("AAA", "BBB", 4, 1, 1, 4, 0.25), ("AAA", "BBB", 3, 1, 2, 4, 0.5), ("AAA", "BBB", 0, 1, 3, 4, 0.75), ("AAA", "BBB", -1, 1, 4, 4, 1.0),
+        ("BBB", "AAA", 3, 1, 1, 0, None)}

@@ -125,3 +125,18 @@ def test_streams_read_a_table_stored_as_a_folder_of_files(spark, odd, tmp_path):
         spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
         one, many = query(spark, odd).drop("avg_delay_minutes"), query(spark, str(tmp_path)).drop("avg_delay_minutes")
         assert one.count() == many.count() > 0 and one.select(one.columns[0]).exceptAll(many.select(one.columns[0])).isEmpty()
+
+
+def test_seats_sold_survive_repeats_and_a_restart(spark, odd, tmp_path):
+    staged = _land_in_chunks(spark, f"{odd}/ticket_flights.parquet", tmp_path / "staged", "ticket_flights", 3)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _move_files(staged[1:], landing)
+    jobs.stream_seats_sold(spark, str(landing), target, ckpt, max_files_per_trigger=1)
+    _move_files(staged[:1], landing)
+    _move_files(staged[1:2], landing, "again-")  # legs that were counted before
+    jobs.stream_seats_sold(spark, str(landing), target, ckpt, max_files_per_trigger=1)
+    flights, seats = (spark.read.parquet(f"{odd}/{n}.parquet") for n in ("flights", "seats"))
+    got = jobs.seat_availability(jobs.read_current(spark, target, ["flight_id", "fare"]), flights, seats)
+    rows_equal(got.collect(), duck(odd).execute(statement("stream_seat_availability")).fetchall())
