@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.llm.tables import keep
+from flightmart.operators.joins import salted_join
+
 #: Payloads of fewer bytes are always full responses.
 MIN_REVISIT_BYTES = 1000
 _RECORD_ID = "<urn:page:"
@@ -42,15 +45,16 @@ def write_archive(pages: DataFrame, folder: str, captured_at: str = "1970-01-01T
     line out. Among equal payloads of at least 1,000 bytes the record with
     the largest ``page_id`` is the response and the others revisit it. The
     responses are found from digests alone, pre-aggregated where the pages
-    lie, so a payload that very many pages share is never gathered.
+    lie. Pages that share a very frequent payload, such as an empty one, meet
+    its response in several tasks.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha256", F.sha2("payload", 256))
     (hashed.groupBy("sha256").agg(F.first("payload").alias("payload"))
      .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
-    listed = hashed.select("page_id", "url", "sha256", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("bytes"))
+    listed = keep(hashed.select("page_id", "url", "sha256", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("bytes")), "digests")
     owners = listed.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("sha256").agg(F.max("page_id").alias("owner"))
-    (listed.join(owners, "sha256", "left").withColumn("owner", F.coalesce("owner", "page_id"))
+    (salted_join(listed, owners, "sha256", "left").withColumn("owner", F.coalesce("owner", "page_id"))
      .select("sha256", _header(captured_at).alias("header")).write.option("compression", "zstd").parquet(f"{folder}/records"))
 
 
@@ -61,7 +65,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_digest`` (SHA-1 of the payload as stored), ``header``,
     ``payload`` (for revisits that of the record they refer to) and
     ``record``, the original record's bytes. A payload that does not match
-    its digest ends the job with an error.
+    its digest ends the job with an error. The records of a very frequent
+    payload are spread over several tasks.
     """
     stored = spark.read.parquet(f"{folder}/payloads")
     right = F.sha2("payload", 256) == F.col("sha256")
@@ -73,7 +78,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     def field(pattern: str) -> Column:
         return F.nullif(F.regexp_extract("header", rf"\r\n{pattern}\r\n", 1), F.lit(""))
 
-    return spark.read.parquet(f"{folder}/records").join(payloads, "sha256").select(
+    return salted_join(spark.read.parquet(f"{folder}/records"), payloads, "sha256").select(
         field(rf"WARC-Record-ID: {_RECORD_ID}(-?\d+)>").cast("long").alias("page_id"),
         field(r"WARC-Type: (\w+)").alias("record_type"),
         field(rf"WARC-Refers-To: {_RECORD_ID}(-?\d+)>").cast("long").alias("refers_to"),

@@ -226,6 +226,25 @@ def test_archive_round_trip(spark):
         assert r.record.endswith((payload if r.record_type == "response" else b"\r\n") + b"\r\n\r\n") and "\r\nX: y" not in r.header
 
 
+def test_archive_spreads_a_payload_that_a_third_of_all_pages_share(spark):
+    same = "<p>gone</p>" * 100
+    pages = spark.range(6000).select(F.col("id").alias("page_id"), F.lit("http://x/").alias("url"), F.when(F.col("id") % 3 == 0, same).when(
+        F.col("id") % 3 == 1, F.lit(None)).otherwise(F.repeat(F.col("id").cast("string"), 300)).alias("html"))
+    folder = new_output_dir(spark, "archive")
+    write_archive(pages, folder)
+    kinds = read_archive(spark, folder).groupBy(F.col("page_id") % 3, "record_type", "refers_to").count().collect()
+    assert {tuple(r) for r in kinds} == {(0, "revisit", 5997, 1999), (0, "response", None, 1), (1, "response", None, 2000), (2, "response", None, 2000)}
+    before = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        in_task = read_archive(spark, folder).where("payload_bytes = 0").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before[0])
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[1])
+    assert max(r["count"] for r in in_task) < 1000
+
+
 def test_learned_models_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     trees = learn_languages(docs.where("doc_id % 4 != 2"))
