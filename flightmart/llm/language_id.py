@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 ORDER = 3
 #: Labelled texts per language that the counts are learned from (expected number, chosen by a hash).
 TEXTS_PER_LANGUAGE = 3_000
-#: Contexts kept over all languages, the most frequent ones; others fall back to shorter ones.
-MAX_CONTEXTS = 8_192
 #: Bits per byte that a text may need, as a multiple of the median of its language's labelled texts.
 LIMIT_FACTOR = 2
 #: Bits that a text may need beyond its limit, enough for a key or a few numbers in a short text.
@@ -35,43 +33,58 @@ _PAD = b" " * ORDER
 
 
 @dataclass
-class ContextTrees:
-    """All languages' frozen trees in one: the same nodes, a code length per language.
+class ContextTree:
+    """One language's frozen tree, over the bytes that the language uses.
 
-    ``child[node, byte]`` is the node for a context one byte longer to the
-    left. A node without that longer context leads to its twin in the upper
-    half, which stays where it is. ``bits[node, next byte, language]`` is
-    the code length in bits.
+    ``symbol`` numbers these bytes from 1; all others are 0. ``node`` leads from
+    three preceding symbols to the longest context that was seen, and
+    ``bits[node, next symbol]`` is the code length in bits.
     """
 
-    languages: list[str]
-    child: np.ndarray
+    symbol: np.ndarray
+    node: np.ndarray
     bits: np.ndarray
 
+    def costs(self, data: np.ndarray) -> np.ndarray:
+        """Bits for every byte of ``data`` after the first three."""
+        size = self.bits.shape[1]
+        s = self.symbol.take(data)
+        return self.bits.ravel().take(self.node.take((s[:-3] * size + s[1:-2]) * size + s[2:-1]) * size + s[3:])
+
+
+@dataclass
+class ContextTrees:
+    """A tree for every language. None depends on the others."""
+
+    languages: list[str]
+    trees: list[ContextTree]
+
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits for each text (rows) under each language (columns)."""
         total = np.zeros((len(texts), len(self.languages)))
-        data = np.frombuffer(b"".join(_PAD + t for t in texts), np.uint8)
-        sizes = np.array([len(t) + ORDER for t in texts])
-        ends = np.cumsum(sizes)
-        owner_starts = ends - sizes
-        nodes = len(self.bits)
-        child, bits = self.child.ravel(), self.bits.reshape(nodes * 256, -1)
-        for start in range(ORDER, len(data), CHUNK):
-            stop = min(start + CHUNK, len(data))
-            node = np.zeros(stop - start, np.int64)
-            for back in range(1, ORDER + 1):
-                node = child.take(node * 256 + data[start - back:stop - back]).astype(np.int64)
-            node[node >= nodes] -= nodes
-            cost = bits.take(node * 256 + data[start:stop], axis=0)
-            first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop - 1, "right")
-            for_text = np.arange(first, last + 1)
-            # The padding before each text is context only and costs nothing.
-            for a in owner_starts[for_text]:
-                cost[max(a - start, 0):max(a + ORDER - start, 0)] = 0
-            total[for_text] += np.add.reduceat(cost, np.maximum(owner_starts[for_text] - start, 0), axis=0)
+        ends = np.cumsum([len(t) for t in texts])
+        first = 0
+        while first < len(texts):
+            # Texts of a chunk's size together, at least one.
+            last = max(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK, "right"), first + 1)
+            self._add(texts[first:last], total[first:last])
+            first = last
         return total
 
+    def _add(self, texts: list[bytes], total: np.ndarray) -> None:
+        data = np.frombuffer(b"".join(_PAD + t for t in texts), np.uint8)
+        starts = np.cumsum([0] + [len(t) + ORDER for t in texts[:-1]])
+        # The padding before each text is context only and costs nothing.
+        padding = (starts[:, None] + np.arange(ORDER)).ravel()
+        for at in range(ORDER, len(data), CHUNK):
+            stop = min(at + CHUNK, len(data))
+            lo, hi = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, stop - 1, "right")
+            free = padding[np.searchsorted(padding, at):np.searchsorted(padding, stop)] - at
+            for column, tree in enumerate(self.trees):
+                cost = tree.costs(data[at - ORDER:stop])
+                cost[free] = 0
+                total[lo:hi, column] += np.add.reduceat(cost, np.maximum(starts[lo:hi] - at, 0), dtype=float)
+
 
 def count_contexts(texts: DataFrame) -> DataFrame:
     """How often each run of four bytes occurs per language, texts counted where they lie.
@@ -90,50 +103,46 @@ def count_contexts(texts: DataFrame) -> DataFrame:
             .groupBy("lang", "run").agg(F.sum("n").alias("n")))
 
 
-def build_trees(counts: pd.DataFrame) -> ContextTrees:
-    """Context trees from the counts of :func:`count_contexts`.
+def build_tree(run: np.ndarray, n: np.ndarray) -> ContextTree:
+    """The tree of one language from how often (``n``) each run of four bytes occurs.
 
     Escapes follow method C: a context that saw ``d`` different bytes in
     ``n`` places gives a new byte the probability d / (n + d), times that of
     the byte in the context one shorter; below the empty context all 256
-    bytes are equally likely.
+    bytes are equally likely. Every context seen has a row, so the size
+    follows the language's own texts.
     """
-    languages = sorted(counts["lang"].unique())
-    run, n = counts["run"].to_numpy(), counts["n"].to_numpy()
-    lang = np.searchsorted(languages, counts["lang"].to_numpy().astype(str)) if languages else run
-    # Contexts as (order, bytes); a context's shorter forms are at least as frequent and come first.
-    found = []
-    for order in range(1, ORDER + 1):
-        context, at = np.unique(run >> 8 & (1 << 8 * order) - 1, return_inverse=True)
-        found += zip((-np.bincount(at, n)).tolist(), [order] * len(context), context.tolist())
-    chosen = sorted(found)[:MAX_CONTEXTS - 1]
-    number = {(0, 0): 0} | {(order, context): i for i, (_, order, context) in enumerate(chosen, 1)}
-    nodes = len(number)
-    child = np.tile(np.arange(2 * nodes, dtype=np.int32)[:, None], (1, 256))
-    child[:nodes] += nodes
-    shorter = np.zeros(nodes, int)
-    p = np.full((nodes, 256, len(languages)), 1 / 256)
-    at_order = {order: [] for order in range(ORDER + 1)}
-    for (order, context), node in number.items():
-        at_order[order].append((context, node))
-        if order:
-            shorter[node] = number[order - 1, context & (1 << 8 * (order - 1)) - 1]
-            child[shorter[node], context >> 8 * (order - 1)] = node
+    parts = np.stack([run >> shift & 255 for shift in (24, 16, 8, 0)])
+    used = np.unique(parts)
+    symbol = np.zeros(256, np.int64)
+    symbol[used] = np.arange(1, len(used) + 1)
+    size, parts = len(used) + 1, symbol[parts]
+    following = parts[ORDER]
+    node, rows = np.zeros(1, np.int64), np.full((1, size), 1 / 256)
     for order in range(ORDER + 1):
-        contexts, ids = map(np.array, zip(*sorted(at_order[order]))) if at_order[order] else (np.zeros(0, int),) * 2
-        if not len(ids) or not languages:
-            continue
+        context = np.zeros(len(run), np.int64)
+        for part in parts[ORDER - order:ORDER]:
+            context = context * size + part
+        contexts, at = np.unique(context, return_inverse=True)
+        seen = np.bincount(at * size + following, n, len(contexts) * size).reshape(-1, size)
+        kinds = (seen > 0).sum(1, keepdims=True)
+        whole = seen.sum(1, keepdims=True) + kinds
+        # Symbols further back lead to the same context until a longer one is known.
+        shorter = rows[node[contexts % len(node)]]
+        found = np.where(seen > 0, seen / whole, kinds / whole * shorter)
         if order:
-            p[ids] = p[shorter[ids]]
-        context = run >> 8 & (1 << 8 * order) - 1
-        place = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        known = contexts[place] == context
-        seen = np.zeros((len(ids), 256, len(languages)))
-        np.add.at(seen, (place[known], run[known] & 255, lang[known]), n[known])
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        p[ids] = np.where(total > 0, np.where(seen > 0, seen / whole, kinds / whole * p[ids]), p[ids])
-    return ContextTrees(languages, child, -np.log2(p).astype(np.float32))
+            node = np.tile(node, size)
+            node[contexts] = len(rows) + np.arange(len(contexts))
+            rows = np.concatenate((rows, found))
+        else:
+            rows = found
+    return ContextTree(symbol, node.astype(np.int32), -np.log2(rows).astype(np.float32))
+
+
+def build_trees(counts: pd.DataFrame) -> ContextTrees:
+    """A tree for every language from the counts of :func:`count_contexts`."""
+    groups = sorted(counts.groupby("lang"), key=lambda g: g[0])
+    return ContextTrees([lang for lang, _ in groups], [build_tree(g["run"].to_numpy(), g["n"].to_numpy()) for _, g in groups])
 
 
 def _labelled_sample(texts: DataFrame, texts_per_language: int) -> DataFrame:

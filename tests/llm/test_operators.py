@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -17,9 +18,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from flightmart.llm import language_id
 from flightmart.llm.edited_counts import CountedText, segments
 from flightmart.llm.encoding import read_tokenizer, word_encoder
-from flightmart.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from flightmart.llm.language_id import UNKNOWN, build_trees, count_contexts, identify_languages, learn_languages
 from flightmart.llm.line_rules import clean_lines
 from flightmart.llm.near_duplicates import near_duplicates
 from flightmart.llm.packing import pack_documents, plan_sequences
@@ -245,6 +247,45 @@ def test_archive_spreads_a_payload_that_a_third_of_all_pages_share(spark):
     assert max(r["count"] for r in in_task) < 1000
 
 
+def _plain_bits(data, taught):
+    """The code length of ``data`` under PPM with method C, byte by byte."""
+    seen = {}
+    for t in taught:
+        t = b"   " + t
+        for i in range(3, len(t)):
+            for order in range(4):
+                seen.setdefault(t[i - order:i], Counter())[t[i]] += 1
+    bits, data = 0.0, b"   " + data
+    for i in range(3, len(data)):
+        p = 1.0
+        for order in (3, 2, 1, 0):
+            found = seen.get(data[i - order:i])
+            if found:
+                whole = found.total() + len(found)
+                if data[i] in found:
+                    p *= found[data[i]] / whole
+                    break
+                p *= len(found) / whole
+        else:
+            p /= 256
+        bits -= math.log2(p)
+    return bits
+
+
+def test_language_code_lengths_equal_a_plain_model(spark, monkeypatch):
+    # All texts are made up for the test.
+    taught = {"a": ["the gate is open", "the late gate", "x"], "b": ["das Tor ist zu", "spät und früh"], "c": ["日本語の空"]}
+    rows = [(lang, t) for lang, texts in taught.items() for t in texts]
+    counts = count_contexts(spark.createDataFrame(rows, "lang string, text string")).toPandas()
+    asked = [t.encode() for t in ["the", "", "früh the gate", "日本", "\x00?", "gate " * 40, "x"]]
+    want = np.array([[_plain_bits(t, [x.encode() for x in taught[lang]]) for lang in "abc"] for t in asked])
+    for chunk in (1 << 18, 7):  # small chunks cut texts anywhere
+        monkeypatch.setattr(language_id, "CHUNK", chunk)
+        assert np.allclose(build_trees(counts).code_lengths(asked), want, rtol=1e-5)
+    fewer = build_trees(counts[counts["lang"] != "c"]).code_lengths(asked)
+    assert (fewer == build_trees(counts).code_lengths(asked)[:, :2]).all()
+
+
 def test_learned_models_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     trees = learn_languages(docs.where("doc_id % 4 != 2"))
