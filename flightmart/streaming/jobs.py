@@ -34,10 +34,13 @@ from flightmart.sources.schemas import SCHEMAS
 from flightmart.sources.tables import TableSource
 from flightmart.sources.warehouse import replace_partitions
 
-#: Batches after which the report's leg counts are added up, so that a batch reads few folders.
+#: Batches after which what the report keeps of them is merged, so that a batch reads few folders.
 TOTAL_EVERY = 50
 LEG_COUNTS = ("legs", *(f"{c.lower()}_legs" for c in CLASSES))
 COUNTS_SCHEMA = "source string, flight_id bigint, date date, " + ", ".join(f"{c} bigint" for c in LEG_COUNTS)
+#: Arrived rows of the report's growing tables: flights with their day, legs, tickets, and bookings with their day.
+ROWS_SCHEMA = "source string, ticket_no string, flight_id bigint, book_ref string, date date, fare_conditions string"
+DAYS_SCHEMA = "ticket_no string, date date"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, file_pattern: str | None = None,
@@ -240,6 +243,37 @@ def _counts_so_far(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
     return spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
 
 
+def _rows_before(new: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Rows that the batches before ``batch_id`` left in ``folder``, of the same columns as ``new``."""
+    first = batch_id // TOTAL_EVERY * TOTAL_EVERY
+    paths = [f"{folder}/merged-{i}" for i in range(0, first, TOTAL_EVERY)] + [f"{folder}/batch-{i}" for i in range(first, batch_id)]
+    return new.sparkSession.read.schema(new.schema).parquet(*paths) if paths else new.limit(0)
+
+
+def _merge_rows(spark: SparkSession, folder: str, schema: str, batch_id: int) -> None:
+    """Write the rows of the last ``TOTAL_EVERY`` batches together; each row is written anew once."""
+    first = batch_id + 1 - TOTAL_EVERY
+    rows = spark.read.schema(schema).parquet(*[f"{folder}/batch-{i}" for i in range(first, batch_id + 1)])
+    rows.write.mode("overwrite").parquet(f"{folder}/merged-{first}")
+
+
+def _new_pairs(left: DataFrame, right: DataFrame, left_before: DataFrame, right_before: DataFrame, key: str,
+               first_batch: bool) -> DataFrame:
+    """The join on ``key`` of all rows so far, without the pairs of two earlier rows.
+
+    Earlier rows are read only within the range of the new keys; the files'
+    statistics let Spark skip the rest.
+    """
+    def near(before: DataFrame, new: DataFrame) -> DataFrame:
+        low, high = new.agg(F.min(key), F.max(key)).first()
+        return before.where(F.col(key).between(low, high))
+
+    pairs = left.join(right, key)
+    if first_batch:
+        return pairs
+    return pairs.unionByName(left.join(near(right_before, left), key)).unionByName(near(left_before, right).join(right, key))
+
+
 def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str, checkpoint: str,
                                  patterns: dict[str, str] | None = None, once: bool = True,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -248,53 +282,68 @@ def stream_airport_report_upsert(spark: SparkSession, folder: str, target: str,
     All seven tables live in ``folder``; ``patterns`` names the files of
     each growing table (the others are ``<folder>/<name>.parquet``).
 
-    Rows may arrive in any order. Legs, tickets and bookings meet in stream
-    joins, whose state keeps those that still wait for a partner, so each leg
-    is read once. Its batch adds it to the counts per flight and
-    per booking day in ``<target>/_counts``. The report's days that a batch
-    touches are computed anew from these counts and the flights, and their
-    partitions replaced; every other day stays untouched.
+    Rows may arrive in any order. The keys of every batch's rows are kept in
+    files under ``<target>/_arrived``, where later partners find them, so the stream
+    needs no state in memory and reads each source row once. A batch joins its
+    own rows with each other and with the earlier ones in their range of keys,
+    and adds the legs found to the counts per flight and per booking day in
+    ``<target>/_counts``. The report's days that a batch touches are computed
+    anew from these counts and the flights, and their partitions replaced;
+    every other day stays untouched.
     """
     src = TableSource.landing(folder, patterns or {})
-    counts_folder = f"{target.rstrip('/')}/_counts"
-
-    def arriving(name: str) -> DataFrame:
-        return read_stream(spark, folder, name, (patterns or {}).get(name), max_files_per_trigger)
+    counts_folder, arrived = f"{target.rstrip('/')}/_counts", f"{target.rstrip('/')}/_arrived"
 
-    def change(source: str, rows: DataFrame, date: Column, fare: Column) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), "flight_id", date.cast("date").alias("date"),
-                           fare.cast("string").alias("fare_conditions"))
+    def arriving(source: str, name: str, **columns: Column) -> DataFrame:
+        rows = read_stream(spark, folder, name, (patterns or {}).get(name), max_files_per_trigger)
+        kept = {"ticket_no": "string", "flight_id": "bigint", "book_ref": "string", "date": "date", "fare_conditions": "string"}
+        return rows.select(F.lit(source).alias("source"), *[columns.get(c, F.lit(None)).cast(t).alias(c) for c, t in kept.items()])
 
-    nothing = F.lit(None)
-    legs = arriving("ticket_flights").select("ticket_no", "flight_id", "fare_conditions")
-    ticket_days = arriving("tickets").select("ticket_no", "book_ref").join(
-        arriving("bookings").select("book_ref", utc_date("book_date").alias("booked")), "book_ref").select("ticket_no", "booked")
-    changes = (change("flight", arriving("flights"), utc_date("scheduled_departure"), nothing)
-               .unionByName(change("leg", legs, nothing, F.col("fare_conditions")))
-               .unionByName(change("sold", legs.join(ticket_days, "ticket_no"), F.col("booked"), nothing)))
+    ticket_no, flight_id, book_ref = F.col("ticket_no"), F.col("flight_id"), F.col("book_ref")
+    changes = (arriving("flight", "flights", flight_id=flight_id, date=utc_date("scheduled_departure"))
+               .unionByName(arriving("leg", "ticket_flights", ticket_no=ticket_no, flight_id=flight_id, fare_conditions=F.col("fare_conditions")))
+               .unionByName(arriving("ticket", "tickets", ticket_no=ticket_no, book_ref=book_ref))
+               .unionByName(arriving("booking", "bookings", book_ref=book_ref, date=utc_date("book_date"))))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The only pass over the batch: all that follows reads the written counts.
-        _counted(batch).write.mode("overwrite").parquet(f"{counts_folder}/batch-{batch_id}")
-        new = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_folder}/batch-{batch_id}")
+        def stored(rows: DataFrame, path: str, schema: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{path}/batch-{batch_id}")
+            return spark.read.schema(schema).parquet(f"{path}/batch-{batch_id}")
+
+        # The only pass over the batch: all that follows reads the written rows.
+        rows = stored(batch, f"{arrived}/rows", ROWS_SCHEMA)
+        before = _rows_before(rows, f"{arrived}/rows", batch_id)
+        legs, tickets, bookings = (
+            [r.where(F.col("source") == source).select(*columns) for r in (rows, before)]
+            for source, columns in (("leg", ("ticket_no", "flight_id")), ("ticket", ("ticket_no", "book_ref")), ("booking", ("book_ref", "date"))))
+        days = stored(_new_pairs(tickets[0], bookings[0], tickets[1], bookings[1], "book_ref", batch_id == 0).select("ticket_no", "date"),
+                      f"{arrived}/days", DAYS_SCHEMA)
+        sales = _new_pairs(legs[0], days, legs[1], _rows_before(days, f"{arrived}/days", batch_id), "ticket_no", batch_id == 0)
+        seen = rows.where("source IN ('flight', 'leg')").select("source", "flight_id", "date", "fare_conditions")
+        new = stored(_counted(seen.unionByName(sales.select(F.lit("sold").alias("source"), "flight_id", "date", F.lit(None).cast("string").alias("fare_conditions")))),
+                     counts_folder, COUNTS_SCHEMA)
         known = _counts_so_far(spark, counts_folder, batch_id)
         if (batch_id + 1) % TOTAL_EVERY == 0:
             _summed(known, "source", "flight_id", "date").write.mode("overwrite").parquet(f"{counts_folder}/total-{batch_id}")
-        sold = known.where("source = 'sold'").groupBy("flight_id", "date").agg(F.sum("legs").alias("n"))
+            _merge_rows(spark, f"{arrived}/rows", ROWS_SCHEMA, batch_id)
+            _merge_rows(spark, f"{arrived}/days", DAYS_SCHEMA, batch_id)
         flights = src.read(spark, "flights")
         # Days of new flights and sales, of flights with new legs, and of earlier sales on new flights.
         touched = (new.where("source != 'leg'").select("date")
                    .unionByName(flights.join(new.where("source = 'leg'"), "flight_id", "left_semi")
-                                .select(utc_date("scheduled_departure").alias("date")))
-                   .unionByName(sold.join(new.where("source = 'flight'"), "flight_id", "left_semi").select("date")))
+                                .select(utc_date("scheduled_departure").alias("date"))))
+        if batch_id:
+            touched = touched.unionByName(_counts_so_far(spark, counts_folder, batch_id - 1).where("source = 'sold'").join(
+                new.where("source = 'flight'"), "flight_id", "left_semi").select("date"))
         # They are at most the calendar days the tables span; as a literal
         # list the filter reaches every branch of the report's plan.
-        days = [r["date"] for r in touched.where("date is not null").distinct().collect()]
-        if not days:
+        days_touched = [r["date"] for r in touched.where("date is not null").distinct().collect()]
+        if not days_touched:
             return
-        report = report_from_counts(src.read(spark, "aircrafts_data"), src.read(spark, "airports_data"), flights,
-                                    src.read(spark, "seats"), _summed(known.where("source = 'leg'"), "flight_id"), sold)
-        replace_partitions(by_date(report.where(F.col("date").isin(days))), target, partition_by=("date",))
+        report = report_from_counts(src.read(spark, "aircrafts_data"), src.read(spark, "airports_data"), flights, src.read(spark, "seats"),
+                                    _summed(known.where("source = 'leg'"), "flight_id"),
+                                    known.where("source = 'sold'").select("flight_id", "date", F.col("legs").alias("n")))
+        replace_partitions(by_date(report.where(F.col("date").isin(days_touched))), target, partition_by=("date",))
 
     w = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()

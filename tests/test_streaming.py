@@ -140,3 +140,13 @@ def test_seats_sold_survive_repeats_and_a_restart(spark, odd, tmp_path):
     flights, seats = (spark.read.parquet(f"{odd}/{n}.parquet") for n in ("flights", "seats"))
     got = jobs.seat_availability(jobs.read_current(spark, target, ["flight_id", "fare"]), flights, seats)
     rows_equal(got.collect(), duck(odd).execute(statement("stream_seat_availability")).fetchall())
+
+
+def test_report_upsert_keeps_no_join_state(spark, odd, tmp_path):
+    from flightmart.plans.airport_job import read_report
+
+    target, ckpt = str(tmp_path / "report"), tmp_path / "ckpt"
+    patterns = {n: f"{n}.parquet" for n in ("flights", "ticket_flights", "tickets", "bookings")}
+    jobs.stream_airport_report_upsert(spark, odd, target, str(ckpt), patterns)
+    rows_equal(read_report(spark, target).collect(), duck(odd).execute(statement("daily_airport_report")).fetchall())
+    assert not (ckpt / "state").exists()  # arrived rows wait in files, not in the stream's state
