@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 #: Preceding bytes that a context holds at most.
 ORDER = 3
-#: Labelled texts per language that the counts are learned from (expected number, chosen by a hash).
-TEXTS_PER_LANGUAGE = 3_000
 #: Bits per byte that a text may need, as a multiple of the median of its language's labelled texts.
 LIMIT_FACTOR = 2
 #: Bits that a text may need beyond its limit, enough for a key or a few numbers in a short text.
 SPARE_BITS = 400
 #: Bytes scored at a time.
 CHUNK = 1 << 18
+#: Texts counted at a time.
+COUNTED_AT_ONCE = 1000
 
 UNKNOWN = "und"
 _PAD = b" " * ORDER
@@ -94,10 +94,12 @@ def count_contexts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, group in batch.groupby("lang"):
-                data = np.frombuffer(b"".join(_PAD + t.encode() for t in group["text"]), np.uint8).astype(np.int64)
-                runs = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
-                run, n = np.unique(runs, return_counts=True)
-                yield pd.DataFrame({"lang": lang, "run": run, "n": n})
+                for at in range(0, len(group), COUNTED_AT_ONCE):
+                    texts = group["text"].iloc[at:at + COUNTED_AT_ONCE]
+                    data = np.frombuffer(b"".join(_PAD + t.encode() for t in texts), np.uint8).astype(np.uint32)
+                    runs = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
+                    run, n = np.unique(runs, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "run": run.astype(np.int64), "n": n})
 
     return (texts.select("lang", "text").mapInPandas(count, "lang string, run long, n long")
             .groupBy("lang", "run").agg(F.sum("n").alias("n")))
@@ -145,38 +147,33 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
     return ContextTrees([lang for lang, _ in groups], [build_tree(g["run"].to_numpy(), g["n"].to_numpy()) for _, g in groups])
 
 
-def _labelled_sample(texts: DataFrame, texts_per_language: int) -> DataFrame:
-    """About ``texts_per_language`` labelled texts of each language at most, chosen by a hash of ``doc_id``."""
-    known = texts.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / size)).otherwise(share)
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+def _labelled(texts: DataFrame) -> DataFrame:
+    return texts.where("lang is not null and text is not null").select("doc_id", "lang", "text")
 
 
-def learn_languages(texts: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ContextTrees:
-    """Trees from labelled texts (``doc_id``, ``text``, ``lang``; null texts and labels are left out).
+def learn_languages(texts: DataFrame) -> ContextTrees:
+    """Trees from all labelled texts (``doc_id``, ``text``, ``lang``; null texts and labels are left out).
 
-    At most about ``texts_per_language`` texts of each language are counted,
-    chosen by a hash of ``doc_id``. The counts that reach the driver are
-    bounded by the number of different four-byte runs.
+    The counts that reach the driver are bounded by the number of different
+    four-byte runs.
     """
-    return build_trees(count_contexts(_labelled_sample(texts, texts_per_language)).toPandas())
+    return build_trees(count_contexts(_labelled(texts)).toPandas())
 
 
-def learn_limits(texts: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, float]:
-    """Bits per byte that texts of each language need at most, from labelled texts as in :func:`learn_languages`.
+def learn_limits(texts: DataFrame) -> dict[str, float]:
+    """Bits per byte that texts of each language need at most, from all labelled texts as in :func:`learn_languages`.
 
-    One half of the sample is coded under trees learned from the other, so
+    Each half of the texts is coded under trees learned from the other, so
     the limits hold for texts not seen before. Languages without texts in both
     halves have no limit.
     """
-    sample = _labelled_sample(texts, texts_per_language)
-    apart = held_out(F.col("doc_id"), 2, 0)
-    trees = build_trees(count_contexts(sample.where(~apart)).toPandas())
-    found = identify_languages(sample.where(apart), trees, carry=("lang",)).where("lang_pred = lang")
-    rows = found.groupBy("lang").agg(F.median(F.col("bits") / F.octet_length("text")).alias("usual")).collect()
+    known, first = _labelled(texts), F.coalesce(held_out(F.col("doc_id"), 2, 0), F.lit(False))
+    halves = [known.where(first), known.where(~first)]
+    coded = [identify_languages(half, build_trees(count_contexts(other).toPandas()), carry=("lang",))
+             for half, other in zip(halves, reversed(halves))]
+    # Rounded, so that a language's median is taken over few different values, however many texts it has.
+    needed = F.round(F.col("bits") / F.octet_length("text"), 3)
+    rows = coded[0].unionAll(coded[1]).where("lang_pred = lang").groupBy("lang").agg(F.median(needed).alias("usual")).collect()
     return {r["lang"]: LIMIT_FACTOR * r["usual"] for r in rows}
 
 

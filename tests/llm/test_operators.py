@@ -21,7 +21,7 @@ import corpus_pipeline
 from flightmart.llm import language_id
 from flightmart.llm.edited_counts import CountedText, segments
 from flightmart.llm.encoding import read_tokenizer, word_encoder
-from flightmart.llm.language_id import UNKNOWN, build_trees, count_contexts, identify_languages, learn_languages
+from flightmart.llm.language_id import LIMIT_FACTOR, UNKNOWN, build_trees, count_contexts, identify_languages, learn_languages, learn_limits
 from flightmart.llm.line_rules import clean_lines
 from flightmart.llm.near_duplicates import near_duplicates
 from flightmart.llm.packing import pack_documents, plan_sequences
@@ -300,6 +300,20 @@ def test_learned_models_on_held_out_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in score_quality(_table(spark, ODD), model).collect())
 
 
+def test_languages_and_limits_are_learned_from_every_labelled_text(spark):
+    rows = [(i, f"{i * i} words", "a") for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    (learned,), (whole,) = learn_languages(docs).trees, build_trees(count_contexts(docs).toPandas()).trees
+    assert np.array_equal(learned.bits, whole.bits) and np.array_equal(learned.node, whole.node)
+    halves = [[r for r in rows if zlib.crc32(str(r[0]).encode()) % 2 == half] for half in (0, 1)]
+    needed = []
+    for half, other in zip(halves, reversed(halves)):
+        texts = [t.encode() for _, t, _ in half]
+        bits = build_trees(count_contexts(spark.createDataFrame(other, docs.schema)).toPandas()).code_lengths(texts)
+        needed += [b / len(t) for b, t in zip(bits[:, 0], texts)]
+    assert abs(learn_limits(docs)["a"] / LIMIT_FACTOR - np.median(needed)) < 0.001
+
+
 def test_few_labels_among_many_texts_still_teach(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     few = labels.where("pmod(xxhash64(doc_id), 1000000) >= 200000")
