@@ -54,7 +54,7 @@ class _Parts(dict[str, bytes]):
         return ids
 
 
-def _trim(known: dict[str, bytes], most: int) -> None:
+def trim(known: dict, most: int) -> None:
     """Forget the later half of ``known`` once it holds more than ``most``; frequent entries come early."""
     if len(known) > most:
         early = dict(islice(known.items(), most // 2))
@@ -116,8 +116,8 @@ class WordEncoder:
         if any(s in text for s in self.special):
             return self.encode(text)
         found = self._encode_plain(text) if _PLAIN.fullmatch(text) else self._encode_words(text)
-        _trim(self.parts, CACHED_PARTS)
-        _trim(self.words, CACHED_WORDS)
+        trim(self.parts, CACHED_PARTS)
+        trim(self.words, CACHED_WORDS)
         return found
 
 

@@ -12,7 +12,7 @@ order of score gives.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import inf
 
 import numpy as np
@@ -20,11 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from flightmart.llm.encoding import trim
+
 SPACE = "▁"
-#: Words and piece pairs that a worker remembers; it starts afresh beyond this many.
-REMEMBERED = 600_000
+#: Words, parts of words and piece pairs that a worker remembers of each; beyond this many it forgets the half that it met last.
+REMEMBERED = 300_000
 BATCH = 1024
 
+
+class _Known(dict[str, bytes]):
+    """Ids of words or parts of them, each found when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        self[text] = ids = self.find(text)
+        return ids
+
+
 _COMPILED: dict[bytes, "PieceTransducer"] = {}
 
 
@@ -46,7 +61,11 @@ class PieceTransducer:
             self.surface[i] = bytes([byte])
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.costs: dict[tuple[str, str], float] = {}
-        self.words: dict[str, bytes] = {}
+        self.coded = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
+        self.characters = {piece for piece in self.ids if len(piece) == 1}
+        self.neighbours = {a + b for piece in self.ids for a, b in zip(piece, piece[1:])}
+        self.words = _Known(lambda word: self._path(SPACE + word))
+        self.parts = _Known(lambda part: self._free_path(part) if self.characters.issuperset(part) else self._shortest_path(part))
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge makes ``piece``; None for a single character."""
@@ -82,8 +101,52 @@ class PieceTransducer:
             else:
                 right_until, right = self.rank[right], b[0]
 
+    def _path(self, text: str) -> bytes:
+        """Ids of the cheapest path over ``text``, already normalised.
+
+        The path splits between characters that are neighbours in no piece, such
+        as a letter and a comma, so repeated parts are looked up.
+        """
+        neighbours, found, start = self.neighbours, [], 0
+        for at in range(1, len(text)):
+            if text[at - 1:at + 1] not in neighbours:
+                found.append(self.parts[text[start:at]])
+                start = at
+        found.append(self.parts[text[start:]])
+        return b"".join(found)
+
+    def _free_path(self, text: str) -> bytes:
+        """The path over a text whose characters all have pieces; it costs nothing.
+
+        Goes depth first, by long pieces before short ones. Only one free path
+        leads to each place, so a place that leads nowhere is not tried twice.
+        """
+        coded, costs, longest, size = self.coded, self.costs, self.longest, len(text)
+        path, ends, dead = [""], [0], set()
+        end = min(longest, size)
+        while ends[-1] < size:
+            start, last = ends[-1], path[-1]
+            while end > start:
+                piece = text[start:end]
+                if piece in coded and end not in dead:
+                    cost = costs.get((last, piece)) if last else 0.0
+                    if cost is None:
+                        cost = costs[last, piece] = self._cost(last, piece)
+                    if not cost:
+                        break
+                end -= 1
+            if end > start:
+                path.append(piece)
+                ends.append(end)
+                end = min(end + longest, size)
+            else:
+                dead.add(start)
+                path.pop()
+                end = ends.pop() - 1
+        return b"".join(map(coded.__getitem__, path[1:]))
+
     def _shortest_path(self, text: str) -> bytes:
-        """Ids of the cheapest path over ``text``, already normalised."""
+        """The cheapest path over a text in which some characters may cost their bytes."""
         ids, costs = self.ids, self.costs
         best: list[tuple[float, int, str]] = [(0.0, 0, "")]
         for end in range(1, len(text) + 1):
@@ -120,26 +183,22 @@ class PieceTransducer:
         """
         if not text:
             return b""
-        if len(self.words) + len(self.costs) > REMEMBERED:
-            self.words.clear()
-            self.costs.clear()
-        words, parts, spaces = self.words, text.replace(SPACE, " ").split(" "), ""
-        try:
+        trim(self.words, REMEMBERED)
+        trim(self.parts, REMEMBERED)
+        trim(self.costs, REMEMBERED)
+        words, parts = self.words, text.replace(SPACE, " ").split(" ")
+        if all(parts):
             return b"".join(map(words.__getitem__, parts))
-        except KeyError:
-            pass
-        out = []
+        out, spaces = [], ""
         for word in parts:
             if not word:
                 spaces += SPACE
             elif spaces:
-                out.append(self._shortest_path(spaces + SPACE + word))
+                out.append(self._path(spaces + SPACE + word))
                 spaces = ""
             else:
-                if word not in words:
-                    words[word] = self._shortest_path(SPACE + word)
                 out.append(words[word])
-        return b"".join(out) + (self._shortest_path(spaces) if spaces else b"")
+        return b"".join(out) + (self._path(spaces) if spaces else b"")
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``, without the space that encoding sets in front."""

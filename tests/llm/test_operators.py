@@ -175,6 +175,18 @@ def test_pieces_match_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text) and pieces.decode(ids) == text
 
 
+def test_pieces_of_unknown_words_match_the_library(monkeypatch):
+    monkeypatch.setattr("flightmart.llm.piece_transducer.REMEMBERED", 200)
+    path, rng = tokenizer_file("piece_bpe_32k.model"), random.Random(5)
+    with open(path, "rb") as f:
+        pieces = PieceTransducer(f.read())
+    library = SentencePieceProcessor(model_file=path)
+    for _ in range(3000):
+        text = "".join(rng.choices("aeinrstdhloucg'.,- \n\u00e9\u00df\u65e5\U0001f600019", k=rng.randint(1, 30)))
+        assert np.frombuffer(pieces.encode(text), "<u4").tolist() == library.encode(text)
+        assert max(map(len, (pieces.words, pieces.parts))) <= 200 + 30
+
+
 def test_edited_counts_match_encoding_anew(monkeypatch):
     monkeypatch.setattr("flightmart.llm.edited_counts.SEGMENT", 12)
     monkeypatch.setattr("flightmart.llm.edited_counts.LARGEST_SEGMENT", 60)
