@@ -60,9 +60,20 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*columns, *[c.isNull() for c in columns])
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """Number of rows and a sum over them that doesn't depend on their order."""
-    return tuple(rows.select(_row_hash(rows).cast("decimal(38,0)").alias("h")).agg(F.count(F.lit(1)), F.sum("h")).first())
+def _fingerprint(row_hash: Column) -> tuple[Column, Column]:
+    """Number of rows and a sum over their hashes that doesn't depend on their order."""
+    return F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("hashes")
+
+
+def _read_once(source: DataFrame, part: str) -> tuple[DataFrame, tuple]:
+    """The source's rows with their part and hash, kept on shared storage, and their fingerprint.
+
+    A database is asked once, and every later step sees the same rows even if it changes meanwhile.
+    """
+    spark, seen, kept = source.sparkSession, Observation(), new_output_dir(source.sparkSession, "source")
+    rows = source.withColumns({PART: F.expr(part), "_row": _row_hash(source)})
+    rows.observe(seen, *_fingerprint(F.col("_row"))).write.parquet(kept)
+    return spark.read.schema(rows.schema).parquet(kept), (seen.get["rows"] or 0, seen.get["hashes"])
 
 
 def load_changes(source: DataFrame, name: str, root: str) -> tuple[int, int, int]:
@@ -74,24 +85,23 @@ def load_changes(source: DataFrame, name: str, root: str) -> tuple[int, int, int
     """
     spark, (keys, part) = source.sparkSession, GROWING_TABLES[name]
     target, columns = f"{root}/{name}", source.columns
-    source = source.withColumn(PART, F.expr(part))
-    stored = read_loaded(spark, name, root, source.drop(PART))
+    stored = read_loaded(spark, name, root, source)
+    source, expected = _read_once(source, part)
 
     def versions(rows: DataFrame, new: int) -> DataFrame:
-        return rows.select(*keys, PART, _row_hash(rows).alias("_row"), F.lit(new).alias("_new"), F.lit(1 - new).alias("_old"))
+        return rows.select(*keys, "_row", F.lit(new).alias("_new"), F.lit(1 - new).alias("_old"))
 
     # Both groupings below are by key, so the rows are shuffled once.
-    by_row = (versions(source, 1).unionAll(versions(stored, 0)).repartition(*keys).groupBy(*keys, PART, "_row")
+    by_row = (versions(source, 1).unionAll(versions(stored.withColumn("_row", _row_hash(stored)), 0)).repartition(*keys).groupBy(*keys, "_row")
               .agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old")))
     by_key = by_row.groupBy(*keys).agg(
-        F.sum("_new").alias("_new"), F.sum("_old").alias("_old"), F.sum(F.least("_new", "_old")).alias("_same"),
-        F.collect_set(F.when(F.col("_new") != F.col("_old"), F.col(PART))).alias("_parts"))
+        F.sum("_new").alias("_new"), F.sum("_old").alias("_old"), F.sum(F.least("_new", "_old")).alias("_same"))
     updated = F.least("_new", "_old") - F.col("_same")
     seen = Observation(f"changes_{name}")
     # What is to be done is written down first: the table changes while it is done.
     noted = new_output_dir(spark, "changes")
     (by_key.observe(seen, F.sum("_new").alias("rows"), F.sum(updated).alias("updated"), F.sum("_same").alias("same"))
-     .where(F.size("_parts") > 0).write.parquet(noted))
+     .where("_new != _same OR _old != _same").write.parquet(noted))
     changes = spark.read.schema(by_key.schema).parquet(noted)
     n_updated, n_same = seen.get["updated"] or 0, seen.get["same"] or 0
     n_inserted = (seen.get["rows"] or 0) - n_updated - n_same
@@ -99,16 +109,21 @@ def load_changes(source: DataFrame, name: str, root: str) -> tuple[int, int, int
     is_new = F.col("_old") == 0
     for key in keys:
         is_new = is_new & F.col(key).isNotNull()
-    anew = [r[0] for r in changes.where(~is_new).select(F.explode("_parts")).distinct().collect()]  # bounded by the table's parts
+    # The parts in which rows of changed keys lie or lay; NULL keys are keys like others.
+    changed = changes.where(~is_new).select(*[F.col(k).alias(f"_changed_{k}") for k in keys])
+    places = source.select(*keys, PART).unionAll(stored.select(*keys, PART)).join(
+        changed, [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in keys], "left_semi")
+    anew = [r[0] for r in places.select(PART).distinct().collect()]  # bounded by the table's parts
     if anew:
-        rewritten = source.where(F.col(PART).isin(anew))
+        rewritten = source.where(F.col(PART).isin(anew)).select(*columns, PART)
         replace_partitions(rewritten.hint("rebalance", PART), target, [PART])
         for gone in set(anew) - {r[0] for r in rewritten.select(PART).distinct().collect()}:
             source.select(*columns).limit(0).write.mode("overwrite").parquet(f"{target}/{PART}={gone}")
     fresh = source.where(~F.col(PART).isin(anew)).join(changes.where(is_new).select(*keys), list(keys), "left_semi")
     if n_inserted:
         write_table(fresh.select(*columns, PART).hint("rebalance", PART), target, mode="append", partition_by=[PART])
-    if _fingerprint(source) != _fingerprint(read_loaded(spark, name, root, source.drop(PART))):
+    loaded = read_loaded(spark, name, root, source.select(*columns))
+    if expected != tuple(loaded.agg(*_fingerprint(_row_hash(loaded))).first()):
         raise RuntimeError(f"{name}: the warehouse differs from its source after the load")
     return n_inserted, n_updated, n_same
 

@@ -166,6 +166,20 @@ def test_loads_change_only_what_differs(spark):
     assert set(GROWING_TABLES) < set(SCHEMAS)
 
 
+def test_loads_read_their_source_once(spark):
+    schema, root, read = SCHEMAS["ticket_flights"], new_output_dir(spark, "loads"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"T{i}", i, "Economy", 1.0) for i in range(20)]
+    first_load(spark.createDataFrame(rows[:9] + [("T9", 9, "Business", 1.0)], schema), "ticket_flights", root)
+    assert load_changes(spark.createDataFrame(rows, schema).mapInArrow(counted, schema), "ticket_flights", root) == (10, 1, 9)
+    assert read.value == 20
+
+
 def test_statement_of_rebooking_serves_everyone_once(sf001):
     con = duck(sf001)
     rows = con.execute(f"SELECT count(*), count(DISTINCT (ticket_no, flight_id)) FROM ({statement('cancelled_flight_rebooking')})").fetchone()
