@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("flightmart-tests")
+        .config("spark.driver.memory", "4g")  # one session runs all tests and keeps what it knows of their queries
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
