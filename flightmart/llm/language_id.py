@@ -8,6 +8,7 @@ a shorter one. The language whose tree codes the text in the fewest bits wins.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,22 +35,39 @@ _PAD = b" " * ORDER
 
 @dataclass
 class ContextTree:
-    """One language's frozen tree, over the bytes that the language uses.
+    """One language's frozen tree, as sorted lists of what its texts hold.
 
-    ``symbol`` numbers these bytes from 1; all others are 0. ``node`` leads from
-    three preceding symbols to the longest context that was seen, and
-    ``bits[node, next symbol]`` is the code length in bits.
+    ``node`` lists the runs of one to four bytes that occur and ``bits`` the
+    code length of each one's last byte after the others; ``context`` lists the
+    runs of up to three bytes that others follow and ``escape`` the code length
+    of a byte that is new there. A run is the number that its bytes form
+    after a leading 1, so its length is part of it.
     """
 
-    symbol: np.ndarray
     node: np.ndarray
     bits: np.ndarray
-
-    def costs(self, data: np.ndarray) -> np.ndarray:
-        """Bits for every byte of ``data`` after the first three."""
-        size = self.bits.shape[1]
-        s = self.symbol.take(data)
-        return self.bits.ravel().take(self.node.take((s[:-3] * size + s[1:-2]) * size + s[2:-1]) * size + s[3:])
+    context: np.ndarray
+    escape: np.ndarray
+
+    def costs(self, runs: np.ndarray, length: int = ORDER + 1) -> np.ndarray:
+        """Bits for the last byte of each of ``runs``, of which the last ``length`` bytes count."""
+        if not length:
+            return np.full(len(runs), 8.0)
+        first = 1 << 8 * length
+        runs = runs & first - 1
+        cost, known = _look_up(runs | first, self.node, self.bits)
+        new = np.flatnonzero(~known)
+        if len(new):
+            escape, _ = _look_up(runs[new] >> 8 | first >> 8, self.context, self.escape)
+            cost[new] = escape + self.costs(runs[new], length - 1)
+        return cost
+
+
+def _look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each key in the sorted list ``known``, 0 if it isn't there, and whether it is."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    found = known[at] == keys
+    return np.where(found, values[at], 0), found
 
 
 @dataclass
@@ -80,12 +98,21 @@ class ContextTrees:
             stop = min(at + CHUNK, len(data))
             lo, hi = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, stop - 1, "right")
             free = padding[np.searchsorted(padding, at):np.searchsorted(padding, stop)] - at
+            # Most runs of bytes occur again and again, so each is looked up once.
+            runs, place = np.unique(_runs(data[at - ORDER:stop]), return_inverse=True)
+            runs = runs.astype(np.int64)
             for column, tree in enumerate(self.trees):
-                cost = tree.costs(data[at - ORDER:stop])
+                cost = tree.costs(runs).astype(np.float32).take(place)
                 cost[free] = 0
                 total[lo:hi, column] += np.add.reduceat(cost, np.maximum(starts[lo:hi] - at, 0), dtype=float)
 
 
+def _runs(data: np.ndarray) -> np.ndarray:
+    """The run of four bytes that ends at each byte of ``data`` after the first three, big-endian."""
+    data = data.astype(np.uint32)
+    return data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
+
+
 def count_contexts(texts: DataFrame) -> DataFrame:
     """How often each run of four bytes occurs per language, texts counted where they lie.
 
@@ -96,9 +123,8 @@ def count_contexts(texts: DataFrame) -> DataFrame:
             for lang, group in batch.groupby("lang"):
                 for at in range(0, len(group), COUNTED_AT_ONCE):
                     texts = group["text"].iloc[at:at + COUNTED_AT_ONCE]
-                    data = np.frombuffer(b"".join(_PAD + t.encode() for t in texts), np.uint8).astype(np.uint32)
-                    runs = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
-                    run, n = np.unique(runs, return_counts=True)
+                    data = np.frombuffer(b"".join(_PAD + t.encode() for t in texts), np.uint8)
+                    run, n = np.unique(_runs(data), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "run": run.astype(np.int64), "n": n})
 
     return (texts.select("lang", "text").mapInPandas(count, "lang string, run long, n long")
@@ -111,34 +137,19 @@ def build_tree(run: np.ndarray, n: np.ndarray) -> ContextTree:
     Escapes follow method C: a context that saw ``d`` different bytes in
     ``n`` places gives a new byte the probability d / (n + d), times that of
     the byte in the context one shorter; below the empty context all 256
-    bytes are equally likely. Every context seen has a row, so the size
-    follows the language's own texts.
+    bytes are equally likely. The tree holds only what was seen, so it is
+    never much larger than the counts.
     """
-    parts = np.stack([run >> shift & 255 for shift in (24, 16, 8, 0)])
-    used = np.unique(parts)
-    symbol = np.zeros(256, np.int64)
-    symbol[used] = np.arange(1, len(used) + 1)
-    size, parts = len(used) + 1, symbol[parts]
-    following = parts[ORDER]
-    node, rows = np.zeros(1, np.int64), np.full((1, size), 1 / 256)
-    for order in range(ORDER + 1):
-        context = np.zeros(len(run), np.int64)
-        for part in parts[ORDER - order:ORDER]:
-            context = context * size + part
-        contexts, at = np.unique(context, return_inverse=True)
-        seen = np.bincount(at * size + following, n, len(contexts) * size).reshape(-1, size)
-        kinds = (seen > 0).sum(1, keepdims=True)
-        whole = seen.sum(1, keepdims=True) + kinds
-        # Symbols further back lead to the same context until a longer one is known.
-        shorter = rows[node[contexts % len(node)]]
-        found = np.where(seen > 0, seen / whole, kinds / whole * shorter)
-        if order:
-            node = np.tile(node, size)
-            node[contexts] = len(rows) + np.arange(len(contexts))
-            rows = np.concatenate((rows, found))
-        else:
-            rows = found
-    return ContextTree(symbol, node.astype(np.int32), -np.log2(rows).astype(np.float32))
+    levels = []
+    for length in range(1, ORDER + 2):
+        first = 1 << 8 * length
+        runs, at = np.unique(run & first - 1, return_inverse=True)
+        seen = np.bincount(at, n)
+        contexts, at = np.unique(runs >> 8, return_inverse=True)
+        kinds = np.bincount(at)
+        whole = np.bincount(at, seen) + kinds
+        levels.append((runs | first, -np.log2(seen / whole[at]), contexts | first >> 8, -np.log2(kinds / whole)))
+    return ContextTree(*map(np.concatenate, zip(*levels)))
 
 
 def build_trees(counts: pd.DataFrame) -> ContextTrees:
@@ -147,6 +158,16 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
     return ContextTrees([lang for lang, _ in groups], [build_tree(g["run"].to_numpy(), g["n"].to_numpy()) for _, g in groups])
 
 
+def _learn(texts: DataFrame) -> ContextTrees:
+    """Trees of the languages of ``texts``, each built in a task; only the finished trees reach the driver."""
+    def build(counts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"built": [pickle.dumps(build_trees(counts))]})
+
+    built = [pickle.loads(r["built"]) for r in count_contexts(texts).groupBy("lang").applyInPandas(build, "built binary").collect()]
+    built.sort(key=lambda one: one.languages)
+    return ContextTrees([lang for one in built for lang in one.languages], [tree for one in built for tree in one.trees])
+
+
 def _labelled(texts: DataFrame) -> DataFrame:
     return texts.where("lang is not null and text is not null").select("doc_id", "lang", "text")
 
@@ -154,10 +175,9 @@ def _labelled(texts: DataFrame) -> DataFrame:
 def learn_languages(texts: DataFrame) -> ContextTrees:
     """Trees from all labelled texts (``doc_id``, ``text``, ``lang``; null texts and labels are left out).
 
-    The counts that reach the driver are bounded by the number of different
-    four-byte runs.
+    The trees are bounded by the number of different four-byte runs.
     """
-    return build_trees(count_contexts(_labelled(texts)).toPandas())
+    return _learn(_labelled(texts))
 
 
 def learn_limits(texts: DataFrame) -> dict[str, float]:
@@ -169,7 +189,7 @@ def learn_limits(texts: DataFrame) -> dict[str, float]:
     """
     known, first = _labelled(texts), F.coalesce(held_out(F.col("doc_id"), 2, 0), F.lit(False))
     halves = [known.where(first), known.where(~first)]
-    coded = [identify_languages(half, build_trees(count_contexts(other).toPandas()), carry=("lang",))
+    coded = [identify_languages(half, _learn(other), carry=("lang",))
              for half, other in zip(halves, reversed(halves))]
     # Rounded, so that a language's median is taken over few different values, however many texts it has.
     needed = F.round(F.col("bits") / F.octet_length("text"), 3)

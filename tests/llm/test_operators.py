@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -326,6 +327,22 @@ def test_languages_and_limits_are_learned_from_every_labelled_text(spark):
     assert abs(learn_limits(docs)["a"] / LIMIT_FACTOR - np.median(needed)) < 0.001
 
 
+def test_learning_languages_sends_only_small_trees_to_the_driver(spark):
+    # Random letters made up for the test, so that nearly every run of four bytes is new.
+    rng = random.Random(1)
+    rows = [(i, "".join(map(chr, rng.choices(range(33, 127), k=1000))), "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        trees = learn_languages(docs).trees
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    runs = count_contexts(docs).count()
+    assert sum(part.nbytes for tree in trees for part in vars(tree).values()) < 60 * runs
+    assert most < 200 * runs
+
+
 def test_few_labels_among_many_texts_still_teach(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     few = labels.where("pmod(xxhash64(doc_id), 1000000) >= 200000")
